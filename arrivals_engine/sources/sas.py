@@ -1,0 +1,76 @@
+"""Convert delivered SAS datasets (``.sas7bdat`` or XPORT) to Parquet.
+
+Files are listed as a DataFrame of paths and converted in parallel, one file
+per task, with ``pandas.read_sas`` reading each file in chunks so that no task
+holds a whole file in memory.  Columns are matched to the raw arrival schema by
+name (case-insensitively); missing ones are null.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from arrivals_engine import schemas
+
+
+def _local_or_stream(path: str):
+    if path.startswith("file:"):
+        local = path[len("file:"):]
+        while local.startswith("//"):
+            local = local[1:]
+        return open(local, "rb")
+    import pyarrow.fs as pafs
+
+    fs, inner = pafs.FileSystem.from_uri(path)
+    return fs.open_input_file(inner)
+
+
+def _decode(value):
+    if isinstance(value, bytes):
+        return value.decode("latin-1").rstrip()
+    return value
+
+
+def _convert(schema: T.StructType, chunk_rows: int):
+    names = [f.name for f in schema.fields]
+    kinds = {f.name: f.dataType for f in schema.fields}
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path in batch["path"]:
+                fmt = "xport" if path.lower().endswith((".xpt", ".xport")) else "sas7bdat"
+                with _local_or_stream(path) as handle:
+                    reader = pd.read_sas(handle, format=fmt, chunksize=chunk_rows, encoding=None)
+                    for chunk in reader:
+                        chunk.columns = [str(c).lower() for c in chunk.columns]
+                        out = pd.DataFrame(index=chunk.index)
+                        for n in names:
+                            if n in chunk.columns:
+                                col = chunk[n]
+                                if isinstance(kinds[n], T.StringType):
+                                    col = col.map(_decode).astype(object)
+                                    col = col.where(col.notna(), None)
+                                else:
+                                    col = pd.to_numeric(col, errors="coerce").astype("float64")
+                                out[n] = col
+                            else:
+                                out[n] = None
+                        yield out[names]
+
+    return run
+
+
+def convert_sas_datasets(
+    spark: SparkSession, files: str, target: str, schema: T.StructType = schemas.RAW_ARRIVALS, chunk_rows: int = 100_000
+) -> DataFrame:
+    """Convert every SAS file under ``files`` (a folder or glob) to Parquet at
+    ``target`` (replacing earlier output) and return it read back."""
+    paths = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(files).select("path")
+    paths = paths.repartition(max(1, spark.sparkContext.defaultParallelism), "path")
+    converted = paths.mapInPandas(_convert(schema, chunk_rows), schema)
+    converted.write.mode("overwrite").parquet(target)
+    return spark.read.schema(schema).parquet(target)
