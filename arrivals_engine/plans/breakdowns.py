@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from arrivals_engine.functions import age_group, floor_to_int, text_date_to_sas_days, truncate_to_int
 from arrivals_engine.operators.dimensions import state_demographics
+from arrivals_engine.plans import model
 from arrivals_engine.plans.model import city_dim_of, fact_of
 from arrivals_engine.sources import read_arrivals
 
@@ -141,3 +142,87 @@ def run_state_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_city_race_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     return city_race_shares(city_dim_of(spark, source_dir))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.
+
+_FACT = f"fact AS ({model.IMMIGRATION_FACT_SQL})"
+_ADDED_DAY = (
+    "CASE WHEN regexp_full_match(split_part(dtadfile, '.', 1), '[0-9]{8}') "
+    "THEN CAST(try_strptime(split_part(dtadfile, '.', 1), '%Y%m%d') AS DATE) - DATE '1960-01-01' END"
+)
+
+MISSING_DEPARTURE_RATE_BY_PORT_SQL = f"""
+WITH {_FACT}
+SELECT port_code, count(*) AS arrivals, count(*) FILTER (WHERE departure_date IS NULL) AS no_departure,
+  count(*) FILTER (WHERE departure_date IS NULL) / count(*) AS rate
+FROM fact GROUP BY 1
+"""
+
+VISA_MIX_BY_COUNTRY_SQL = f"""
+WITH {_FACT}, c AS (SELECT country_code, visa_category, count(*) AS arrivals FROM fact GROUP BY 1, 2)
+SELECT country_code, visa_category, arrivals, arrivals / sum(arrivals) OVER (PARTITION BY country_code) AS share FROM c
+"""
+
+GENDER_MIX_BY_AGE_GROUP_SQL = f"""
+WITH {_FACT}
+SELECT CASE WHEN age BETWEEN 0 AND 17 THEN '0-17' WHEN age BETWEEN 18 AND 24 THEN '18-24'
+  WHEN age BETWEEN 25 AND 34 THEN '25-34' WHEN age BETWEEN 35 AND 44 THEN '35-44'
+  WHEN age BETWEEN 45 AND 54 THEN '45-54' WHEN age BETWEEN 55 AND 64 THEN '55-64'
+  WHEN age >= 65 THEN '65+' ELSE 'unknown' END AS age_group,
+  coalesce(gender, 'unknown') AS gender, count(*) AS arrivals
+FROM fact GROUP BY 1, 2
+"""
+
+ARRIVALS_BY_AIRLINE_SQL = """
+WITH air AS (SELECT airline FROM arrivals WHERE i94mode = 1)
+SELECT airline, count(*) AS arrivals, count(*) / (SELECT count(*) FROM air) AS share FROM air GROUP BY 1
+"""
+
+BUSIEST_FLIGHTS_SQL = """
+WITH f AS (
+  SELECT airline, fltno, CAST(floor(arrdate) AS INTEGER) AS arrival_date, count(*) AS travellers
+  FROM arrivals
+  WHERE airline IS NOT NULL AND fltno IS NOT NULL AND fltno <> '' AND arrdate IS NOT NULL AND NOT isnan(arrdate)
+  GROUP BY 1, 2, 3
+)
+SELECT CAST(row_number() OVER (ORDER BY travellers DESC, arrival_date, airline, fltno) AS INTEGER) AS rank,
+  airline, fltno, arrival_date, travellers
+FROM f ORDER BY travellers DESC, arrival_date, airline, fltno LIMIT 100
+"""
+
+PARSE_FILE_DATES_SQL = f"""
+SELECT cicid, dtadfile, CAST({_ADDED_DAY} AS INTEGER) AS added_day,
+  CAST({_ADDED_DAY} - TRY_CAST(floor(arrdate) AS INTEGER) AS INTEGER) AS delay_days
+FROM arrivals
+"""
+
+LATE_ARRIVING_RECORDS_SQL = f"""
+WITH d AS (
+  SELECT TRY_CAST(trunc(i94yr) AS INTEGER) AS file_year, TRY_CAST(trunc(i94mon) AS INTEGER) AS file_month,
+    {_ADDED_DAY} - TRY_CAST(floor(arrdate) AS INTEGER) AS delay
+  FROM arrivals
+)
+SELECT file_year, file_month, count(*) AS records, count(*) FILTER (WHERE delay > 7) AS late_records,
+  count(*) FILTER (WHERE delay IS NULL) AS unknown_delay, CAST(max(delay) AS INTEGER) AS max_delay
+FROM d GROUP BY 1, 2
+"""
+
+STATE_DEMOGRAPHICS_SQL = f"""
+WITH c AS (
+  SELECT state_code, city, max(total_population) AS tp, max(foreign_born) AS fb, max(no_of_veterans) AS vet
+  FROM ({model.CITY_DIM_SQL}) GROUP BY 1, 2
+),
+s AS (SELECT state_code, count(*) AS cities, CAST(sum(tp) AS BIGINT) AS total_population,
+             CAST(sum(fb) AS BIGINT) AS foreign_born, CAST(sum(vet) AS BIGINT) AS veterans FROM c GROUP BY 1)
+SELECT *, CASE WHEN total_population <> 0 THEN foreign_born / total_population END AS foreign_born_share FROM s
+"""
+
+CITY_RACE_SHARES_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM ({model.CITY_DIM_SQL})),
+g AS (SELECT state_code, city, race, CAST(sum(count) AS BIGINT) AS head_count, max(total_population) AS total_population
+      FROM d GROUP BY 1, 2, 3)
+SELECT state_code, city, race, head_count, total_population,
+  CASE WHEN total_population <> 0 THEN head_count / total_population END AS share
+FROM g
+"""

@@ -84,3 +84,63 @@ def run_count_distinct_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.preview_rows(model.fact_of(spark, source_dir), 20)
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.
+
+_BUILT = {
+    "immigration": model.IMMIGRATION_FACT_SQL,
+    "calendar": model.CALENDAR_DIM_SQL,
+    "airport": model.AIRPORT_DIM_SQL,
+    "city": model.CITY_DIM_SQL,
+}
+_BUILT_COLUMNS = {
+    "immigration": schemas.FACT_COLUMNS,
+    "calendar": schemas.CALENDAR_COLUMNS,
+    "airport": schemas.AIRPORT_DIM_COLUMNS,
+    "city": schemas.CITY_DIM_COLUMNS,
+}
+
+CHECK_DUPLICATES_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, count(*) AS total_rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM ({_BUILT[name]}))) AS distinct_rows,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ({_BUILT[name]}))) AS duplicate_rows,
+  count(*) = (SELECT count(*) FROM (SELECT DISTINCT * FROM ({_BUILT[name]}))) AS passed
+FROM ({_BUILT[name]})"""
+    for name in ["immigration", "airport", "city"]
+)
+
+CHECK_FOREIGN_KEYS_SQL = " UNION ALL ".join(
+    f"""SELECT '{fact_col}' AS fact_column, '{target}' AS target, count(*) AS checked_rows,
+  count(*) FILTER (WHERE {fact_col} NOT IN (SELECT {col} FROM ({_BUILT[table]}) WHERE {col} IS NOT NULL)) AS missing_rows,
+  count(*) FILTER (WHERE {fact_col} NOT IN (SELECT {col} FROM ({_BUILT[table]}) WHERE {col} IS NOT NULL)) = 0 AS passed
+FROM ({model.IMMIGRATION_FACT_SQL}) WHERE {fact_col} IS NOT NULL"""
+    for fact_col, target, table, col in [
+        ("port_code", "airport.local_code", "airport", "local_code"),
+        ("address_code", "city.state_code", "city", "state_code"),
+        ("arrival_date", "calendar.datetime", "calendar", "datetime"),
+        ("departure_date", "calendar.datetime", "calendar", "datetime"),
+    ]
+)
+
+PROFILE_COLUMNS_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, '{col}' AS column_name, '{kind}' AS data_type, count(*) AS total_rows,
+  count(*) FILTER (WHERE "{col}" IS NULL) AS null_rows FROM ({_BUILT[name]})"""
+    for name in schemas.STAR_TABLES
+    for col, kind in _BUILT_COLUMNS[name]
+)
+
+COUNT_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}"
+    for t in ["arrivals", "arrival_text", "airport_codes", "city_demographics", "label_files"]
+)
+
+COUNT_DISTINCT_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows"
+    for t in ["arrivals", "arrival_text", "airport_codes", "city_demographics", "label_files"]
+)
+
+_FACT_ORDER = ", ".join(f'"{c}" ASC NULLS FIRST' for c in schemas.names(schemas.FACT_COLUMNS))
+PREVIEW_ROWS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY {_FACT_ORDER}) AS INTEGER) AS rank, *
+FROM ({model.IMMIGRATION_FACT_SQL}) ORDER BY {_FACT_ORDER} LIMIT 20
+"""

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from arrivals_engine.functions import normalize_address_code
 from arrivals_engine.operators.broadcast import bounded_broadcast
 from arrivals_engine.operators.enrich import label_lookup
+from arrivals_engine.plans import model
 from arrivals_engine.plans.model import airport_dim_of, fact_of
+from arrivals_engine.sources.labels import CLASSIFIED_CODES_SQL, FORMAT_LABELS_SQL
 from arrivals_engine.sources import (
     classify_codes,
     parse_format_labels,
@@ -232,3 +234,147 @@ def run_classify_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_resolve_port_successors(spark: SparkSession, source_dir: str) -> DataFrame:
     return resolve_port_successors(classify_codes(labels_of(spark, source_dir)))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.
+
+_FACT = f"fact AS ({model.IMMIGRATION_FACT_SQL})"
+_LABELS = f"labels AS ({FORMAT_LABELS_SQL})"
+_CLASSIFIED = f"classified AS ({CLASSIFIED_CODES_SQL})"
+
+ARRIVALS_BY_COUNTRY_SQL = f"""
+WITH {_FACT}, {_CLASSIFIED},
+c AS (SELECT country_code, count(*) AS arrivals FROM fact GROUP BY 1)
+SELECT c.country_code, k.label AS country_name, coalesce(k.status, 'missing') AS status, c.arrivals,
+  c.arrivals / (SELECT count(*) FROM fact) AS share
+FROM c LEFT JOIN classified k ON k.format_name = 'i94cntyl' AND k.code = c.country_code
+"""
+
+ARRIVALS_BY_STATE_SQL = f"""
+WITH {_FACT}, {_LABELS},
+valid AS (SELECT DISTINCT code FROM labels WHERE format_name = 'i94addrl' AND code <> '99'),
+n AS (
+  SELECT CASE WHEN address_code IS NULL THEN NULL
+              WHEN address_code IN (SELECT code FROM valid) THEN address_code ELSE '99' END AS address_code
+  FROM fact
+)
+SELECT n.address_code, l.label AS state_name, count(*) AS arrivals
+FROM n LEFT JOIN labels l ON l.format_name = 'i94addrl' AND l.code = n.address_code
+GROUP BY 1, 2
+"""
+
+NORMALIZE_ADDRESS_CODES_SQL = f"""
+WITH {_LABELS},
+valid AS (SELECT DISTINCT code FROM labels WHERE format_name = 'i94addrl' AND code <> '99')
+SELECT i94addr AS raw_code,
+  CASE WHEN i94addr IS NULL THEN NULL WHEN i94addr IN (SELECT code FROM valid) THEN i94addr ELSE '99' END AS address_code,
+  count(*) AS arrivals
+FROM arrivals GROUP BY 1, 2
+"""
+
+UNMATCHED_PORT_CODES_SQL = f"""
+WITH {_FACT}, {_LABELS}
+SELECT port_code, count(*) AS arrivals,
+  port_code IN (SELECT code FROM labels WHERE format_name = 'i94prtl') AS in_labels
+FROM fact
+WHERE port_code IS NOT NULL AND port_code NOT IN (SELECT local_code FROM airport_codes WHERE local_code IS NOT NULL)
+GROUP BY 1
+"""
+
+SHARED_LOCAL_CODES_SQL = f"""
+WITH a AS ({model.AIRPORT_DIM_SQL}),
+r AS (SELECT local_code, ident, row_number() OVER (
+        PARTITION BY local_code ORDER BY CASE WHEN iso_country = 'US' THEN 0 ELSE 1 END, ident) AS rn FROM a)
+SELECT a.local_code, count(*) AS airports, count(*) FILTER (WHERE iso_country = 'US') AS us_airports,
+  (SELECT ident FROM r WHERE r.local_code = a.local_code AND rn = 1) AS chosen_ident
+FROM a GROUP BY a.local_code HAVING count(*) > 1
+"""
+
+INVALID_CODE_USAGE_SQL = f"""
+WITH {_FACT}, {_CLASSIFIED},
+k AS (
+  SELECT 'country' AS code_kind, f.country_code AS code, coalesce(c.status, 'missing') AS status
+  FROM fact f LEFT JOIN classified c ON c.format_name = 'i94cntyl' AND c.code = f.country_code
+  UNION ALL
+  SELECT 'port', f.port_code, coalesce(c.status, 'missing')
+  FROM fact f LEFT JOIN classified c ON c.format_name = 'i94prtl' AND c.code = f.port_code
+)
+SELECT code_kind, status, count(*) AS arrivals,
+  count(DISTINCT code) + CASE WHEN count(*) FILTER (WHERE code IS NULL) > 0 THEN 1 ELSE 0 END AS codes
+FROM k GROUP BY 1, 2
+"""
+
+PARSE_AIRPORT_COORDINATES_SQL = r"""
+WITH p AS (
+  SELECT ident, str_split(coordinates, ',') AS parts, coordinates FROM airport_codes
+),
+v AS (
+  SELECT ident,
+    CASE WHEN coordinates IS NOT NULL AND len(parts) = 2
+          AND regexp_full_match(parts[1], '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*')
+         THEN TRY_CAST(regexp_replace(parts[1], '^\s+|\s+$', '', 'g') AS DOUBLE) END AS lon,
+    CASE WHEN coordinates IS NOT NULL AND len(parts) = 2
+          AND regexp_full_match(parts[2], '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*')
+         THEN TRY_CAST(regexp_replace(parts[2], '^\s+|\s+$', '', 'g') AS DOUBLE) END AS lat
+  FROM p
+),
+o AS (SELECT *, coalesce(lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90, false) AS ok FROM v)
+SELECT ident, CASE WHEN ok THEN lon END AS longitude, CASE WHEN ok THEN lat END AS latitude, ok AS valid FROM o
+"""
+
+VALIDATE_ARRIVAL_RECORDS_SQL = f"""
+WITH {_LABELS},
+r AS (
+  SELECT a.*,
+    coalesce(isnan(arrdate), false) AS n_arr, coalesce(isnan(depdate), false) AS n_dep,
+    coalesce(isnan(i94bir), false) AS n_bir, coalesce(isnan(biryear), false) AS n_by,
+    coalesce(isnan(i94yr), false) AS n_yr, coalesce(isnan(i94mon), false) AS n_mon,
+    DATE '1960-01-01' + TRY_CAST(floor(arrdate) AS INTEGER) AS arr_day
+  FROM arrivals a
+),
+f AS (
+  SELECT
+    (arrdate IS NULL OR n_arr) AS missing_arrival,
+    coalesce(n_dep OR n_arr OR floor(depdate) < floor(arrdate), false) AS departure_before_arrival,
+    coalesce(n_bir OR i94bir < 0 OR i94bir > 120, false) AS bad_age,
+    coalesce(n_bir OR n_by OR n_yr OR abs(i94yr - i94bir - biryear) > 1, false) AS birth_year_mismatch,
+    coalesce(n_arr OR n_yr OR n_mon OR year(arr_day) <> i94yr OR month(arr_day) <> i94mon, false) AS file_month_mismatch,
+    coalesce(i94port IS NOT NULL AND i94port NOT IN (SELECT code FROM labels WHERE format_name = 'i94prtl'), false) AS unknown_port,
+    coalesce(i94addr IS NOT NULL AND i94addr NOT IN (SELECT code FROM labels WHERE format_name = 'i94addrl'), false) AS invalid_state,
+    coalesce(isnan(i94mode) OR (i94mode IS NOT NULL AND i94mode NOT IN (1, 2, 3, 9)), false) AS bad_mode,
+    coalesce(i94visa IS NULL OR isnan(i94visa) OR i94visa NOT IN (1, 2, 3), true) AS bad_visa
+  FROM r
+)
+SELECT rule, failed_rows, (SELECT count(*) FROM arrivals) AS total_rows FROM (
+  SELECT 'missing_arrival' AS rule, count(*) FILTER (WHERE missing_arrival) AS failed_rows FROM f
+  UNION ALL SELECT 'departure_before_arrival', count(*) FILTER (WHERE departure_before_arrival) FROM f
+  UNION ALL SELECT 'bad_age', count(*) FILTER (WHERE bad_age) FROM f
+  UNION ALL SELECT 'birth_year_mismatch', count(*) FILTER (WHERE birth_year_mismatch) FROM f
+  UNION ALL SELECT 'file_month_mismatch', count(*) FILTER (WHERE file_month_mismatch) FROM f
+  UNION ALL SELECT 'unknown_port', count(*) FILTER (WHERE unknown_port) FROM f
+  UNION ALL SELECT 'invalid_state', count(*) FILTER (WHERE invalid_state) FROM f
+  UNION ALL SELECT 'bad_mode', count(*) FILTER (WHERE bad_mode) FROM f
+  UNION ALL SELECT 'bad_visa', count(*) FILTER (WHERE bad_visa) FROM f
+)
+"""
+
+ARRIVALS_WITH_CODE_LABELS_SQL = f"""
+WITH {_FACT}, {_LABELS}
+SELECT f.*, c.label AS country_name, p.label AS port_name, s.label AS state_name
+FROM fact f
+LEFT JOIN labels c ON c.format_name = 'i94cntyl' AND c.code = f.country_code
+LEFT JOIN labels p ON p.format_name = 'i94prtl' AND p.code = f.port_code
+LEFT JOIN labels s ON s.format_name = 'i94addrl' AND s.code = f.address_code
+"""
+
+
+def run_validate_arrival_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule report over raw records; failing records (with their rule names)
+    are written to a quarantine folder beside the report."""
+    from arrivals_engine.workspace import job_dir
+
+    report, failing = validate_arrival_records(read_arrivals(spark, source_dir), labels_of(spark, source_dir))
+    work = job_dir(spark, "validate_arrivals", source_dir)
+    failing.write.mode("overwrite").parquet(f"{work}/quarantine")
+    report.write.mode("overwrite").parquet(f"{work}/report")
+    return spark.read.parquet(f"{work}/report")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from arrivals_engine.functions import age_group
 from arrivals_engine.operators.broadcast import bounded_broadcast
 from arrivals_engine.operators.dimensions import choose_airport_per_code, cities_of
+from arrivals_engine.plans import model
 from arrivals_engine.plans.model import airport_dim_of, city_dim_of, fact_of
 
 
@@ -114,3 +115,66 @@ def run_arrivals_by_airport_type(spark: SparkSession, source_dir: str) -> DataFr
 
 def run_likely_destination_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     return likely_destination_cities(fact_of(spark, source_dir), city_dim_of(spark, source_dir))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.
+
+CHOSEN_AIRPORT_SQL = f"""
+SELECT local_code, ident, name, type, iso_region FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY local_code ORDER BY CASE WHEN iso_country = 'US' THEN 0 ELSE 1 END, ident) AS rn
+  FROM ({model.AIRPORT_DIM_SQL})
+) WHERE rn = 1
+"""
+
+ARRIVALS_BY_AIRPORT_SQL = f"""
+WITH fact AS ({model.IMMIGRATION_FACT_SQL}), chosen AS ({CHOSEN_AIRPORT_SQL})
+SELECT f.port_code, c.name AS airport_name, count(*) AS arrivals
+FROM fact f LEFT JOIN chosen c ON f.port_code = c.local_code
+WHERE f.mode = 'Air' GROUP BY f.port_code, c.name
+"""
+
+AIRPORTS_BY_CITY_TYPE_SQL = f"""
+SELECT iso_region, municipality, type, count(*) AS airports FROM ({model.AIRPORT_DIM_SQL})
+GROUP BY iso_region, municipality, type
+"""
+
+AGE_GROUP_SQL_EXPR = """CASE WHEN age BETWEEN 0 AND 17 THEN '0-17' WHEN age BETWEEN 18 AND 24 THEN '18-24'
+  WHEN age BETWEEN 25 AND 34 THEN '25-34' WHEN age BETWEEN 35 AND 44 THEN '35-44'
+  WHEN age BETWEEN 45 AND 54 THEN '45-54' WHEN age BETWEEN 55 AND 64 THEN '55-64'
+  WHEN age >= 65 THEN '65+' ELSE 'unknown' END"""
+
+ARRIVALS_BY_AGE_GROUP_SQL = f"""
+WITH fact AS ({model.IMMIGRATION_FACT_SQL})
+SELECT {AGE_GROUP_SQL_EXPR} AS age_group, count(*) AS arrivals FROM fact GROUP BY 1
+"""
+
+PEAK_ARRIVAL_DAYS_SQL = f"""
+WITH fact AS ({model.IMMIGRATION_FACT_SQL}),
+days AS (SELECT arrival_date, count(*) AS arrivals FROM fact WHERE arrival_date IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY arrivals DESC, arrival_date) AS INTEGER) AS rank, arrival_date,
+       CAST(dayofweek(DATE '1960-01-01' + arrival_date) + 1 AS INTEGER) AS dayofweek, arrivals
+FROM days ORDER BY arrivals DESC, arrival_date LIMIT 10
+"""
+
+ARRIVALS_BY_AIRPORT_TYPE_SQL = f"""
+WITH fact AS ({model.IMMIGRATION_FACT_SQL}), chosen AS ({CHOSEN_AIRPORT_SQL})
+SELECT coalesce(c.type, 'unknown') AS type, count(*) AS arrivals
+FROM fact f LEFT JOIN chosen c ON f.port_code = c.local_code
+WHERE f.mode = 'Air' GROUP BY 1
+"""
+
+LIKELY_DESTINATION_CITIES_SQL = f"""
+WITH fact AS ({model.IMMIGRATION_FACT_SQL}),
+cities AS (SELECT state_code, city, max(foreign_born) AS foreign_born FROM ({model.CITY_DIM_SQL}) GROUP BY 1, 2),
+states AS (SELECT address_code, count(*) AS n FROM fact WHERE address_code IS NOT NULL GROUP BY 1),
+j AS (
+  SELECT c.state_code, c.city, c.foreign_born, coalesce(s.n, 0) AS state_arrivals,
+         sum(c.foreign_born) OVER (PARTITION BY c.state_code) AS fb_total
+  FROM cities c LEFT JOIN states s ON s.address_code = c.state_code
+)
+SELECT state_code, city, CAST(foreign_born AS INTEGER) AS foreign_born, CAST(state_arrivals AS BIGINT) AS state_arrivals,
+  CASE WHEN foreign_born IS NOT NULL AND fb_total <> 0
+       THEN CAST(state_arrivals AS DOUBLE) * foreign_born / CAST(fb_total AS DOUBLE) END AS estimated_arrivals
+FROM j
+"""

@@ -164,3 +164,61 @@ def run_build_city_dim(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_union_date_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_date_keys(fact_of(spark, source_dir))
+
+
+# Reference SQL (DuckDB dialect) over the delivered tables, used to test the
+# jobs above.  Each is a full statement; shared pieces are composed in.
+
+IMMIGRATION_FACT_SQL = """
+SELECT
+  TRY_CAST(trunc(i94yr) AS INTEGER) AS year,
+  TRY_CAST(trunc(i94mon) AS INTEGER) AS month,
+  TRY_CAST(trunc(i94bir) AS INTEGER) AS age,
+  CAST(TRY_CAST(trunc(i94cit) AS INTEGER) AS VARCHAR) AS country_code,
+  i94port AS port_code,
+  CASE WHEN i94mode = 1 THEN 'Air' WHEN i94mode = 2 THEN 'Sea' WHEN i94mode = 3 THEN 'Land' ELSE 'No Info' END AS mode,
+  CASE WHEN i94visa = 1 THEN 'Business' WHEN i94visa = 2 THEN 'Pleasure' WHEN i94visa = 3 THEN 'Student'
+       ELSE 'No Info' END AS visa_category,
+  coalesce(visatype, 'No Info') AS visa_type,
+  gender,
+  TRY_CAST(trunc(biryear) AS INTEGER) AS birth_year,
+  TRY_CAST(floor(arrdate) AS INTEGER) AS arrival_date,
+  TRY_CAST(floor(depdate) AS INTEGER) AS departure_date,
+  i94addr AS address_code
+FROM arrivals
+"""
+
+CALENDAR_DIM_SQL = f"""
+WITH fact AS ({IMMIGRATION_FACT_SQL}),
+days AS (
+  SELECT arrival_date AS d FROM fact WHERE arrival_date IS NOT NULL
+  UNION SELECT departure_date FROM fact WHERE departure_date IS NOT NULL
+)
+SELECT d AS datetime, 0 AS hour,
+  CAST(day(DATE '1960-01-01' + d) AS INTEGER) AS dayofmonth,
+  CAST(weekofyear(DATE '1960-01-01' + d) AS INTEGER) AS weekofyear,
+  CAST(month(DATE '1960-01-01' + d) AS INTEGER) AS month,
+  CAST(year(DATE '1960-01-01' + d) AS INTEGER) AS year,
+  CAST(dayofweek(DATE '1960-01-01' + d) + 1 AS INTEGER) AS dayofweek
+FROM days
+"""
+
+AIRPORT_DIM_SQL = """
+SELECT ident, type, name, elevation_ft, continent, iso_country, iso_region, municipality, gps_code,
+       iata_code, local_code, coordinates
+FROM airport_codes WHERE local_code IS NOT NULL
+"""
+
+CITY_DIM_SQL = """
+SELECT city, state, median_age, male_population, female_population, total_population,
+       number_of_veterans AS no_of_veterans, foreign_born, average_household_size AS avg_house_hold_size,
+       state_code, race, count
+FROM city_demographics WHERE state_code IS NOT NULL
+"""
+
+UNION_DATE_KEYS_SQL = f"""
+WITH fact AS ({IMMIGRATION_FACT_SQL})
+SELECT 'arrival' AS source, arrival_date AS day FROM fact
+UNION ALL
+SELECT 'departure' AS source, departure_date AS day FROM fact
+"""

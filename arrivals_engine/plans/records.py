@@ -73,3 +73,51 @@ def run_upsert_arrival_records(spark: SparkSession, source_dir: str) -> DataFram
     work = job_dir(spark, "arrival_records", source_dir)
     table = create_record_table(spark, database_name(work), f"{work}/warehouse")
     return merge_records(spark, read_arrivals(spark, source_dir), table, f"{work}/merge_staging")
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.
+
+_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+READ_ARRIVALS_CSV_SQL = "SELECT " + ",\n  ".join(
+    (
+        f"CASE WHEN lower(trim({n})) = 'nan' THEN CAST('NaN' AS DOUBLE) "
+        f"WHEN regexp_full_match(trim({n}), '{_DECIMAL}') THEN TRY_CAST(trim({n}) AS DOUBLE) END AS {n}"
+    )
+    if t == "double"
+    else n
+    for n, t in schemas.RAW_ARRIVAL_COLUMNS
+) + "\nFROM arrival_text"
+
+_ADDED = (
+    "CASE WHEN regexp_full_match(split_part(dtadfile, '.', 1), '[0-9]{8}') "
+    "THEN CAST(try_strptime(split_part(dtadfile, '.', 1), '%Y%m%d') AS DATE) - DATE '1960-01-01' END"
+)
+_ALL_DESC = ", ".join(f'"{n}" DESC NULLS LAST' for n, _ in schemas.RAW_ARRIVAL_COLUMNS)
+_ALL_ASC = ", ".join(f'"{n}" ASC NULLS FIRST' for n, _ in schemas.RAW_ARRIVAL_COLUMNS)
+_RAW_COLS = ", ".join(f'"{n}"' for n, _ in schemas.RAW_ARRIVAL_COLUMNS)
+
+UPSERT_ARRIVAL_RECORDS_SQL = f"""
+SELECT {_RAW_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY cicid ORDER BY {_ADDED} DESC NULLS LAST, {_ALL_DESC}) AS rn FROM arrivals
+) WHERE rn = 1
+"""
+
+FIRST_VERSIONS_SQL = f"""
+SELECT {_RAW_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY cicid ORDER BY {_ADDED} ASC NULLS FIRST, {_ALL_ASC}) AS rn FROM arrivals
+) WHERE rn = 1
+"""
+
+DAILY_PORT_COUNTS_SQL = """
+SELECT i94port AS port_code, TRY_CAST(floor(arrdate) AS INTEGER) AS arrival_date, count(*) AS arrivals
+FROM arrivals WHERE TRY_CAST(floor(arrdate) AS INTEGER) IS NOT NULL GROUP BY 1, 2
+"""
+
+LATE_RECORD_CUTOFF_SQL = f"""
+WITH d AS (
+  SELECT TRY_CAST(floor(arrdate) AS INTEGER) AS event_day, {_ADDED} AS added_day FROM arrivals
+)
+SELECT event_day AS arrival_date, count(*) FILTER (WHERE added_day - event_day <= 14) AS on_time,
+  count(*) FILTER (WHERE added_day - event_day > 14) AS late
+FROM d WHERE event_day IS NOT NULL AND added_day IS NOT NULL GROUP BY 1
+"""

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from arrivals_engine.functions import SAS_EPOCH, season_of_month, season_year
 from arrivals_engine.operators.timeseries import daily_counts, day_range, dense_daily, trailing_zscore
+from arrivals_engine.plans import model
 from arrivals_engine.plans.model import fact_of
 
-_SEASON_ORDER = F.when(F.col("season") == "Winter", 0).when(F.col("season") == "Spring", 1).when(
-    F.col("season") == "Summer", 2
-).otherwise(3)
+
+
+def _season_order():
+    s = F.col("season")
+    return F.when(s == "Winter", 0).when(s == "Spring", 1).when(s == "Summer", 2).otherwise(3)
 
 
 def _date(day_col: str = "day"):
@@ -77,7 +80,7 @@ def seasonal_trend(fact: DataFrame) -> DataFrame:
         F.sum("arrivals").cast("bigint").alias("arrivals"), F.count(F.lit(1)).cast("int").alias("active_days")
     )
     agg = agg.withColumn("avg_daily", F.col("arrivals") / F.col("active_days"))
-    w = Window.orderBy("season_year", _SEASON_ORDER)
+    w = Window.orderBy("season_year", _season_order())
     return agg.select(
         F.col("season_year").cast("int"),
         "season",
@@ -326,3 +329,165 @@ def run_length_of_stay_by_visa(spark: SparkSession, source_dir: str) -> DataFram
 
 def run_forecast_daily_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast_daily_arrivals(fact_of(spark, source_dir))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.
+
+_FACT = f"fact AS ({model.IMMIGRATION_FACT_SQL})"
+_DAILY = "daily AS (SELECT arrival_date AS day, count(*) AS n FROM fact WHERE arrival_date IS NOT NULL GROUP BY 1)"
+
+ARRIVAL_ANOMALIES_SQL = f"""
+WITH {_FACT}, {_DAILY},
+bounds AS (SELECT min(day) AS lo, max(day) AS hi FROM daily),
+series AS (
+  SELECT CAST(g.day AS INTEGER) AS day, coalesce(d.n, 0) AS n
+  FROM (SELECT unnest(generate_series(lo, hi)) AS day FROM bounds) g LEFT JOIN daily d ON d.day = g.day
+),
+w AS (
+  SELECT day, n,
+    avg(n) OVER (ORDER BY day RANGE BETWEEN 28 PRECEDING AND 1 PRECEDING) AS m,
+    stddev_samp(n) OVER (ORDER BY day RANGE BETWEEN 28 PRECEDING AND 1 PRECEDING) AS sd,
+    (SELECT lo FROM bounds) AS lo
+  FROM series
+)
+SELECT day AS arrival_date, CAST(n AS BIGINT) AS arrivals,
+  CASE WHEN day - 28 >= lo THEN m END AS baseline,
+  CASE WHEN day - 28 >= lo AND sd > 0 THEN (n - m) / sd END AS zscore,
+  coalesce(CASE WHEN day - 28 >= lo AND sd > 0 THEN abs((n - m) / sd) > 3 END, false) AS is_anomaly
+FROM w
+"""
+
+PORT_ARRIVAL_ANOMALIES_SQL = f"""
+WITH {_FACT},
+counts AS (SELECT port_code, arrival_date AS day, count(*) AS n FROM fact WHERE arrival_date IS NOT NULL GROUP BY 1, 2),
+bounds AS (SELECT min(day) AS lo, max(day) AS hi FROM counts),
+grid AS (
+  SELECT p.port_code, CAST(g.day AS INTEGER) AS day
+  FROM (SELECT DISTINCT port_code FROM counts) p,
+       (SELECT unnest(generate_series(lo, hi)) AS day FROM bounds) g
+),
+series AS (SELECT g.port_code, g.day, coalesce(c.n, 0) AS n FROM grid g LEFT JOIN counts c USING (port_code, day)),
+w AS (
+  SELECT port_code, day, n,
+    avg(n) OVER (PARTITION BY port_code ORDER BY day RANGE BETWEEN 28 PRECEDING AND 1 PRECEDING) AS m,
+    stddev_samp(n) OVER (PARTITION BY port_code ORDER BY day RANGE BETWEEN 28 PRECEDING AND 1 PRECEDING) AS sd
+  FROM series
+)
+SELECT port_code, day AS arrival_date, CAST(n AS BIGINT) AS arrivals, m AS baseline, (n - m) / sd AS zscore
+FROM w WHERE day - 28 >= (SELECT lo FROM bounds) AND sd > 0 AND abs((n - m) / sd) > 3
+"""
+
+SEASONAL_TREND_SQL = f"""
+WITH {_FACT}, {_DAILY},
+s AS (
+  SELECT CAST(CASE WHEN month(DATE '1960-01-01' + day) = 12 THEN year(DATE '1960-01-01' + day) + 1
+              ELSE year(DATE '1960-01-01' + day) END AS INTEGER) AS season_year,
+    CASE WHEN month(DATE '1960-01-01' + day) IN (12, 1, 2) THEN 'Winter'
+         WHEN month(DATE '1960-01-01' + day) IN (3, 4, 5) THEN 'Spring'
+         WHEN month(DATE '1960-01-01' + day) IN (6, 7, 8) THEN 'Summer' ELSE 'Autumn' END AS season,
+    n
+  FROM daily
+),
+a AS (
+  SELECT season_year, season, CAST(sum(n) AS BIGINT) AS arrivals, CAST(count(*) AS INTEGER) AS active_days,
+    sum(n) / count(*) AS avg_daily,
+    CASE season WHEN 'Winter' THEN 0 WHEN 'Spring' THEN 1 WHEN 'Summer' THEN 2 ELSE 3 END AS o
+  FROM s GROUP BY 1, 2
+)
+SELECT season_year, season, arrivals, active_days, avg_daily,
+  avg_daily - lag(avg_daily) OVER (ORDER BY season_year, o) AS change
+FROM a
+"""
+
+MONTHLY_PORT_ARRIVALS_SQL = f"""
+WITH {_FACT}
+SELECT port_code, CAST(year(DATE '1960-01-01' + arrival_date) AS INTEGER) AS year,
+  CAST(month(DATE '1960-01-01' + arrival_date) AS INTEGER) AS month, count(*) AS arrivals
+FROM fact WHERE arrival_date IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+TOP_PORTS_BY_MONTH_SQL = f"""
+WITH m AS ({MONTHLY_PORT_ARRIVALS_SQL}),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY year, month ORDER BY arrivals DESC, port_code) AS INTEGER) AS rank FROM m)
+SELECT year, month, rank, port_code, arrivals FROM r WHERE rank <= 5
+"""
+
+ROLLING_PORT_ARRIVALS_SQL = f"""
+WITH {_FACT},
+c AS (SELECT port_code, arrival_date, count(*) AS arrivals FROM fact WHERE arrival_date IS NOT NULL GROUP BY 1, 2)
+SELECT port_code, arrival_date, arrivals,
+  CAST(sum(arrivals) OVER (PARTITION BY port_code ORDER BY arrival_date RANGE BETWEEN 6 PRECEDING AND CURRENT ROW) AS BIGINT) AS rolling_7d,
+  sum(arrivals) OVER (PARTITION BY port_code ORDER BY arrival_date RANGE BETWEEN 6 PRECEDING AND CURRENT ROW) / 7.0 AS avg_7d
+FROM c
+"""
+
+YEAR_OVER_YEAR_MONTHLY_SQL = f"""
+WITH {_FACT},
+m AS (
+  SELECT CAST(year(DATE '1960-01-01' + arrival_date) AS INTEGER) AS year,
+    CAST(month(DATE '1960-01-01' + arrival_date) AS INTEGER) AS month, count(*) AS arrivals
+  FROM fact WHERE arrival_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT a.year, a.month, a.arrivals, p.arrivals AS prior_year_arrivals,
+  CASE WHEN p.arrivals IS NOT NULL THEN a.arrivals / p.arrivals - 1 END AS yoy_change
+FROM m a LEFT JOIN m p ON p.year = a.year - 1 AND p.month = a.month
+"""
+
+ARRIVALS_BY_WEEKDAY_SQL = f"""
+WITH {_FACT}, {_DAILY},
+bounds AS (SELECT min(day) AS lo, max(day) AS hi FROM daily),
+cal AS (
+  SELECT CAST(dayofweek(DATE '1960-01-01' + CAST(day AS INTEGER)) + 1 AS INTEGER) AS dayofweek, count(*) AS days
+  FROM (SELECT unnest(generate_series(lo, hi)) AS day FROM bounds) GROUP BY 1
+),
+tot AS (SELECT CAST(dayofweek(DATE '1960-01-01' + day) + 1 AS INTEGER) AS dayofweek, sum(n) AS arrivals FROM daily GROUP BY 1)
+SELECT t.dayofweek, CAST(t.arrivals AS BIGINT) AS arrivals, CAST(c.days AS INTEGER) AS days, t.arrivals / c.days AS avg_per_day
+FROM tot t JOIN cal c USING (dayofweek)
+"""
+
+DEPARTURES_BY_DAY_SQL = f"""
+WITH {_FACT}
+SELECT departure_date, CAST(dayofweek(DATE '1960-01-01' + departure_date) + 1 AS INTEGER) AS dayofweek, count(*) AS departures
+FROM fact WHERE departure_date IS NOT NULL GROUP BY 1, 2
+"""
+
+TRAVELLERS_IN_COUNTRY_BY_DAY_SQL = f"""
+WITH {_FACT},
+bounds AS (SELECT min(arrival_date) AS lo, max(arrival_date) AS hi FROM fact),
+stays AS (SELECT arrival_date AS a, departure_date AS d FROM fact
+          WHERE arrival_date IS NOT NULL AND departure_date IS NOT NULL AND departure_date >= arrival_date),
+days AS (SELECT CAST(unnest(generate_series(lo, hi)) AS INTEGER) AS day FROM bounds),
+ev AS (SELECT a AS day, 1 AS delta FROM stays UNION ALL SELECT d AS day, -1 AS delta FROM stays),
+net AS (SELECT day, sum(delta) AS delta FROM ev GROUP BY 1),
+run AS (SELECT day, sum(delta) OVER (ORDER BY day) AS present FROM net)
+SELECT days.day, CAST(coalesce((SELECT present FROM run WHERE run.day <= days.day ORDER BY run.day DESC LIMIT 1), 0) AS BIGINT) AS present
+FROM days
+"""
+
+MISSING_ARRIVAL_DAYS_SQL = f"""
+WITH {_FACT},
+bounds AS (SELECT min(arrival_date) AS lo, max(arrival_date) AS hi FROM fact),
+days AS (SELECT CAST(unnest(generate_series(lo, hi)) AS INTEGER) AS day FROM bounds)
+SELECT day, DATE '1960-01-01' + day AS date FROM days
+WHERE day NOT IN (SELECT arrival_date FROM fact WHERE arrival_date IS NOT NULL)
+"""
+
+ARRIVALS_ROLLUP_SQL = f"""
+WITH {_FACT},
+r AS (SELECT CAST(year(DATE '1960-01-01' + arrival_date) AS INTEGER) AS year,
+             CAST(month(DATE '1960-01-01' + arrival_date) AS INTEGER) AS month, mode FROM fact)
+SELECT CAST(CASE grouping(year, month, mode) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS INTEGER) AS level,
+  year, month, mode, count(*) AS arrivals
+FROM r GROUP BY ROLLUP (year, month, mode)
+"""
+
+LENGTH_OF_STAY_BY_VISA_SQL = f"""
+WITH {_FACT},
+s AS (SELECT visa_category, departure_date - arrival_date AS stay FROM fact
+      WHERE arrival_date IS NOT NULL AND departure_date IS NOT NULL AND departure_date >= arrival_date),
+o AS (SELECT visa_category, stay, row_number() OVER (PARTITION BY visa_category ORDER BY stay) AS rn,
+             count(*) OVER (PARTITION BY visa_category) AS n FROM s)
+SELECT visa_category, n AS stays, avg(stay) AS avg_stay,
+  CAST(min(CASE WHEN rn * 2 >= n THEN stay END) AS INTEGER) AS median_stay, CAST(max(stay) AS INTEGER) AS max_stay
+FROM o GROUP BY visa_category, n
+"""

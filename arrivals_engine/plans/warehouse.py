@@ -206,3 +206,60 @@ def run_quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFr
 
 def run_assign_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return assign_surrogate_ids(model.city_dim_of(spark, source_dir), start=1)
+
+
+# Reference SQL (DuckDB dialect), generated from the declared table types.
+
+_BUILT_SQL = {
+    "immigration": (model.IMMIGRATION_FACT_SQL, schemas.FACT_COLUMNS),
+    "calendar": (model.CALENDAR_DIM_SQL, schemas.CALENDAR_COLUMNS),
+    "airport": (model.AIRPORT_DIM_SQL, schemas.AIRPORT_DIM_COLUMNS),
+    "city": (model.CITY_DIM_SQL, schemas.CITY_DIM_COLUMNS),
+}
+
+
+def _misfits(name: str) -> list[tuple[str, str, str, str]]:
+    """(condition, column, reason, length expression) per declared column."""
+    _, built_cols = _BUILT_SQL[name]
+    source = dict(built_cols)
+    out = []
+    for col in schemas.WAREHOUSE_TABLES[name].columns:
+        q = f'"{col.name}"'
+        if col.kind == "varchar":
+            out.append((f"{q} IS NOT NULL AND length({q}) > {col.length}", col.name, "too_long", f"CAST(length({q}) AS INTEGER)"))
+        elif source[col.name] == "double":
+            target = "INTEGER" if col.kind == "int" else ("BIGINT" if col.kind == "bigint" else f"DECIMAL(18,{col.scale})")
+            out.append((f"{q} IS NOT NULL AND (isnan({q}) OR TRY_CAST({q} AS {target}) IS NULL)", col.name, "out_of_range", "NULL"))
+    return out
+
+
+def _bad(name: str) -> str:
+    conds = [f"({c})" for c, _, _, _ in _misfits(name)]
+    return " OR ".join(conds) if conds else "false"
+
+
+CONFORM_TO_SCHEMA_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, count(*) AS input_rows, count(*) FILTER (WHERE NOT ({_bad(name)})) AS good_rows,
+  count(*) FILTER (WHERE {_bad(name)}) AS rejected_rows FROM ({_BUILT_SQL[name][0]})"""
+    for name in schemas.STAR_TABLES
+)
+
+LOAD_STAR_SCHEMA_SQL = f"""
+SELECT table_name, input_rows AS built_rows, good_rows AS loaded_rows, rejected_rows FROM ({CONFORM_TO_SCHEMA_SQL})
+"""
+
+
+def _first_misfit(name: str) -> str:
+    cases = _misfits(name)
+    if not cases:
+        return f"SELECT NULL AS table_name, NULL AS column_name, NULL AS reason, NULL AS value, NULL AS length WHERE false"
+    col_case = " ".join(f"WHEN {c} THEN '{col}'" for c, col, _, _ in cases)
+    reason_case = " ".join(f"WHEN {c} THEN '{r}'" for c, _, r, _ in cases)
+    value_case = " ".join(f'WHEN {c} THEN CAST("{col}" AS VARCHAR)' for c, col, _, _ in cases)
+    length_case = " ".join(f"WHEN {c} THEN {n}" for c, _, _, n in cases)
+    return f"""SELECT '{name}' AS table_name, CASE {col_case} END AS column_name, CASE {reason_case} END AS reason,
+  CASE {value_case} END AS value, CAST(CASE {length_case} END AS INTEGER) AS length
+FROM ({_BUILT_SQL[name][0]}) WHERE {_bad(name)}"""
+
+
+QUARANTINE_REJECTED_ROWS_SQL = " UNION ALL ".join(_first_misfit(name) for name in schemas.STAR_TABLES)

@@ -136,9 +136,19 @@ FACT_PARTITION_COLUMNS = ["year", "month", "arrival_date"]
 CALENDAR_PARTITION_COLUMNS = ["year", "month"]
 
 
+_SIMPLE_TYPES = {
+    "string": T.StringType,
+    "double": T.DoubleType,
+    "int": T.IntegerType,
+    "bigint": T.LongType,
+    "boolean": T.BooleanType,
+    "date": T.DateType,
+}
+
+
 def struct_of(columns: list[tuple[str, str]]) -> T.StructType:
     """Build a nullable ``StructType`` from ``(name, simple type)`` pairs."""
-    return T.StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in columns))
+    return T.StructType([T.StructField(n, _SIMPLE_TYPES[t](), True) for n, t in columns])
 
 
 def names(columns: list[tuple[str, str]]) -> list[str]:

@@ -166,3 +166,77 @@ def resolve_port_successors(classified: DataFrame, max_hops: int | None = None)
         F.when(~F.col("cycle"), F.col("hops")).cast("int").alias("hops"),
         (~F.col("cycle") & (F.col("cur_status") == "valid")).alias("resolved"),
     )
+
+
+# Reference SQL (DuckDB dialect, RE2 patterns) for the label parse above.
+FORMAT_LABELS_SQL = r"""
+WITH clean AS (
+  SELECT regexp_replace(body, '(?s)/\*.*?\*/', ' ', 'g') AS t FROM label_files
+), blocks AS (
+  SELECT
+    unnest(regexp_extract_all(t, '(?i)\bvalue\s+\$?([A-Za-z_][A-Za-z0-9_]*)((?:''(?:[^'']|'''')*''|[^'';])*);', 1)) AS format_name,
+    unnest(regexp_extract_all(t, '(?i)\bvalue\s+\$?([A-Za-z_][A-Za-z0-9_]*)((?:''(?:[^'']|'''')*''|[^'';])*);', 2)) AS body
+  FROM clean
+), entries AS (
+  SELECT format_name,
+    unnest(regexp_extract_all(body, '(''(?:[^'']|'''')*''|[^\s='';]+)\s*=\s*''((?:[^'']|'''')*)''', 1)) AS raw_code,
+    unnest(regexp_extract_all(body, '(''(?:[^'']|'''')*''|[^\s='';]+)\s*=\s*''((?:[^'']|'''')*)''', 2)) AS raw_label
+  FROM blocks
+)
+SELECT format_name,
+  regexp_replace(
+    CASE WHEN regexp_replace(raw_code, '^\s+|\s+$', '', 'g') LIKE '''%'
+         THEN replace(regexp_replace(regexp_replace(raw_code, '^\s+|\s+$', '', 'g'), '^''|''$', '', 'g'), '''''', '''')
+         ELSE raw_code END,
+    '^\s+|\s+$', '', 'g') AS code,
+  regexp_replace(replace(raw_label, '''''', ''''), '^\s+|\s+$', '', 'g') AS label
+FROM entries
+"""
+
+CLASSIFIED_CODES_SQL = rf"""
+WITH e AS ({FORMAT_LABELS_SQL}),
+c AS (
+  SELECT format_name, code, label,
+    CASE WHEN label LIKE 'INVALID%' THEN 'invalid'
+         WHEN label LIKE 'Collapsed%' THEN 'collapsed'
+         WHEN label LIKE 'No Country Code%' OR label LIKE 'No PORT Code%' THEN 'unassigned'
+         WHEN format_name = 'i94prtl' AND code IN ('XXX', '888', 'UNK') THEN 'unknown'
+         ELSE 'valid' END AS status
+  FROM e WHERE format_name IN ('i94cntyl', 'i94prtl')
+),
+by_place AS (
+  SELECT lower(trim(label)) AS place, min(code) AS code FROM c
+  WHERE format_name = 'i94prtl' AND status = 'valid' GROUP BY 1
+),
+s AS (
+  SELECT c.*,
+    nullif(regexp_extract(label, '^Collapsed\s*\(\s*([^)]*?)\s*\)', 1), '') AS paren,
+    nullif(lower(trim(regexp_extract(label, '^Collapsed into\s+(.*)$', 1))), '') AS place
+  FROM c
+)
+SELECT s.format_name, s.code, s.label, s.status,
+  CASE WHEN s.format_name = 'i94prtl' AND s.status = 'collapsed' THEN coalesce(s.paren, b.code) END AS successor
+FROM s LEFT JOIN by_place b ON s.paren IS NULL AND b.place = s.place
+"""
+
+PORT_SUCCESSORS_SQL = f"""
+WITH RECURSIVE ports AS (SELECT * FROM ({CLASSIFIED_CODES_SQL}) WHERE format_name = 'i94prtl'),
+step AS (
+  SELECT p.code, p.status,
+    CASE WHEN p.status = 'collapsed' AND p.successor IN (SELECT code FROM ports) THEN p.successor END AS nxt
+  FROM ports p
+),
+walk(code, cur, hops, visited, cyc) AS (
+  SELECT code, code, 0, [code], false FROM step
+  UNION ALL
+  SELECT w.code, s.nxt, w.hops + 1, list_append(w.visited, s.nxt), list_contains(w.visited, s.nxt)
+  FROM walk w JOIN step s ON s.code = w.cur
+  WHERE s.nxt IS NOT NULL AND NOT w.cyc
+),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY code ORDER BY hops DESC) AS rn FROM walk) WHERE rn = 1)
+SELECT l.code,
+  CASE WHEN NOT l.cyc THEN l.cur END AS final_code,
+  CASE WHEN NOT l.cyc THEN CAST(l.hops AS INTEGER) END AS hops,
+  (NOT l.cyc AND s.status = 'valid') AS resolved
+FROM last l LEFT JOIN step s ON s.code = l.cur
+"""
