@@ -38,6 +38,8 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "16")
         .config("spark.checkpoint.dir", f"{folder}/checkpoints")
         .config("spark.sql.warehouse.dir", f"{folder}/warehouse")
         .getOrCreate()
