@@ -3,14 +3,17 @@
 Files are listed as a DataFrame of paths and converted in parallel, one file
 per task, with ``pandas.read_sas`` reading each file in chunks so that no task
 holds a whole file in memory.  Columns are matched to the raw arrival schema by
-name (case-insensitively); missing ones are null.
+name (case-insensitively); missing ones are null.  SAS has no null: a missing
+numeric and blank text become nulls, and text loses its blank padding.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -30,9 +33,13 @@ def _local_or_stream(path: str):
 
 
 def _decode(value):
+    """SAS text is blank-padded and has no null: blank is the missing value."""
     if isinstance(value, bytes):
-        return value.decode("latin-1").rstrip()
-    return value
+        value = value.decode("latin-1")
+    if isinstance(value, str):
+        value = value.rstrip()
+        return value or None
+    return None
 
 
 def _convert(schema: T.StructType, chunk_rows: int):
@@ -53,9 +60,9 @@ def _convert(schema: T.StructType, chunk_rows: int):
                                 col = chunk[n]
                                 if isinstance(kinds[n], T.StringType):
                                     col = col.map(_decode).astype(object)
-                                    col = col.where(col.notna(), None)
                                 else:
-                                    col = pd.to_numeric(col, errors="coerce").astype("float64")
+                                    # A SAS missing value ('.') reads as NaN; it is a null.
+                                    col = pd.to_numeric(col, errors="coerce").astype("Float64")
                                 out[n] = col
                             else:
                                 out[n] = None
@@ -69,6 +76,9 @@ def convert_sas_datasets(
 ) -> DataFrame:
     """Convert every SAS file under ``files`` (a folder or glob) to Parquet at
     ``target`` (replacing earlier output) and return it read back."""
+    # Ship this module's functions to Python workers by value, so executors
+    # need only pandas and pyspark installed, not this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     paths = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(files).select("path")
     paths = paths.repartition(max(1, spark.sparkContext.defaultParallelism), "path")
     converted = paths.mapInPandas(_convert(schema, chunk_rows), schema)
