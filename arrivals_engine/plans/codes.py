@@ -15,7 +15,7 @@ from arrivals_engine.operators.broadcast import bounded_broadcast
 from arrivals_engine.operators.enrich import label_lookup
 from arrivals_engine.plans import model
 from arrivals_engine.plans.model import airport_dim_of, fact_of
-from arrivals_engine.sources.labels import CLASSIFIED_CODES_SQL, FORMAT_LABELS_SQL
+from arrivals_engine.sources.labels import CLASSIFIED_CODES_SQL, FORMAT_LABELS_SQL, PORT_SUCCESSORS_SQL
 from arrivals_engine.sources import (
     classify_codes,
     parse_format_labels,
@@ -130,6 +130,36 @@ def invalid_code_usage(fact: DataFrame, classified: DataFrame) -> DataFrame:
     )
 
 
+def arrivals_by_current_port(fact: DataFrame, classified: DataFrame) -> DataFrame:
+    """Arrivals counted under the port code that replaces each collapsed code
+    (chains followed to their end), so traffic under retired codes is added to
+    the port now serving it.
+
+    One row per current port code: its label, status ('missing' when the
+    label list lacks it), arrivals, and how many distinct fact codes were
+    merged into it.  Codes that are not collapsed, not listed, or in a cycle
+    count under themselves.
+    """
+    counts = fact.where(F.col("port_code").isNotNull()).groupBy("port_code").agg(F.count(F.lit(1)).alias("arrivals"))
+    final = bounded_broadcast(
+        resolve_port_successors(classified).select(F.col("code").alias("_code"), F.col("final_code").alias("_final"))
+    )
+    mapped = counts.join(final, counts["port_code"] == final["_code"], "left").select(
+        F.coalesce(F.col("_final"), F.col("port_code")).alias("current_port"), "port_code", "arrivals"
+    )
+    per_port = mapped.groupBy("current_port").agg(
+        F.sum("arrivals").cast("bigint").alias("arrivals"), F.count(F.lit(1)).cast("bigint").alias("merged_codes")
+    )
+    ports = bounded_broadcast(
+        classified.where(F.col("format_name") == FORMAT_PORT).select(
+            F.col("code").alias("_p"), F.col("label").alias("port_name"), F.col("status").alias("_s")
+        )
+    )
+    return per_port.join(ports, per_port["current_port"] == ports["_p"], "left").select(
+        "current_port", "port_name", F.coalesce(F.col("_s"), F.lit("missing")).alias("status"), "arrivals", "merged_codes"
+    )
+
+
 def parse_airport_coordinates(airports: DataFrame) -> DataFrame:
     """Longitude and latitude parsed from 'longitude, latitude' text."""
     parts = F.split(F.col("coordinates"), ",", -1)
@@ -220,6 +250,10 @@ def run_invalid_code_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     return invalid_code_usage(fact_of(spark, source_dir), classify_codes(labels_of(spark, source_dir)))
 
 
+def run_arrivals_by_current_port(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals_by_current_port(fact_of(spark, source_dir), classify_codes(labels_of(spark, source_dir)))
+
+
 def run_parse_airport_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
     return parse_airport_coordinates(read_airport_codes(spark, source_dir))
 
@@ -378,3 +412,14 @@ def run_validate_arrival_records(spark: SparkSession, source_dir: str) -> DataFr
     failing.write.mode("overwrite").parquet(f"{work}/quarantine")
     report.write.mode("overwrite").parquet(f"{work}/report")
     return spark.read.parquet(f"{work}/report")
+
+ARRIVALS_BY_CURRENT_PORT_SQL = f"""
+WITH {_FACT}, {_CLASSIFIED}, succ AS ({PORT_SUCCESSORS_SQL}),
+m AS (
+  SELECT coalesce(s.final_code, f.port_code) AS current_port, f.port_code
+  FROM fact f LEFT JOIN succ s ON s.code = f.port_code WHERE f.port_code IS NOT NULL
+),
+g AS (SELECT current_port, count(*) AS arrivals, count(DISTINCT port_code) AS merged_codes FROM m GROUP BY 1)
+SELECT g.current_port, c.label AS port_name, coalesce(c.status, 'missing') AS status, g.arrivals, g.merged_codes
+FROM g LEFT JOIN classified c ON c.format_name = 'i94prtl' AND c.code = g.current_port
+"""
