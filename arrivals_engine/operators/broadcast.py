@@ -4,10 +4,15 @@
 side (a cheap, early-stopping job).  Within the bound the side is broadcast, so
 the large side is never shuffled; beyond it the plan is left to a shuffle join,
 which AQE may still turn into a broadcast from measured sizes.
+
+The candidate is persisted while it is counted, so a side derived from a large
+table (per-state counts, the calendar of the fact) is computed once, not once
+for the check and again for the join.  A side over the bound is released.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,5 +21,9 @@ DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cached.limit(max_rows + 1).count()
+    if rows <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df

@@ -102,15 +102,45 @@ def check_foreign_key(fact: DataFrame, fact_col: str, target: DataFrame, target_
 
 
 def check_foreign_keys(fact: DataFrame, airport: DataFrame, city: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The four declared fact keys against their dimensions."""
-    return _union(
-        [
-            check_foreign_key(fact, "port_code", airport, "local_code", "airport.local_code"),
-            check_foreign_key(fact, "address_code", city, "state_code", "city.state_code"),
-            check_foreign_key(fact, "arrival_date", calendar, "datetime", "calendar.datetime"),
-            check_foreign_key(fact, "departure_date", calendar, "datetime", "calendar.datetime"),
-        ]
+    """The four declared fact keys against their dimensions.
+
+    One scan of the fact counts rows per (key column, value); each key's
+    distinct values are then checked against its target.
+    """
+    checks = [
+        ("port_code", airport, "local_code", "airport.local_code"),
+        ("address_code", city, "state_code", "city.state_code"),
+        ("arrival_date", calendar, "datetime", "calendar.datetime"),
+        ("departure_date", calendar, "datetime", "calendar.datetime"),
+    ]
+    pairs = F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("string").alias("_v")) for c, _, _, _ in checks])
+    values = (
+        fact.select(F.inline(pairs))
+        .where(F.col("_v").isNotNull())
+        .groupBy("_col", "_v")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .checkpoint()
     )
+    parts = []
+    for fact_col, target, target_col, target_name in checks:
+        mine = values.where(F.col("_col") == fact_col)
+        keys = bounded_broadcast(
+            target.select(F.col(target_col).cast("string").alias("_t")).where(F.col("_t").isNotNull()).distinct()
+        )
+        joined = mine.join(keys, mine["_v"] == keys["_t"], "left")
+        parts.append(
+            joined.agg(
+                F.sum("_n").alias("checked_rows"),
+                F.sum(F.when(F.col("_t").isNull(), F.col("_n")).otherwise(0)).alias("missing_rows"),
+            ).select(
+                F.lit(fact_col).alias("fact_column"),
+                F.lit(target_name).alias("target"),
+                F.coalesce(F.col("checked_rows"), F.lit(0)).cast("bigint").alias("checked_rows"),
+                F.coalesce(F.col("missing_rows"), F.lit(0)).cast("bigint").alias("missing_rows"),
+                (F.coalesce(F.col("missing_rows"), F.lit(0)) == 0).alias("passed"),
+            )
+        )
+    return _union(parts)
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:

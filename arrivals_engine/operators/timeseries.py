@@ -11,14 +11,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def daily_counts(df: DataFrame, day_col: str, keys: list[str] | None = None, name: str = "arrivals") -> DataFrame:
-    """Row count per (keys..., day) over rows with a non-null day."""
+def daily_counts(
+    df: DataFrame, day_col: str, keys: list[str] | None = None, name: str = "arrivals", materialize: bool = False
+) -> DataFrame:
+    """Row count per (keys..., day) over rows with a non-null day.
+
+    ``materialize=True`` checkpoints the counts to the session's checkpoint
+    folder: the records are then scanned once, and every later branch, window
+    or bound of the job reads the small per-day table instead.
+    """
     keys = keys or []
-    return (
+    counts = (
         df.where(F.col(day_col).isNotNull())
         .groupBy(*keys, F.col(day_col).alias("day"))
         .agg(F.count(F.lit(1)).alias(name))
     )
+    return counts.checkpoint() if materialize else counts
 
 
 def day_range(bounds_source: DataFrame, day_col: str = "day") -> DataFrame:

@@ -112,10 +112,15 @@ def shared_local_codes(airport_dim: DataFrame) -> DataFrame:
 
 def invalid_code_usage(fact: DataFrame, classified: DataFrame) -> DataFrame:
     """Arrivals and distinct codes per (code kind, status); a code missing
-    from the labels, or null, has status 'missing'."""
+    from the labels, or null, has status 'missing'.
+
+    One scan counts arrivals per (country, port) pair, a table bounded by the
+    code lists; both code kinds are then summarised from it.
+    """
+    pairs = fact.groupBy("country_code", "port_code").agg(F.count(F.lit(1)).alias("arrivals"))
     parts = []
     for kind, col, fmt in [("country", "country_code", FORMAT_COUNTRY), ("port", "port_code", FORMAT_PORT)]:
-        counts = fact.groupBy(F.col(col).alias("code")).agg(F.count(F.lit(1)).alias("arrivals"))
+        counts = pairs.groupBy(F.col(col).alias("code")).agg(F.sum("arrivals").alias("arrivals"))
         status = bounded_broadcast(
             classified.where(F.col("format_name") == fmt).select(F.col("code").alias("_c"), F.col("status").alias("_s"))
         )

@@ -29,7 +29,7 @@ def _date(day_col: str = "day"):
 
 def arrival_anomalies(fact: DataFrame, days: int = 28, z: float = 3.0) -> DataFrame:
     """Each day's arrivals against the ``days`` days before it (empty days 0)."""
-    series = dense_daily(daily_counts(fact, "arrival_date"))
+    series = dense_daily(daily_counts(fact, "arrival_date", materialize=True))
     first = series.agg(F.min("day")).scalar()
     scored = trailing_zscore(series, "arrivals", first, days)
     return scored.select(
@@ -49,10 +49,8 @@ def port_arrival_anomalies(fact: DataFrame, days: int = 28, z: float = 3.0) -> D
     the ``days`` days after each of them (a zero day with no arrivals in its
     window has a flat history and no score).  No ports-by-days grid is built.
     """
-    counts = daily_counts(fact, "arrival_date", ["port_code"])
-    overall = fact.where(F.col("arrival_date").isNotNull()).agg(
-        F.min("arrival_date").alias("lo"), F.max("arrival_date").alias("hi")
-    )
+    counts = daily_counts(fact, "arrival_date", ["port_code"], materialize=True)
+    overall = counts.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     first, last = overall.select("lo").scalar(), overall.select("hi").scalar()
     followers = counts.select(
         "port_code", F.explode(F.sequence(F.col("day") + 1, F.col("day") + days)).alias("day")
@@ -124,7 +122,7 @@ def rolling_port_arrivals(fact: DataFrame, days: int = 7) -> DataFrame:
 
 def year_over_year_monthly(fact: DataFrame) -> DataFrame:
     """Monthly arrivals against the same month a year earlier."""
-    per_day = daily_counts(fact, "arrival_date")
+    per_day = daily_counts(fact, "arrival_date", materialize=True)
     d = _date()
     monthly = per_day.groupBy(F.year(d).alias("year"), F.month(d).alias("month")).agg(
         F.sum("arrivals").cast("bigint").alias("arrivals")
@@ -147,7 +145,7 @@ def year_over_year_monthly(fact: DataFrame) -> DataFrame:
 def arrivals_by_weekday(fact: DataFrame) -> DataFrame:
     """Arrivals per weekday, in total and per calendar day of that weekday in
     the covered range (empty days included)."""
-    per_day = daily_counts(fact, "arrival_date")
+    per_day = daily_counts(fact, "arrival_date", materialize=True)
     days = day_range(per_day).groupBy(F.dayofweek(_date()).alias("dayofweek")).agg(
         F.count(F.lit(1)).cast("int").alias("days")
     )
@@ -167,28 +165,43 @@ def departures_by_day(fact: DataFrame) -> DataFrame:
 def travellers_in_country_by_day(fact: DataFrame) -> DataFrame:
     """Admitted travellers present on each day of the arrival range.
 
-    A stay adds one on its arrival day and removes one on its departure day;
-    the net change per day is aggregated first, then summed cumulatively over
-    one row per day.
+    A stay adds one on its arrival day and removes one on its departure day.
+    One scan yields, per day, the net change and whether any record arrived
+    that day (for the range); a cumulative sum over one row per day follows.
     """
-    stays = fact.where(
+    stay = (
         F.col("arrival_date").isNotNull()
         & F.col("departure_date").isNotNull()
         & (F.col("departure_date") >= F.col("arrival_date"))
     )
-    changes = stays.select(
+    events = fact.select(
         F.inline(
             F.array(
-                F.struct(F.col("arrival_date").alias("day"), F.lit(1).alias("delta")),
-                F.struct(F.col("departure_date").alias("day"), F.lit(-1).alias("delta")),
+                F.struct(
+                    F.col("arrival_date").alias("day"),
+                    F.when(stay, 1).otherwise(0).alias("delta"),
+                    F.lit(1).alias("arrived"),
+                ),
+                F.struct(
+                    F.col("departure_date").alias("day"),
+                    F.when(stay, -1).otherwise(0).alias("delta"),
+                    F.lit(0).alias("arrived"),
+                ),
             )
         )
-    ).groupBy("day").agg(F.sum("delta").cast("bigint").alias("delta"))
-    all_days = day_range(fact.where(F.col("arrival_date").isNotNull()).select(F.col("arrival_date").alias("day")))
+    )
+    per_day = (
+        events.where(F.col("day").isNotNull())
+        .groupBy("day")
+        .agg(F.sum("delta").cast("bigint").alias("delta"), F.max("arrived").alias("arrived"))
+        .checkpoint()
+    )
+    all_days = day_range(per_day.where(F.col("arrived") == 1))
     lo = all_days.agg(F.min("day")).scalar()
     hi = all_days.agg(F.max("day")).scalar()
-    # Changes before the range only matter as a starting level.
-    timeline = all_days.join(changes, "day", "full").where(F.col("day") <= hi)
+    # Stays never start before the first arrival day, so the running sum from
+    # the earliest change is the level on each day of the range.
+    timeline = all_days.join(per_day.select("day", "delta"), "day", "full").where(F.col("day") <= hi)
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     running = timeline.withColumn("present", F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(w))
     return running.where(F.col("day") >= lo).select(F.col("day").cast("int"), F.col("present").cast("bigint"))
@@ -196,7 +209,7 @@ def travellers_in_country_by_day(fact: DataFrame) -> DataFrame:
 
 def missing_arrival_days(fact: DataFrame) -> DataFrame:
     """Days inside the covered range with no arrival at all."""
-    present = fact.where(F.col("arrival_date").isNotNull()).select(F.col("arrival_date").alias("day")).distinct()
+    present = daily_counts(fact, "arrival_date", materialize=True).select("day")
     gaps = day_range(present).join(present, "day", "left_anti")
     return gaps.select(F.col("day").cast("int"), _date().alias("date"))
 
@@ -242,7 +255,7 @@ def forecast_daily_arrivals(fact: DataFrame, horizon: int = 28, history_weeks: i
     scaled by how the port's traffic grew, one year earlier, from that history
     window to the forecast window (factor 1 without a year of history).
     """
-    counts = daily_counts(fact, "arrival_date", ["port_code"])
+    counts = daily_counts(fact, "arrival_date", ["port_code"], materialize=True)
     last = counts.agg(F.max("day")).scalar()
     span = history_weeks * 7
     recent = counts.where(F.col("day") > last - span)
