@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from arrivals_engine import schemas
 from arrivals_engine.operators.conform import conform, conform_counts
-from arrivals_engine.operators.keys import assign_surrogate_ids
+from arrivals_engine.operators.keys import assign_positional_ids, assign_surrogate_ids
 from arrivals_engine.plans import model
 from arrivals_engine.sources import read_airport_codes, read_arrivals, read_city_demographics
 from arrivals_engine.workspace import job_dir
@@ -63,11 +63,15 @@ def _insert(df: DataFrame, database: str, table: schemas.WarehouseTable, overwri
 
 def load_table(spark: SparkSession, staged: DataFrame, database: str, name: str, overwrite: bool, start: int = 1) -> DataFrame:
     """Conform ``staged`` rows to a table, number good rows from ``start`` and
-    insert them; returns the rejected rows (lazy)."""
+    insert them; returns the rejected rows (lazy).
+
+    ``staged`` is a staged Parquet table, so numbering by position is stable:
+    a retried task reproduces its ids.
+    """
     table = schemas.WAREHOUSE_TABLES[name]
     good, rejected = conform(staged, table)
     if table.surrogate_id:
-        good = assign_surrogate_ids(good, start=start)
+        good = assign_positional_ids(good, start=start)
     _insert(good, database, table, overwrite)
     return rejected
 
