@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from arrivals_engine.operators.broadcast import bounded_broadcast
 
+from arrivals_engine.workspace import checkpointed
+
 
 class QualityCheckFailed(Exception):
     """Raised by ``enforce`` with the failing report rows."""
@@ -114,12 +116,11 @@ def check_foreign_keys(fact: DataFrame, airport: DataFrame, city: DataFrame, cal
         ("departure_date", calendar, "datetime", "calendar.datetime"),
     ]
     pairs = F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("string").alias("_v")) for c, _, _, _ in checks])
-    values = (
+    values = checkpointed(
         fact.select(F.inline(pairs))
         .where(F.col("_v").isNotNull())
         .groupBy("_col", "_v")
         .agg(F.count(F.lit(1)).alias("_n"))
-        .checkpoint()
     )
     parts = []
     for fact_col, target, target_col, target_name in checks:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arrivals_engine.workspace import checkpointed
+
 
 def daily_counts(
     df: DataFrame, day_col: str, keys: list[str] | None = None, name: str = "arrivals", materialize: bool = False
@@ -26,7 +28,7 @@ def daily_counts(
         .groupBy(*keys, F.col(day_col).alias("day"))
         .agg(F.count(F.lit(1)).alias(name))
     )
-    return counts.checkpoint() if materialize else counts
+    return checkpointed(counts) if materialize else counts
 
 
 def day_range(bounds_source: DataFrame, day_col: str = "day") -> DataFrame:

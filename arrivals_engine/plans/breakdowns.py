@@ -43,7 +43,8 @@ def arrivals_by_airline(raw: DataFrame) -> DataFrame:
     """Air arrivals (mode 1) per carrier as delivered, with each one's share."""
     air = raw.where(F.col("i94mode") == 1.0)
     agg = air.groupBy("airline").agg(F.count(F.lit(1)).alias("arrivals"))
-    total = air.agg(F.count(F.lit(1))).scalar()
+    # One row per carrier: the total over them needs no second scan.
+    total = F.sum("arrivals").over(Window.partitionBy())
     return agg.select("airline", "arrivals", (F.col("arrivals") / total).alias("share"))
 
 

@@ -7,7 +7,7 @@ size check and the fact is aggregated before it meets them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arrivals_engine.functions import normalize_address_code
@@ -45,7 +45,8 @@ def valid_state_codes(labels: DataFrame) -> DataFrame:
 def arrivals_by_country(fact: DataFrame, classified: DataFrame) -> DataFrame:
     """Arrivals per traveller country with its name, status and share."""
     counts = fact.groupBy("country_code").agg(F.count(F.lit(1)).alias("arrivals"))
-    total = fact.agg(F.count(F.lit(1))).scalar()
+    # One row per country code: the total over them needs no second scan.
+    total = F.sum("arrivals").over(Window.partitionBy())
     countries = bounded_broadcast(
         classified.where(F.col("format_name") == FORMAT_COUNTRY).select(
             F.col("code").alias("_c"), F.col("label").alias("country_name"), F.col("status").alias("_status")

@@ -16,6 +16,8 @@ from arrivals_engine.operators.timeseries import daily_counts, day_range, dense_
 from arrivals_engine.plans import model
 from arrivals_engine.plans.model import fact_of
 
+from arrivals_engine.workspace import checkpointed
+
 
 
 def _season_order():
@@ -190,11 +192,10 @@ def travellers_in_country_by_day(fact: DataFrame) -> DataFrame:
             )
         )
     )
-    per_day = (
+    per_day = checkpointed(
         events.where(F.col("day").isNotNull())
         .groupBy("day")
         .agg(F.sum("delta").cast("bigint").alias("delta"), F.max("arrived").alias("arrived"))
-        .checkpoint()
     )
     all_days = day_range(per_day.where(F.col("arrived") == 1))
     lo = all_days.agg(F.min("day")).scalar()

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrivals_engine.workspace import checkpointed
+
 # A comment, from /* to the next */, quotes and '=' inside included.
 _COMMENT = r"(?s)/\*.*?\*/"
 # A quoted SAS string: doubled quotes stand for one quote.
@@ -143,7 +145,11 @@ def resolve_port_successors(classified: DataFrame, max_hops: int | None = None)
         F.lit(False).alias("done"),
     )
     limit = max_hops if max_hops is not None else 1_000_000
+    previous = None
     for i in range(limit + 1):
+        if previous is not None:
+            previous.unpersist()
+        previous = state
         j = state.join(step.select("cur", "nxt"), "cur", "left")
         advance = (~F.col("done")) & F.col("nxt").isNotNull()
         loops = advance & F.array_contains(F.col("visited"), F.col("nxt"))
@@ -158,7 +164,7 @@ def resolve_port_successors(classified: DataFrame, max_hops: int | None = None)
         if state.where(~F.col("done")).limit(1).count() == 0:
             break
         if i % 8 == 7:
-            state = state.checkpoint()
+            state = checkpointed(state)
     final = state.join(step.select("cur", "cur_status"), "cur", "left")
     return final.select(
         "code",

@@ -16,8 +16,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when none is set."""
-    base = spark.conf.get(CHECKPOINT_SETTING, None)
+    """The session's shared checkpoint folder (the setting, or the folder set
+    on the SparkContext); raises when none is set."""
+    base = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             f"Set {CHECKPOINT_SETTING} to a folder on shared storage; "
@@ -39,3 +40,16 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
 def table_path(source_dir: str, table: str) -> str:
     """Path of one delivered Parquet table inside a source folder."""
     return f"{source_dir.rstrip('/')}/{table}.parquet"
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the session's shared checkpoint folder.
+
+    Cuts lineage with a reliable checkpoint (it survives lost executors).  A
+    folder named only by the ``spark.checkpoint.dir`` setting is handed to the
+    SparkContext first.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
