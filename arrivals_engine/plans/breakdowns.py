@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arrivals_engine.functions import age_group, floor_to_int, text_date_to_sas_days, truncate_to_int
+from arrivals_engine.functions import age_group, date_to_sas_days, floor_to_int, text_date_to_sas_days, truncate_to_int
 from arrivals_engine.operators.dimensions import state_demographics
 from arrivals_engine.plans import model
 from arrivals_engine.plans.model import city_dim_of, fact_of
@@ -91,6 +91,51 @@ def late_arriving_records(raw: DataFrame, late_after_days: int = 7) -> DataFrame
     )
 
 
+def stay_overruns(raw: DataFrame) -> DataFrame:
+    """Travellers who stayed past their admitted-until date, per port and visa
+    type.
+
+    ``dtaddto`` is the admitted-until date as MMddyyyy, or 'D/S' (admitted for
+    the duration of a status, with no fixed end).  A record with a readable
+    date overstays when its departure day is after that date, or when it has
+    no departure and the date lies before the last arrival day of the data.
+    Records count as delivered.  ``overstay_rate`` is overstays over records
+    with a fixed term (null when there are none).
+    """
+    text = F.col("dtaddto")
+    until = F.when(text.rlike("^[0-9]{8}$"), date_to_sas_days(F.try_to_date(text, "MMddyyyy")))
+    data_end = raw.agg(F.max(floor_to_int("arrdate"))).scalar()
+    dep = floor_to_int("depdate")
+    rows = raw.select(
+        F.col("i94port").alias("port_code"),
+        F.coalesce(F.col("visatype"), F.lit("No Info")).alias("visa_type"),
+        until.alias("until"),
+        (text == "D/S").alias("status_term"),
+        dep.alias("dep"),
+    )
+    late_departure = F.col("until").isNotNull() & F.col("dep").isNotNull() & (F.col("dep") > F.col("until"))
+    still_here = F.col("until").isNotNull() & F.col("dep").isNull() & (F.col("until") < data_end)
+    agg = rows.groupBy("port_code", "visa_type").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.col("until")).alias("fixed_term"),
+        F.count(F.when(F.col("status_term"), 1)).alias("duration_of_status"),
+        F.count(F.when(late_departure, 1)).alias("departed_late"),
+        F.count(F.when(still_here, 1)).alias("not_departed"),
+    )
+    overstays = F.col("departed_late") + F.col("not_departed")
+    return agg.select(
+        "port_code",
+        "visa_type",
+        "records",
+        "fixed_term",
+        "duration_of_status",
+        "departed_late",
+        "not_departed",
+        overstays.alias("overstays"),
+        F.when(F.col("fixed_term") > 0, overstays / F.col("fixed_term")).alias("overstay_rate"),
+    )
+
+
 def city_race_shares(city_dim: DataFrame) -> DataFrame:
     """Share of each race group in its city's population; exact repeated rows
     count once.  Shares are not capped."""
@@ -137,6 +182,10 @@ def run_late_arriving_records(spark: SparkSession, source_dir: str) -> DataFrame
     return late_arriving_records(read_arrivals(spark, source_dir))
 
 
+def run_stay_overruns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stay_overruns(read_arrivals(spark, source_dir))
+
+
 def run_state_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     return state_demographics(city_dim_of(spark, source_dir))
 
@@ -227,3 +276,25 @@ SELECT state_code, city, race, head_count, total_population,
   CASE WHEN total_population <> 0 THEN head_count / total_population END AS share
 FROM g
 """
+
+STAY_OVERRUNS_SQL = """
+WITH r AS (
+  SELECT i94port AS port_code, coalesce(visatype, 'No Info') AS visa_type,
+    CASE WHEN regexp_full_match(dtaddto, '[0-9]{8}')
+         THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) - DATE '1960-01-01' END AS until,
+    coalesce(dtaddto = 'D/S', false) AS status_term,
+    TRY_CAST(floor(depdate) AS INTEGER) AS dep
+  FROM arrivals
+),
+e AS (SELECT max(TRY_CAST(floor(arrdate) AS INTEGER)) AS data_end FROM arrivals),
+a AS (
+  SELECT port_code, visa_type, count(*) AS records, count(until) AS fixed_term,
+    count(*) FILTER (WHERE status_term) AS duration_of_status,
+    count(*) FILTER (WHERE until IS NOT NULL AND dep IS NOT NULL AND dep > until) AS departed_late,
+    count(*) FILTER (WHERE until IS NOT NULL AND dep IS NULL AND until < (SELECT data_end FROM e)) AS not_departed
+  FROM r GROUP BY 1, 2
+)
+SELECT *, departed_late + not_departed AS overstays,
+  CASE WHEN fixed_term > 0 THEN (departed_late + not_departed) / fixed_term END AS overstay_rate
+FROM a
+"""

@@ -5,6 +5,14 @@ schema, keeps its progress (and any state) in a checkpoint on shared storage,
 and writes with an idempotent sink, so stopping and restarting at any point
 neither loses nor repeats rows.  ``trigger_once=True`` processes what has
 landed and stops (the nightly mode); otherwise the job keeps running.
+``max_files_per_trigger`` bounds each micro-batch (one file by default, so
+files are taken in landing order); raise it for throughput.
+
+State of the aggregations grows with the number of keys (ports and days, or
+record numbers).  For large state, start the session with the RocksDB state
+store (``spark.sql.streaming.stateStore.providerClass`` set to
+``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``),
+which keeps state on local disk and checkpoints it incrementally.
 """
 
 from arrivals_engine.streaming.common import arrival_stream, await_caught_up, latest_by_batch

@@ -57,7 +57,7 @@ def _process(batch: DataFrame, batch_id: int, out: str, close_after: int, anomal
         newly = days.where(closed_now & ~closed_before)
     write_batch(newly, f"{out}/closed", batch_id)
 
-    if now is not None:
+    if now is not None and not newly.isEmpty():
         first = days.agg(F.min("arrival_date")).scalar()
         series = days.select(F.col("arrival_date").alias("day"), "on_time")
         scored = trailing_zscore(series, "on_time", first, anomaly_days).withColumnRenamed("day", "arrival_date")
@@ -79,9 +79,10 @@ def stream_daily_cutoff(
     anomaly_days: int = 28,
     z: float = 3.0,
     trigger_once: bool = True,
+    max_files_per_trigger: int | None = 1,
 ) -> StreamingQuery:
     """Start the daily cutoff stream; see the module description."""
-    stream = arrival_stream(spark, landing)
+    stream = arrival_stream(spark, landing, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
         lambda df, bid: _process(df, bid, out, close_after_days, anomaly_days, z)
     )
