@@ -248,14 +248,21 @@ def length_of_stay_by_visa(fact: DataFrame) -> DataFrame:
     )
 
 
-def forecast_daily_arrivals(fact: DataFrame, horizon: int = 28, history_weeks: int = 8) -> DataFrame:
+def forecast_daily_arrivals(
+    fact: DataFrame, horizon: int = 28, history_weeks: int = 8, history_end: int | None = None
+) -> DataFrame:
     """Daily arrivals per port for ``horizon`` days after the data ends.
 
     Seasonal-naive forecast with a yearly adjustment: the level is the mean of
     the same weekday over the last ``history_weeks`` weeks (empty days 0); it is
     scaled by how the port's traffic grew, one year earlier, from that history
     window to the forecast window (factor 1 without a year of history).
+
+    ``history_end`` (a day number) forecasts from an earlier day, using only
+    arrivals up to it, which allows back-testing against known days.
     """
+    if history_end is not None:
+        fact = fact.where(F.col("arrival_date") <= history_end)
     counts = daily_counts(fact, "arrival_date", ["port_code"], materialize=True)
     last = counts.agg(F.max("day")).scalar()
     span = history_weeks * 7

@@ -34,11 +34,6 @@ FORMAT_STATE = "i94addrl"
 UNKNOWN_PORT_CODES = ["XXX", "888", "UNK"]
 
 
-def _unquote(c):
-    inner = F.when(c.startswith("'") & c.endswith("'") & (F.length(c) >= 2), F.expr("substr(x, 2, length(x) - 2)")).otherwise(c)
-    return inner
-
-
 def parse_format_labels(label_files: DataFrame, body_col: str = "body") -> DataFrame:
     """Parse label text into one row per entry: ``format_name, code, label``.
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import functions as F
-
 from arrivals_engine.functions import (
     age_group,
     decode_code,
