@@ -13,16 +13,26 @@ from arrivals_engine.plans.warehouse import database_name, load_star_schema, sta
 from arrivals_engine.streaming import await_caught_up, ingest_new_files, read_ingested
 
 
-def nightly_refresh(spark: SparkSession, landing: str, airports: DataFrame, cities: DataFrame, work: str) -> DataFrame:
+def nightly_refresh(
+    spark: SparkSession,
+    landing: str,
+    airports: DataFrame,
+    cities: DataFrame,
+    work: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Ingest newly landed arrival files, rebuild calendar and dimensions,
     reload the four tables, write the check reports and return
     ``table_name, rows, checks_failed``.
 
     A run with no new files reloads the same rows, so it gives the same
-    output and leaves the tables as they were.
+    output and leaves the tables as they were.  By default everything that
+    landed since the last run is ingested in one micro-batch.
     """
     ingested = f"{work}/ingested"
-    await_caught_up(ingest_new_files(spark, landing, ingested, f"{work}/ingest_checkpoint"))
+    await_caught_up(
+        ingest_new_files(spark, landing, ingested, f"{work}/ingest_checkpoint", max_files_per_trigger=max_files_per_trigger)
+    )
     staged = stage_star_schema(spark, None, airports, cities, f"{work}/staged", staged_fact=read_ingested(spark, ingested))
     db = database_name(work)
     report = load_star_schema(spark, staged, db, f"{work}/warehouse")
