@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from arrivals_engine.functions import normalize_address_code
 from arrivals_engine.operators.broadcast import bounded_broadcast
+from arrivals_engine.operators.dimensions import choose_airport_per_code
 from arrivals_engine.operators.enrich import label_lookup
 from arrivals_engine.plans import model
 from arrivals_engine.plans.model import airport_dim_of, fact_of
@@ -166,6 +167,40 @@ def arrivals_by_current_port(fact: DataFrame, classified: DataFrame) -> DataFram
     )
 
 
+def arrivals_by_resolved_airport(fact: DataFrame, classified: DataFrame, airport_dim: DataFrame) -> DataFrame:
+    """Air arrivals per airport after moving retired (collapsed) port codes to
+    the code now serving them; the airport for a code is chosen as in the
+    other airport joins (US first, then smallest ident).
+
+    One row per chosen airport, plus one row with null airport columns for
+    arrivals whose resolved code matches no airport; ``port_codes`` counts the
+    distinct fact port codes that land on the airport.
+    """
+    counts = (
+        fact.where((F.col("mode") == "Air") & F.col("port_code").isNotNull())
+        .groupBy("port_code")
+        .agg(F.count(F.lit(1)).alias("arrivals"))
+    )
+    final = bounded_broadcast(
+        resolve_port_successors(classified).select(F.col("code").alias("_code"), F.col("final_code").alias("_final"))
+    )
+    resolved = counts.join(final, counts["port_code"] == final["_code"], "left").select(
+        "port_code", F.coalesce(F.col("_final"), F.col("port_code")).alias("current_port"), "arrivals"
+    )
+    chosen = bounded_broadcast(
+        choose_airport_per_code(airport_dim).select(
+            F.col("local_code").alias("_lc"),
+            F.col("ident").alias("airport_ident"),
+            F.col("name").alias("airport_name"),
+            F.col("type").alias("airport_type"),
+        )
+    )
+    joined = resolved.join(chosen, resolved["current_port"] == chosen["_lc"], "left")
+    return joined.groupBy("airport_ident", "airport_name", "airport_type").agg(
+        F.count(F.lit(1)).cast("bigint").alias("port_codes"), F.sum("arrivals").cast("bigint").alias("arrivals")
+    )
+
+
 def parse_airport_coordinates(airports: DataFrame) -> DataFrame:
     """Longitude and latitude parsed from 'longitude, latitude' text."""
     parts = F.split(F.col("coordinates"), ",", -1)
@@ -260,6 +295,12 @@ def run_arrivals_by_current_port(spark: SparkSession, source_dir: str) -> DataFr
     return arrivals_by_current_port(fact_of(spark, source_dir), classify_codes(labels_of(spark, source_dir)))
 
 
+def run_arrivals_by_resolved_airport(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals_by_resolved_airport(
+        fact_of(spark, source_dir), classify_codes(labels_of(spark, source_dir)), airport_dim_of(spark, source_dir)
+    )
+
+
 def run_parse_airport_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
     return parse_airport_coordinates(read_airport_codes(spark, source_dir))
 
@@ -429,3 +470,23 @@ g AS (SELECT current_port, count(*) AS arrivals, count(DISTINCT port_code) AS me
 SELECT g.current_port, c.label AS port_name, coalesce(c.status, 'missing') AS status, g.arrivals, g.merged_codes
 FROM g LEFT JOIN classified c ON c.format_name = 'i94prtl' AND c.code = g.current_port
 """
+
+ARRIVALS_BY_RESOLVED_AIRPORT_SQL = f"""
+WITH {_FACT}, succ AS ({PORT_SUCCESSORS_SQL}),
+chosen AS (
+  SELECT local_code, ident, name, type FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY local_code ORDER BY CASE WHEN iso_country = 'US' THEN 0 ELSE 1 END, ident) AS rn
+    FROM ({model.AIRPORT_DIM_SQL})
+  ) WHERE rn = 1
+),
+r AS (
+  SELECT f.port_code, coalesce(s.final_code, f.port_code) AS current_port
+  FROM fact f LEFT JOIN succ s ON s.code = f.port_code
+  WHERE f.mode = 'Air' AND f.port_code IS NOT NULL
+)
+SELECT c.ident AS airport_ident, c.name AS airport_name, c.type AS airport_type,
+  count(DISTINCT r.port_code) AS port_codes, count(*) AS arrivals
+FROM r LEFT JOIN chosen c ON c.local_code = r.current_port
+GROUP BY 1, 2, 3
+"""

@@ -56,6 +56,7 @@ CASES = {
     "invalid_code_usage": (codes.run_invalid_code_usage, codes.INVALID_CODE_USAGE_SQL),
     "parse_airport_coordinates": (codes.run_parse_airport_coordinates, codes.PARSE_AIRPORT_COORDINATES_SQL),
     "validate_arrival_records": (codes.run_validate_arrival_records, codes.VALIDATE_ARRIVAL_RECORDS_SQL),
+    "arrivals_by_resolved_airport": (codes.run_arrivals_by_resolved_airport, codes.ARRIVALS_BY_RESOLVED_AIRPORT_SQL),
     "arrivals_by_current_port": (codes.run_arrivals_by_current_port, codes.ARRIVALS_BY_CURRENT_PORT_SQL),
     "arrivals_with_code_labels": (enrichment.run_arrivals_with_code_labels, codes.ARRIVALS_WITH_CODE_LABELS_SQL),
     "arrivals_with_airport": (enrichment.run_arrivals_with_airport, enrichment.ARRIVALS_WITH_AIRPORT_SQL),
