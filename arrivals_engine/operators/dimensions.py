@@ -1,6 +1,6 @@
 """Dimension reductions that make join targets unique.
 
-The reference data guarantees no unique join target: airport local codes
+The delivered data guarantees no unique join target: airport local codes
 repeat, and the city table repeats each city once per race.  These operators
 reduce each target to one row per join key so that enrichment joins keep the
 fact's row count.

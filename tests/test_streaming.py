@@ -1,4 +1,4 @@
-"""Streaming jobs: files land in two rounds with a stop between them; the
+"""Streaming jobs: files land in two waves with a stop between them; the
 final results must equal batch SQL over all rows (nothing lost, nothing
 counted twice)."""
 
@@ -42,7 +42,7 @@ def split_months(spark, small_dir):
     return months[:half], months[half:]
 
 
-def _two_rounds(spark, small_dir, split_months, start_job):
+def _land_in_two_waves(spark, small_dir, split_months, start_job):
     work = tempfile.mkdtemp(prefix="stream-test-")
     landing = f"{work}/landing"
     first, second = split_months
@@ -56,7 +56,7 @@ def _two_rounds(spark, small_dir, split_months, start_job):
 
 
 def test_ingest_survives_restart(spark, small_dir, split_months):
-    work = _two_rounds(
+    work = _land_in_two_waves(
         spark, small_dir, split_months, lambda landing, w: ingest_new_files(spark, landing, f"{w}/t", f"{w}/c")
     )
     want = duck_for(small_dir).execute(model.IMMIGRATION_FACT_SQL).fetchall()
@@ -64,7 +64,7 @@ def test_ingest_survives_restart(spark, small_dir, split_months):
 
 
 def test_port_counts_survive_restart(spark, small_dir, split_months):
-    work = _two_rounds(
+    work = _land_in_two_waves(
         spark, small_dir, split_months, lambda landing, w: stream_daily_port_counts(spark, landing, f"{w}/t", f"{w}/c")
     )
     want = duck_for(small_dir).execute(records.DAILY_PORT_COUNTS_SQL).fetchall()
@@ -72,7 +72,7 @@ def test_port_counts_survive_restart(spark, small_dir, split_months):
 
 
 def test_dedup_keeps_first_version(spark, small_dir, split_months):
-    work = _two_rounds(
+    work = _land_in_two_waves(
         spark, small_dir, split_months, lambda landing, w: stream_dedup_records(spark, landing, f"{w}/t", f"{w}/c")
     )
     want = duck_for(small_dir).execute(records.FIRST_VERSIONS_SQL).fetchall()
@@ -80,7 +80,7 @@ def test_dedup_keeps_first_version(spark, small_dir, split_months):
 
 
 def test_daily_cutoff_counts_and_side_output(spark, small_dir, split_months):
-    work = _two_rounds(
+    work = _land_in_two_waves(
         spark, small_dir, split_months, lambda landing, w: stream_daily_cutoff(spark, landing, f"{w}/o", f"{w}/c")
     )
     want = duck_for(small_dir).execute(records.LATE_RECORD_CUTOFF_SQL).fetchall()
