@@ -141,6 +141,33 @@ def empty_table(spark: SparkSession, table: str) -> None:
     spark.createDataFrame([], spark.table(table).schema).write.insertInto(table, overwrite=True)
 
 
+_STAGED_SCHEMAS = {
+    "immigration": schemas.FACT,
+    "calendar": schemas.CALENDAR,
+    "airport": schemas.AIRPORT_CODES,
+    "city": schemas.CITY_DIM,
+}
+
+
+def bulk_load(spark: SparkSession, path: str, database: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Append every staged file under ``path`` (Parquet with partition folders,
+    or JSON lines matched by key name) to a loaded table, numbering from the
+    largest existing id plus one; returns the rows that did not fit."""
+    from arrivals_engine.sources import read_json_by_name, read_parquet
+
+    schema = _STAGED_SCHEMAS[name]
+    if fmt == "json":
+        staged = read_json_by_name(spark, path, schema)
+    elif fmt == "parquet":
+        staged = read_parquet(spark, path, schema).select(*schema.fieldNames())
+    else:
+        raise ValueError(f"unsupported staged format: {fmt}")
+    table = schemas.WAREHOUSE_TABLES[name]
+    if not table.surrogate_id:
+        return load_table(spark, staged, database, name, overwrite=False)
+    return append_staged_table(spark, staged, database, name)
+
+
 def _warehouse_of(spark: SparkSession, job: str, source_dir: str) -> tuple[str, str]:
     work = job_dir(spark, job, source_dir)
     return work, database_name(work)

@@ -134,3 +134,24 @@ def test_trailing_zscore_matches_brute_force(spark):
             assert got[d][1] is None
         else:
             assert got[d][1] == pytest.approx((counts[d] - mean) / sd)
+
+
+def test_bulk_load_appends_parquet_and_json(spark, small_dir, tmp_path):
+    from arrivals_engine.plans import model, warehouse
+
+    db = "bulk_test"
+    warehouse.create_warehouse_tables(spark, db, str(tmp_path / "wh"))
+    fact = model.fact_of(spark, small_dir)
+    staged = str(tmp_path / "staged")
+    model.stage_fact(fact, staged)
+    as_json = str(tmp_path / "json")
+    fact.write.json(as_json)
+    warehouse.bulk_load(spark, staged, db, "immigration")
+    warehouse.bulk_load(spark, as_json, db, "immigration", fmt="json")
+    loaded = spark.table(f"{db}.immigration")
+    n = fact.count()
+    assert loaded.count() == 2 * n
+    assert sorted(r.id for r in loaded.select("id").collect()) == list(range(1, 2 * n + 1))
+    once = sorted(repr(tuple(r)) for r in fact.collect())
+    twice = sorted(repr(tuple(r)) for r in loaded.drop("id").collect())
+    assert twice == sorted(once + once)
