@@ -76,7 +76,6 @@ def read_arrivals_csv_files(spark: SparkSession, path: str, sep: str = ",") -> D
         .option("sep", sep)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nanValue", "\u0000nan-never")
         .option("enforceSchema", False)
         .csv(path)
     )

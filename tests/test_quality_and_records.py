@@ -155,3 +155,22 @@ def test_bulk_load_appends_parquet_and_json(spark, small_dir, tmp_path):
     once = sorted(repr(tuple(r)) for r in fact.collect())
     twice = sorted(repr(tuple(r)) for r in loaded.drop("id").collect())
     assert twice == sorted(once + once)
+
+
+def test_arrival_csv_export(spark, tmp_path):
+    from arrivals_engine.sources import read_arrivals_csv_files
+
+    names = schemas.names(schemas.RAW_ARRIVAL_COLUMNS)
+    # Made-up export lines as a CSV writer prints them: numbers with '.0',
+    # 'nan', empty fields and a value with a leading space.
+    first = ["1.0", "2016.0", "4.0", "101.0", "101.0", " AAA", "20545.0", "1.0", "XX", "nan", "30.0", "2.0", "1.0",
+             "20160401", "", "", "G", "", "", "M", "1986.0", "10012016", "M", "", "AA", "40000000001.0", "00123", "B2"]
+    second = ["2.0", "2016.0", "4.0", "abc", "", "BBB", " 20546.0 ", "", "", "", "", "", "1.0",
+              "20160402", "", "", "", "", "", "", "", "D/S", "", "", "", "40000000002.0", "", ""]
+    path = tmp_path / "arrivals.csv"
+    path.write_text(",".join(names) + "\n" + ",".join(first) + "\n" + ",".join(second) + "\n")
+    rows = read_arrivals_csv_files(spark, str(path)).orderBy("cicid").collect()
+    assert [f.name for f in read_arrivals_csv_files(spark, str(path)).schema.fields] == names
+    a, b = rows
+    assert a.i94port == " AAA" and a.arrdate == 20545.0 and a.depdate != a.depdate and a.admnum == 40000000001.0
+    assert b.i94cit is None and b.arrdate == 20546.0 and b.i94mode is None and b.dtaddto == "D/S"
