@@ -47,18 +47,22 @@ def port_arrival_anomalies(fact: DataFrame, days: int = 28, z: float = 3.0) -> D
     """(port, day) pairs whose arrivals depart sharply from the port's own
     previous ``days`` days, over every day of the fact's whole range.
 
-    Only days that can be anomalous are materialised: days with arrivals, plus
-    the ``days`` days after each of them (a zero day with no arrivals in its
-    window has a flat history and no score).  No ports-by-days grid is built.
+    Each port's series runs from its first arrival day to ``days`` days after
+    its last one (capped at the fact's last day): before its first arrival and
+    long after its last, a day has a flat zero history and no score.  The
+    series holds one row per port and day, whatever the number of records,
+    and the window runs per port.
     """
     counts = daily_counts(fact, "arrival_date", ["port_code"], materialize=True)
     overall = counts.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     first, last = overall.select("lo").scalar(), overall.select("hi").scalar()
-    followers = counts.select(
-        "port_code", F.explode(F.sequence(F.col("day") + 1, F.col("day") + days)).alias("day")
-    ).where(F.col("day") <= last)
-    zero_days = followers.distinct().join(counts.select("port_code", "day"), ["port_code", "day"], "left_anti")
-    series = counts.unionByName(zero_days.withColumn("arrivals", F.lit(0).cast("bigint")))
+    spans = counts.groupBy("port_code").agg(F.min("day").alias("p_lo"), F.max("day").alias("p_hi"))
+    port_days = spans.select(
+        "port_code", F.explode(F.sequence("p_lo", F.least(F.col("p_hi") + days, last))).alias("day")
+    )
+    series = port_days.join(counts, ["port_code", "day"], "left").select(
+        "port_code", "day", F.coalesce(F.col("arrivals"), F.lit(0)).cast("bigint").alias("arrivals")
+    )
     scored = trailing_zscore(series, "arrivals", first, days, keys=["port_code"])
     return scored.where(F.abs(F.col("zscore")) > z).select(
         "port_code", F.col("day").alias("arrival_date"), F.col("arrivals").cast("bigint"), "baseline", "zscore"
