@@ -29,6 +29,19 @@ from arrivals_engine.sources.labels import FORMAT_COUNTRY, FORMAT_PORT, FORMAT_S
 
 _NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
 
+# Plausibility rules of validate_arrival_records, in report order.
+VALIDATION_RULES = [
+    "missing_arrival",
+    "departure_before_arrival",
+    "bad_age",
+    "birth_year_mismatch",
+    "file_month_mismatch",
+    "unknown_port",
+    "invalid_state",
+    "bad_mode",
+    "bad_visa",
+]
+
 
 def labels_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return parse_format_labels(read_label_files(spark, source_dir))
@@ -449,15 +462,33 @@ LEFT JOIN labels s ON s.format_name = 'i94addrl' AND s.code = f.address_code
 """
 
 
+def rule_report(failing: DataFrame, total_rows: int, rules: list[str]) -> DataFrame:
+    """Failures per rule from the quarantined rows alone (each names the
+    rules it breaks), with every rule listed even when nothing failed."""
+    spark = failing.sparkSession
+    all_rules = spark.createDataFrame([(r,) for r in rules], "rule string")
+    failed = failing.select(F.explode("failed_rules").alias("rule")).groupBy("rule").agg(
+        F.count(F.lit(1)).alias("failed_rows")
+    )
+    return all_rules.join(failed, "rule", "left").select(
+        "rule",
+        F.coalesce(F.col("failed_rows"), F.lit(0)).cast("bigint").alias("failed_rows"),
+        F.lit(total_rows).cast("bigint").alias("total_rows"),
+    )
+
+
 def run_validate_arrival_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rule report over raw records; failing records (with their rule names)
-    are written to a quarantine folder beside the report."""
+    """Rule report over raw records.  Failing records (with their rule names)
+    are written to a quarantine folder first; the report is then counted from
+    that quarantine, so the records are scanned once."""
     from arrivals_engine.workspace import job_dir
 
-    report, failing = validate_arrival_records(read_arrivals(spark, source_dir), labels_of(spark, source_dir))
+    raw = read_arrivals(spark, source_dir)
+    _, failing = validate_arrival_records(raw, labels_of(spark, source_dir))
     work = job_dir(spark, "validate_arrivals", source_dir)
     failing.write.mode("overwrite").parquet(f"{work}/quarantine")
-    report.write.mode("overwrite").parquet(f"{work}/report")
+    summary = rule_report(spark.read.parquet(f"{work}/quarantine"), raw.count(), VALIDATION_RULES)
+    summary.write.mode("overwrite").parquet(f"{work}/report")
     return spark.read.parquet(f"{work}/report")
 
 ARRIVALS_BY_CURRENT_PORT_SQL = f"""
