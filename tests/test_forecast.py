@@ -12,7 +12,9 @@ from arrivals_engine.plans.timeline import forecast_daily_arrivals
 def test_forecast_beats_flat_average_on_held_out_weeks(spark):
     import os
 
-    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    from tests.conftest import data_root
+
+    source = os.path.join(data_root(), "sf0.01")
     fact = fact_of(spark, source).where(F.col("arrival_date").isNotNull())
     last = fact.agg(F.max("arrival_date")).collect()[0][0]
     cut = last - 28
