@@ -13,6 +13,9 @@ record numbers).  For large state, start the session with the RocksDB state
 store (``spark.sql.streaming.stateStore.providerClass`` set to
 ``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``),
 which keeps state on local disk and checkpoints it incrementally.
+``state_partitions`` fixes how many partitions hold a new query's state (by
+default the session's shuffle partitions); size it to the cores that run the
+stream, since every micro-batch touches every state partition.
 """
 
 from arrivals_engine.streaming.common import arrival_stream, await_caught_up, latest_by_batch

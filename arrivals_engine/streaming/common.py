@@ -25,10 +25,30 @@ def arrival_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     return reader.parquet(landing)
 
 
-def start(writer: DataStreamWriter, checkpoint: str, trigger_once: bool) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    trigger_once: bool,
+    spark: SparkSession | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start a query with its checkpoint.
+
+    ``state_partitions`` sets how many partitions the query's state is split
+    into.  It applies only when the query first starts (the number is then
+    kept in the checkpoint); the session's own setting is restored at once.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if spark is None or state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def await_caught_up(query: StreamingQuery) -> None:
