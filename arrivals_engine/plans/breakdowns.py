@@ -175,6 +175,7 @@ def run_busiest_flights(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_parse_file_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each record's added-to-file day and its delay after arrival."""
     return parse_file_dates(read_arrivals(spark, source_dir))
 
 

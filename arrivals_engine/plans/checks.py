@@ -56,6 +56,7 @@ def primary_key_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_check_primary_keys(spark: SparkSession, source_dir: str, raise_on_failure: bool = False) -> DataFrame:
+    """Null and repeated primary-key values in the four loaded tables."""
     report = _write_report(spark, primary_key_report(loaded_tables(spark, source_dir)), "check_primary_keys", source_dir)
     if raise_on_failure:
         quality.enforce(report, "check_primary_keys")
@@ -67,22 +68,27 @@ def foreign_key_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact values that point to no dimension row, for the port, address and date keys."""
     return _write_report(spark, foreign_key_report(built_tables(spark, source_dir)), "check_foreign_keys", source_dir)
 
 
 def run_profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type, row count and null count of every column of the four built tables."""
     return quality.profile_columns(built_tables(spark, source_dir))
 
 
 def run_count_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count of each raw input table."""
     return quality.count_rows(raw_tables(spark, source_dir))
 
 
 def run_count_distinct_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct whole rows of each raw input table."""
     return quality.count_distinct_rows(raw_tables(spark, source_dir))
 
 
 def run_preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first 20 fact rows in a fixed total order."""
     return quality.preview_rows(model.fact_of(spark, source_dir), 20)
 
 

@@ -14,18 +14,22 @@ from arrivals_engine.plans.model import airport_dim_of, city_dim_of, fact_of
 
 
 def run_arrivals_with_airport(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every fact row with the attributes of the airport chosen for its port code."""
     return join_airport(fact_of(spark, source_dir), airport_dim_of(spark, source_dir))
 
 
 def run_arrivals_with_state_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every fact row with its address state's demographics, rolled up from cities."""
     return join_state_demographics(fact_of(spark, source_dir), city_dim_of(spark, source_dir))
 
 
 def run_arrivals_with_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every fact row with calendar parts of its arrival and departure days."""
     return join_calendar(fact_of(spark, source_dir))
 
 
 def run_arrivals_with_code_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every fact row with country, port and state names from the label file."""
     return join_code_labels(fact_of(spark, source_dir), labels_of(spark, source_dir))
 
 

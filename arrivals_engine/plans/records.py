@@ -64,10 +64,12 @@ def read_daily_target(spark: SparkSession, target: str) -> DataFrame:
 
 
 def run_read_arrivals_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrival records delivered as text, cast by name to the raw schema."""
     return cast_arrival_text(read_arrival_text(spark, source_dir))
 
 
 def run_upsert_arrival_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge arrival records into a table holding one current version per record number."""
     from arrivals_engine.plans.warehouse import database_name
 
     work = job_dir(spark, "arrival_records", source_dir)

@@ -190,6 +190,7 @@ def loaded_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def run_read_loaded_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The loaded airport table, read from the catalog after a load."""
     return loaded_tables(spark, source_dir)["airport"]
 
 
@@ -214,6 +215,7 @@ def built_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def run_conform_to_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Built rows that fit the declared types and those rejected, per table (rejects quarantined)."""
     work = job_dir(spark, "conform", source_dir)
     tables = built_tables(spark, source_dir)
     rejected = [conform(df, schemas.WAREHOUSE_TABLES[name])[1] for name, df in tables.items()]
@@ -225,6 +227,7 @@ def run_conform_to_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Built rows that do not fit the declared types, with the first offending column."""
     work, db = _warehouse_of(spark, "quarantine", source_dir)
     create_warehouse_tables(spark, db, f"{work}/warehouse")
     tables = built_tables(spark, source_dir)
@@ -236,6 +239,7 @@ def run_quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def run_assign_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The city dimension with a content-stable surrogate id counted from 1."""
     return assign_surrogate_ids(model.city_dim_of(spark, source_dir), start=1)
 
 
