@@ -32,17 +32,17 @@ def _local_or_stream(path: str):
     return fs.open_input_file(inner)
 
 
-def _decode(value):
+def _decode(value, encoding: str):
     """SAS text is blank-padded and has no null: blank is the missing value."""
     if isinstance(value, bytes):
-        value = value.decode("latin-1")
+        value = value.decode(encoding, errors="replace")
     if isinstance(value, str):
         value = value.rstrip()
         return value or None
     return None
 
 
-def _convert(schema: T.StructType, chunk_rows: int):
+def _convert(schema: T.StructType, chunk_rows: int, encoding: str):
     names = [f.name for f in schema.fields]
     kinds = {f.name: f.dataType for f in schema.fields}
 
@@ -59,7 +59,7 @@ def _convert(schema: T.StructType, chunk_rows: int):
                             if n in chunk.columns:
                                 col = chunk[n]
                                 if isinstance(kinds[n], T.StringType):
-                                    col = col.map(_decode).astype(object)
+                                    col = col.map(lambda v: _decode(v, encoding)).astype(object)
                                 else:
                                     # A SAS missing value ('.') reads as NaN; it is a null.
                                     col = pd.to_numeric(col, errors="coerce").astype("Float64")
@@ -72,15 +72,21 @@ def _convert(schema: T.StructType, chunk_rows: int):
 
 
 def convert_sas_datasets(
-    spark: SparkSession, files: str, target: str, schema: T.StructType = schemas.RAW_ARRIVALS, chunk_rows: int = 100_000
+    spark: SparkSession,
+    files: str,
+    target: str,
+    schema: T.StructType = schemas.RAW_ARRIVALS,
+    chunk_rows: int = 100_000,
+    encoding: str = "latin-1",
 ) -> DataFrame:
     """Convert every SAS file under ``files`` (a folder or glob) to Parquet at
-    ``target`` (replacing earlier output) and return it read back."""
+    ``target`` (replacing earlier output) and return it read back.  Text is
+    decoded with ``encoding``, the datasets' character set."""
     # Ship this module's functions to Python workers by value, so executors
     # need only pandas and pyspark installed, not this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     paths = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(files).select("path")
     paths = paths.repartition(max(1, spark.sparkContext.defaultParallelism), "path")
-    converted = paths.mapInPandas(_convert(schema, chunk_rows), schema)
+    converted = paths.mapInPandas(_convert(schema, chunk_rows, encoding), schema)
     converted.write.mode("overwrite").parquet(target)
     return spark.read.schema(schema).parquet(target)
