@@ -136,6 +136,69 @@ def stay_overruns(raw: DataFrame) -> DataFrame:
     )
 
 
+def stay_length_by_port(fact: DataFrame) -> DataFrame:
+    """Stay lengths (departure minus arrival day) per port of entry: count,
+    mean, lower median, lower 90th percentile and maximum.
+
+    Quantiles are exact: stays are counted per (port, length) first, a table
+    bounded by ports times distinct lengths, and the cumulative count runs per
+    port over those rows, so no port's records are sorted.
+    """
+    stays = fact.where(
+        F.col("arrival_date").isNotNull()
+        & F.col("departure_date").isNotNull()
+        & (F.col("departure_date") >= F.col("arrival_date"))
+    ).select("port_code", (F.col("departure_date") - F.col("arrival_date")).alias("stay"))
+    per_len = stays.groupBy("port_code", "stay").agg(F.count(F.lit(1)).alias("n"))
+    w_cum = Window.partitionBy("port_code").orderBy("stay").rowsBetween(Window.unboundedPreceding, 0)
+    cum = per_len.withColumn("cum", F.sum("n").over(w_cum)).withColumn("total", F.sum("n").over(Window.partitionBy("port_code")))
+    return cum.groupBy("port_code").agg(
+        F.first("total").cast("bigint").alias("stays"),
+        (F.sum(F.col("stay") * F.col("n")) / F.first("total")).alias("avg_stay"),
+        F.min(F.when(F.col("cum") * 2 >= F.col("total"), F.col("stay"))).cast("int").alias("median_stay"),
+        F.min(F.when(F.col("cum") * 10 >= F.col("total") * 9, F.col("stay"))).cast("int").alias("p90_stay"),
+        F.max("stay").cast("int").alias("max_stay"),
+    )
+
+
+def overstays_by_country(raw: DataFrame) -> DataFrame:
+    """Overstay rate per traveller country and visa category.
+
+    A record with a readable admitted-until date (``dtaddto``, MMddyyyy)
+    overstays when it departed after that date, or has no departure and the
+    date lies before the last arrival day of the data.  country_code and
+    visa_category are decoded as in the fact; records count as delivered.
+    """
+    from arrivals_engine.functions import VISA_LABELS, decode_code, numeric_code_to_text
+
+    text = F.col("dtaddto")
+    until = F.when(text.rlike("^[0-9]{8}$"), date_to_sas_days(F.try_to_date(text, "MMddyyyy")))
+    data_end = raw.agg(F.max(floor_to_int("arrdate"))).scalar()
+    rows = raw.select(
+        numeric_code_to_text("i94cit").alias("country_code"),
+        decode_code("i94visa", VISA_LABELS).alias("visa_category"),
+        until.alias("until"),
+        floor_to_int("depdate").alias("dep"),
+    )
+    over = F.col("until").isNotNull() & (
+        (F.col("dep").isNotNull() & (F.col("dep") > F.col("until")))
+        | (F.col("dep").isNull() & (F.col("until") < data_end))
+    )
+    agg = rows.groupBy("country_code", "visa_category").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.col("until")).alias("fixed_term"),
+        F.count(F.when(over, 1)).alias("overstays"),
+    )
+    return agg.select(
+        "country_code",
+        "visa_category",
+        "records",
+        "fixed_term",
+        "overstays",
+        F.when(F.col("fixed_term") > 0, F.col("overstays") / F.col("fixed_term")).alias("overstay_rate"),
+    )
+
+
 def city_race_shares(city_dim: DataFrame) -> DataFrame:
     """Share of each race group in its city's population; exact repeated rows
     count once.  Shares are not capped."""
@@ -187,6 +250,14 @@ def run_stay_overruns(spark: SparkSession, source_dir: str) -> DataFrame:
     return stay_overruns(read_arrivals(spark, source_dir))
 
 
+def run_stay_length_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stay_length_by_port(fact_of(spark, source_dir))
+
+
+def run_overstays_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return overstays_by_country(read_arrivals(spark, source_dir))
+
+
 def run_state_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     return state_demographics(city_dim_of(spark, source_dir))
 
@@ -299,3 +370,36 @@ SELECT *, departed_late + not_departed AS overstays,
   CASE WHEN fixed_term > 0 THEN (departed_late + not_departed) / fixed_term END AS overstay_rate
 FROM a
 """
+
+STAY_LENGTH_BY_PORT_SQL = f"""
+WITH {_FACT},
+s AS (SELECT port_code, departure_date - arrival_date AS stay FROM fact
+      WHERE arrival_date IS NOT NULL AND departure_date IS NOT NULL AND departure_date >= arrival_date),
+o AS (SELECT port_code, stay, row_number() OVER (PARTITION BY port_code ORDER BY stay) AS rn,
+             count(*) OVER (PARTITION BY port_code) AS n FROM s)
+SELECT port_code, n AS stays, avg(stay) AS avg_stay,
+  CAST(min(CASE WHEN rn * 2 >= n THEN stay END) AS INTEGER) AS median_stay,
+  CAST(min(CASE WHEN rn * 10 >= n * 9 THEN stay END) AS INTEGER) AS p90_stay,
+  CAST(max(stay) AS INTEGER) AS max_stay
+FROM o GROUP BY port_code, n
+"""
+
+OVERSTAYS_BY_COUNTRY_SQL = """
+WITH r AS (
+  SELECT CAST(TRY_CAST(trunc(i94cit) AS INTEGER) AS VARCHAR) AS country_code,
+    CASE WHEN i94visa = 1 THEN 'Business' WHEN i94visa = 2 THEN 'Pleasure' WHEN i94visa = 3 THEN 'Student'
+         ELSE 'No Info' END AS visa_category,
+    CASE WHEN regexp_full_match(dtaddto, '[0-9]{8}')
+         THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) - DATE '1960-01-01' END AS until,
+    TRY_CAST(floor(depdate) AS INTEGER) AS dep
+  FROM arrivals
+),
+e AS (SELECT max(TRY_CAST(floor(arrdate) AS INTEGER)) AS data_end FROM arrivals),
+a AS (
+  SELECT country_code, visa_category, count(*) AS records, count(until) AS fixed_term,
+    count(*) FILTER (WHERE until IS NOT NULL AND ((dep IS NOT NULL AND dep > until)
+                                             OR (dep IS NULL AND until < (SELECT data_end FROM e)))) AS overstays
+  FROM r GROUP BY 1, 2
+)
+SELECT *, CASE WHEN fixed_term > 0 THEN overstays / fixed_term END AS overstay_rate FROM a
+"""

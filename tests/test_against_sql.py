@@ -42,6 +42,8 @@ CASES = {
     "busiest_flights": (breakdowns.run_busiest_flights, breakdowns.BUSIEST_FLIGHTS_SQL),
     "parse_file_dates": (breakdowns.run_parse_file_dates, breakdowns.PARSE_FILE_DATES_SQL),
     "late_arriving_records": (breakdowns.run_late_arriving_records, breakdowns.LATE_ARRIVING_RECORDS_SQL),
+    "stay_length_by_port": (breakdowns.run_stay_length_by_port, breakdowns.STAY_LENGTH_BY_PORT_SQL),
+    "overstays_by_country": (breakdowns.run_overstays_by_country, breakdowns.OVERSTAYS_BY_COUNTRY_SQL),
     "stay_overruns": (breakdowns.run_stay_overruns, breakdowns.STAY_OVERRUNS_SQL),
     "state_demographics": (breakdowns.run_state_demographics, breakdowns.STATE_DEMOGRAPHICS_SQL),
     "city_race_shares": (breakdowns.run_city_race_shares, breakdowns.CITY_RACE_SHARES_SQL),
