@@ -14,6 +14,10 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Version of the folder layout below the shared folder; a change of layout or
+# output format takes a new version, so reruns never pick up older outputs.
+LAYOUT_VERSION = "v1"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder (the setting, or the folder set
@@ -34,7 +38,7 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     different inputs never share one.
     """
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/arrivals_engine/{job}/{tag}"
+    return f"{shared_dir(spark)}/arrivals_engine/{LAYOUT_VERSION}/{job}/{tag}"
 
 
 def table_path(source_dir: str, table: str) -> str:
