@@ -6,7 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arrivals_engine.functions import age_group, date_to_sas_days, floor_to_int, text_date_to_sas_days, truncate_to_int
+from arrivals_engine.functions import (
+    VISA_LABELS,
+    age_group,
+    date_to_sas_days,
+    decode_code,
+    floor_to_int,
+    numeric_code_to_text,
+    text_date_to_sas_days,
+    truncate_to_int,
+)
 from arrivals_engine.operators.dimensions import state_demographics
 from arrivals_engine.plans import model
 from arrivals_engine.plans.model import city_dim_of, fact_of
@@ -169,8 +178,6 @@ def overstays_by_country(raw: DataFrame) -> DataFrame:
     date lies before the last arrival day of the data.  country_code and
     visa_category are decoded as in the fact; records count as delivered.
     """
-    from arrivals_engine.functions import VISA_LABELS, decode_code, numeric_code_to_text
-
     text = F.col("dtaddto")
     until = F.when(text.rlike("^[0-9]{8}$"), date_to_sas_days(F.try_to_date(text, "MMddyyyy")))
     data_end = raw.agg(F.max(floor_to_int("arrdate"))).scalar()

@@ -16,7 +16,6 @@ from arrivals_engine.operators.dimensions import choose_airport_per_code
 from arrivals_engine.operators.enrich import label_lookup
 from arrivals_engine.plans import model
 from arrivals_engine.plans.model import airport_dim_of, fact_of
-from arrivals_engine.sources.labels import CLASSIFIED_CODES_SQL, FORMAT_LABELS_SQL, PORT_SUCCESSORS_SQL
 from arrivals_engine.sources import (
     classify_codes,
     parse_format_labels,
@@ -25,7 +24,15 @@ from arrivals_engine.sources import (
     read_label_files,
     resolve_port_successors,
 )
-from arrivals_engine.sources.labels import FORMAT_COUNTRY, FORMAT_PORT, FORMAT_STATE
+from arrivals_engine.sources.labels import (
+    CLASSIFIED_CODES_SQL,
+    FORMAT_COUNTRY,
+    FORMAT_LABELS_SQL,
+    FORMAT_PORT,
+    FORMAT_STATE,
+    PORT_SUCCESSORS_SQL,
+)
+from arrivals_engine.workspace import job_dir
 
 _NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
 
@@ -481,8 +488,6 @@ def run_validate_arrival_records(spark: SparkSession, source_dir: str) -> DataFr
     """Rule report over raw records.  Failing records (with their rule names)
     are written to a quarantine folder first; the report is then counted from
     that quarantine, so the records are scanned once."""
-    from arrivals_engine.workspace import job_dir
-
     raw = read_arrivals(spark, source_dir)
     _, failing = validate_arrival_records(raw, labels_of(spark, source_dir))
     work = job_dir(spark, "validate_arrivals", source_dir)

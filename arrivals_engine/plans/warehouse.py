@@ -9,6 +9,7 @@ rows go to a quarantine table beside the loaded ones.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,13 @@ from arrivals_engine import schemas
 from arrivals_engine.operators.conform import conform, conform_counts
 from arrivals_engine.operators.keys import assign_positional_ids, assign_surrogate_ids
 from arrivals_engine.plans import model
-from arrivals_engine.sources import read_airport_codes, read_arrivals, read_city_demographics
+from arrivals_engine.sources import (
+    read_airport_codes,
+    read_arrivals,
+    read_city_demographics,
+    read_json_by_name,
+    read_parquet,
+)
 from arrivals_engine.workspace import job_dir
 
 QUARANTINE_TABLE = "load_rejects"
@@ -27,8 +34,6 @@ QUARANTINE_COLUMNS = "table_name STRING, column_name STRING, reason STRING, valu
 
 def database_name(work_dir: str) -> str:
     """A catalog database name tied to a work folder."""
-    import hashlib
-
     return "arrivals_" + hashlib.sha1(work_dir.encode()).hexdigest()[:10]
 
 
@@ -153,8 +158,6 @@ def bulk_load(spark: SparkSession, path: str, database: str, name: str, fmt: str
     """Append every staged file under ``path`` (Parquet with partition folders,
     or JSON lines matched by key name) to a loaded table, numbering from the
     largest existing id plus one; returns the rows that did not fit."""
-    from arrivals_engine.sources import read_json_by_name, read_parquet
-
     schema = _STAGED_SCHEMAS[name]
     if fmt == "json":
         staged = read_json_by_name(spark, path, schema)
