@@ -61,11 +61,16 @@ def text_date_to_sas_days(c: Column | str, pattern: str = "yyyyMMdd") -> Column:
 
     Everything from the first '.' is dropped (a number printed as ``20160401.0``
     still reads).  The remaining text must be exactly the pattern's digits;
-    empty, short, non-digit or impossible dates (20160431) give null.
+    empty, short, non-digit or impossible dates (20160431, year 0000) give
+    null.
     """
     text = F.substring_index(_col(c), ".", 1)
     digits = len(pattern)
     readable = text.rlike(f"^[0-9]{{{digits}}}$")
+    # Calendar years start at 1: a year of 0000 is not a date.
+    year_at = pattern.find("yyyy")
+    if year_at >= 0:
+        readable = readable & (F.substring(text, year_at + 1, 4) != F.lit("0000"))
     return F.when(readable, date_to_sas_days(F.try_to_date(text, pattern)))
 
 

@@ -36,9 +36,9 @@ def test_sas_days(spark):
 
 
 def test_text_dates(spark):
-    texts = ["20160401", "20160401.0", "20160431", "2016041", "D/S", "", None, " 20160401", "2016-04-01"]
+    texts = ["20160401", "20160401.0", "20160431", "2016041", "D/S", "", None, " 20160401", "2016-04-01", "00000101", "00010101"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(text_date_to_sas_days("t").alias("d")).collect()
-    assert [r.d for r in rows] == [20545, 20545, None, None, None, None, None, None, None]
+    assert [r.d for r in rows] == [20545, 20545, None, None, None, None, None, None, None, None, -715509]
 
 
 def test_decimal_text(spark):
