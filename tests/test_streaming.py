@@ -87,3 +87,28 @@ def test_daily_cutoff_counts_and_side_output(spark, small_dir, split_months):
     assert_same_rows(read_day_ledger(spark, f"{work}/o"), want)
     late_total = sum(r[2] for r in want)
     assert read_late_rows(spark, f"{work}/o").count() == late_total
+
+
+def test_nightly_refresh_takes_new_files_only(spark, small_dir, split_months):
+    from arrivals_engine.plans.nightly import nightly_refresh
+    from arrivals_engine.sources import read_airport_codes, read_city_demographics
+
+    work = tempfile.mkdtemp(prefix="nightly-test-")
+    landing = f"{work}/landing"
+    first, second = split_months
+    airports, cities = read_airport_codes(spark, small_dir), read_city_demographics(spark, small_dir)
+
+    def run():
+        return {r.table_name: (r.rows, r.checks_failed) for r in nightly_refresh(spark, landing, airports, cities, f"{work}/n").collect()}
+
+    _land(spark, small_dir, landing, first)
+    early = run()
+    _land(spark, small_dir, landing, second)
+    full = run()
+    again = run()
+    raw = read_arrivals(spark, small_dir)
+    landed_first = raw.where(F.substring("dtadfile", 1, 6).isin(first)).count()
+    assert early["immigration"][0] == landed_first
+    assert full["immigration"][0] == raw.count()
+    assert again == full
+    assert set(full) == {"immigration", "calendar", "airport", "city"}
