@@ -94,7 +94,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     Returns ``doc_id``, ``ids`` (little-endian unsigned 32-bit integers) and
     ``decoded`` (the text that the ids stand for).  A null text counts as empty
-    and gives no ids.
+    and gives no ids.  Rows without a ``doc_id`` are left out.
     """
 
     def with_route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,7 +114,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
                     {"doc_id": part["doc_id"], "ids": [x.tobytes() for x in ids], "decoded": [encoder.bpe.decode(x) for x in ids]}
                 )
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
     return (
         texts.mapInPandas(with_route, "doc_id long, text string, route long")
         # Ranges split a large group of copies, as doc_id tells its rows apart.

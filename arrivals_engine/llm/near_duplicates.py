@@ -79,7 +79,8 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
                 rows.append((doc_id, n, set_id, hashes[:keep].view(np.int64)))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "smallest"])
 
-    return docs.select("doc_id", "text").mapInPandas(sets, "doc_id long, n_shingles long, set_id long, smallest array<long>")
+    texts = docs.select("doc_id", "text").where("doc_id is not null")
+    return texts.mapInPandas(sets, "doc_id long, n_shingles long, set_id long, smallest array<long>")
 
 
 def candidate_clusters(sets: DataFrame) -> DataFrame:
@@ -234,7 +235,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every document.
 
     ``component_id`` is the smallest ``doc_id`` that a chain of links reaches.
-    Null texts and texts without words have no shingles and no links.
+    Null texts and texts without words have no shingles and no links.  Rows
+    without a ``doc_id`` are left out.
     """
     sets = checkpointed(shingle_sets(docs))
     distinct = sets.where("n_shingles > 0").groupBy("set_id").agg(

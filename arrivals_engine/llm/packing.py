@@ -38,6 +38,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id:
     longer than ``capacity``; their first piece takes the remainder.
 
     A null text counts as empty and gives one piece with the end id alone.
+    Rows without a ``doc_id`` are left out.
     """
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -54,7 +55,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id:
                     start, stop, piece = stop, stop + capacity, piece + 1
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInPandas(pieces, PIECE_SCHEMA)
+    return docs.select("doc_id", "text").where("doc_id is not null").mapInPandas(pieces, PIECE_SCHEMA)
 
 
 def fullest_combination(counts: dict[int, int], capacity: int) -> list[int]:

@@ -132,22 +132,24 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, most: int = TRAIN_DOCS
     return train(np.concatenate(chunks), np.repeat([r["quality"] for r in rows], [len(c) for c in chunks]).astype(np.float32))
 
 
-def score_quality(docs: DataFrame, model: ByteNetwork | None) -> DataFrame:
-    """``doc_id``, ``held_out``, ``score`` and ``predicted`` for every document.
+def quality_score(text: str, model: ByteNetwork | None) -> Column:
+    """Score of the texts in column ``text``, from 0 to 1.
 
     Null and empty texts are scored like a chunk of zeros.  Without a model
     every score is 0.5.
     """
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            scores = [model.score(t) if model else 0.5 for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores})
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.score(t) if model else 0.5 for t in texts], dtype="float64")
+
+    return score(text)
 
-    return (
-        docs.select("doc_id", "text")
-        .mapInPandas(score, "doc_id long, score double")
-        .select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+def score_quality(docs: DataFrame, model: ByteNetwork | None) -> DataFrame:
+    """``doc_id``, ``held_out``, ``score`` and ``predicted`` for every document."""
+    return docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), quality_score("text", model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int")
     )
 
 
