@@ -15,8 +15,9 @@ strings share their anchor wherever they stand.
    suffixes differ.  Of equal strings the earliest stays.
 3. The repeats found are cut from their blocks.
 
-Repeats within a block are settled there, so a passage that stands in many
-documents reaches its group once per block.
+Repeats of whole segments, runs of strings with one anchor, are settled first:
+within a block before anything is moved, so a passage that stands in many
+documents reaches its group once per block, and then within the group.
 """
 
 from __future__ import annotations
@@ -43,6 +44,9 @@ PLACE_BITS = 28  # for a place in a block
 MIX = np.uint64(0x9E3779B97F4A7C15)
 POWER = np.uint64(0xD6E8FEB86659FD93)
 
+SEGMENT_SCHEMA = (
+    "part int, block long, repeats binary, docs binary, starts binary, first binary, count binary, content binary, text binary"
+)
 BLOCK_SCHEMA = "block long, n_bytes long, ids binary, ends binary, body binary"
 
 
@@ -193,9 +197,44 @@ def equal_suffixes(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, n
     return order, group
 
 
+def repeats_in_group(rows: pd.DataFrame) -> pd.DataFrame:
+    """``block`` and ``repeats`` for the segments of one group of anchors."""
+    settled = rows[rows["repeats"].str.len() > 0][["block", "repeats"]]
+    rows = rows[rows["repeats"].str.len() == 0]
+    if rows.empty:
+        return settled
+    doc, start, first, count = (np.frombuffer(b"".join(rows[c]), np.int64) for c in ("docs", "starts", "first", "count"))
+    source = np.repeat(np.arange(len(rows)), rows["count"].str.len() // 8)
+    content = np.frombuffer(b"".join(rows["content"]), np.uint64)
+    size = count + LENGTH - 1
+    words = words_at(np.frombuffer(b"".join(rows["text"]), np.uint8))
+    # Segments ranked by document and start rank their strings as well.
+    by_rank = np.lexsort((start, doc))
+    rank = np.empty(len(count), np.int64)
+    rank[by_rank] = np.arange(len(count))
+    # Segments equal as a whole are settled at once; only the first one is sorted.
+    kept = by_rank[np.unique(content[by_rank], return_index=True)[1]]
+    copies = np.ones(len(count), bool)
+    copies[kept] = False
+    starts = spread((np.cumsum(size) - size)[kept], count[kept])
+    segment, inside = np.repeat(kept, count[kept]), spread(np.zeros(len(kept), np.int64), count[kept])
+    order, group = equal_suffixes(words, starts)
+    place = rank[segment[order]] << 32 | inside[order]
+    least = np.minimum.reduceat(place, np.flatnonzero(np.diff(group, prepend=-1)))
+    repeat = np.sort(order[place != least[group]])
+    # Neighbouring strings of one segment become one run.
+    new = np.flatnonzero((np.diff(repeat, prepend=-2) != 1) | (np.diff(segment[repeat], prepend=-1) != 0))
+    at, length = repeat[new], np.diff(new, append=len(repeat))
+    begin = np.concatenate([first[copies], first[segment[at]] + inside[at]])
+    length = np.concatenate([count[copies], length])
+    origin = np.concatenate([source[copies], source[segment[at]]])
+    runs = [np.stack([begin[origin == i], length[origin == i]]).tobytes() for i in range(len(rows))]
+    found = pd.DataFrame({"block": rows["block"], "repeats": runs})
+    return pd.concat([settled, found[found["repeats"].str.len() > 0]])
+
+
 def find_repeats(blocks: DataFrame, groups: int) -> DataFrame:
     """``block`` and ``repeats``: starts and counts of its repeated strings."""
-    columns = "part int, block long, repeats binary, docs binary, starts binary, first binary, count binary, text binary"
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -205,44 +244,18 @@ def find_repeats(blocks: DataFrame, groups: int) -> DataFrame:
                 here, later = strings.earliest(np.flatnonzero(np.isin(strings.anchor, shared)))
                 repeats = np.stack([strings.first[later], strings.count[later]])
                 part = (strings.anchor[here] % np.uint64(groups)).astype(np.int64)
-                rows = [(row.block % groups, row.block, repeats.tobytes(), b"", b"", b"", b"", b"")] if len(later) else []
+                rows = [(row.block % groups, row.block, repeats.tobytes(), *[b""] * 6)] if len(later) else []
                 order = np.argsort(part, kind="stable")
                 for some in np.split(here[order], np.flatnonzero(np.diff(part[order])) + 1) if len(here) else []:
                     first, count = strings.first[some], strings.count[some]
                     doc = np.searchsorted(strings.ends, first, side="right")
                     start = first - np.concatenate([[0], strings.ends])[doc]
                     text = strings.raw[spread(first, count + LENGTH - 1)]
-                    arrays = (ids[doc], start, first, count, text)
+                    arrays = (ids[doc], start, first, count, strings.content[some], text)
                     rows.append((int(strings.anchor[some[0]] % np.uint64(groups)), row.block, b"", *(a.tobytes() for a in arrays)))
-                yield pd.DataFrame(rows, columns=[c.split()[0] for c in columns.split(", ")])
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        settled = rows[rows["repeats"].str.len() > 0][["block", "repeats"]]
-        rows = rows[rows["repeats"].str.len() == 0]
-        if rows.empty:
-            return settled
-        doc, start, first, count = (np.frombuffer(b"".join(rows[c]), np.int64) for c in ("docs", "starts", "first", "count"))
-        source = np.repeat(np.arange(len(rows)), rows["count"].str.len() // 8)
-        size = count + LENGTH - 1
-        words = words_at(np.frombuffer(b"".join(rows["text"]), np.uint8))
-        starts = spread(np.cumsum(size) - size, count)
-        segment, inside = np.repeat(np.arange(len(count)), count), spread(np.zeros(len(count), np.int64), count)
-        order, group = equal_suffixes(words, starts)
-        # Segments ranked by document and start rank their strings as well.
-        rank = np.empty(len(count), np.int64)
-        rank[np.lexsort((start, doc))] = np.arange(len(count))
-        place = rank[segment[order]] << 32 | inside[order]
-        least = np.minimum.reduceat(place, np.flatnonzero(np.diff(group, prepend=-1)))
-        repeat = np.sort(order[place != least[group]])
-        # Neighbouring strings of one segment become one run.
-        new = np.flatnonzero((np.diff(repeat, prepend=-2) != 1) | (np.diff(segment[repeat], prepend=-1) != 0))
-        at, length = repeat[new], np.diff(new, append=len(repeat))
-        begin, origin = first[segment[at]] + inside[at], source[segment[at]]
-        runs = [np.stack([begin[origin == i], length[origin == i]]).tobytes() for i in range(len(rows))]
-        found = pd.DataFrame({"block": rows["block"], "repeats": runs})
-        return pd.concat([settled, found[found["repeats"].str.len() > 0]])
-
-    found = blocks.mapInPandas(segments, columns).groupBy("part").applyInPandas(compare, "block long, repeats binary")
+                yield pd.DataFrame(rows, columns=[c.split()[0] for c in SEGMENT_SCHEMA.split(", ")])
+
+    found = blocks.mapInPandas(segments, SEGMENT_SCHEMA).groupBy("part").applyInPandas(repeats_in_group, "block long, repeats binary")
     return found.groupBy("block").agg(F.collect_list("repeats").alias("repeats"))
 
 
