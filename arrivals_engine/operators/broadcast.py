@@ -1,29 +1,23 @@
 """Broadcast only what is proven small.
 
-``bounded_broadcast`` counts at most ``max_rows + 1`` rows of the candidate
-side (a cheap, early-stopping job).  Within the bound the side is broadcast, so
-the large side is never shuffled; beyond it the plan is left to a shuffle join,
-which AQE may still turn into a broadcast from measured sizes.
-
-The candidate is persisted while it is counted, so a side derived from a large
-table (per-state counts, the calendar of the fact) is computed once, not once
-for the check and again for the join.  A side over the bound is released.
+``bounded_broadcast`` checkpoints the candidate side, so a side derived from a
+large table (per-state counts, say) is computed once, and counts it.  Within the
+bound it is broadcast and the large side is never shuffled; beyond it the plan is
+left to a shuffle join.  Nothing is cached by plan, so every call sees the
+tables as they are then.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrivals_engine.workspace import checkpointed
+
 # Rows of a dimension-sized side that are safe to ship to every executor.
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = cached.limit(max_rows + 1).count()
-    if rows <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
+    side = checkpointed(df)
+    return F.broadcast(side) if side.count() <= max_rows else side

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrivals_engine.functions.dates import date_parts, sas_days_to_date
 from arrivals_engine.operators.broadcast import bounded_broadcast
 from arrivals_engine.operators.dimensions import choose_airport_per_code, state_demographics
-from arrivals_engine.plans.model import build_calendar_dim
 from arrivals_engine.sources.labels import FORMAT_COUNTRY, FORMAT_PORT, FORMAT_STATE
 
 
@@ -43,22 +43,14 @@ def join_state_demographics(fact: DataFrame, city_dim: DataFrame) -> DataFrame:
     return fact.join(states, fact["address_code"] == states["_state"], "left").drop("_state")
 
 
-_CAL_PARTS = ["year", "month", "dayofmonth", "weekofyear", "dayofweek"]
-
-
-def join_calendar(fact: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+def join_calendar(fact: DataFrame) -> DataFrame:
     """Add five calendar parts for the arrival day and five for the departure
-    day; a null day gives nulls and every fact row stays.
-
-    The calendar holds one row per distinct day, so it is small whatever the
-    fact's size.
-    """
-    cal = calendar if calendar is not None else build_calendar_dim(fact)
-    cal = bounded_broadcast(cal.select("datetime", *_CAL_PARTS))
-    arr = cal.select(F.col("datetime").alias("_a"), *[F.col(p).alias(f"arrival_{p}") for p in _CAL_PARTS])
-    dep = cal.select(F.col("datetime").alias("_d"), *[F.col(p).alias(f"departure_{p}") for p in _CAL_PARTS])
-    out = fact.join(arr, fact["arrival_date"] == arr["_a"], "left").drop("_a")
-    return out.join(dep, out["departure_date"] == dep["_d"], "left").drop("_d")
+    day; a null day gives nulls.  The parts follow from the day itself, so
+    neither a join nor a second scan is needed."""
+    days = [date_parts(sas_days_to_date(f"{name}_date"), f"{name}_") for name in ("arrival", "departure")]
+    shown = ("year", "month", "dayofmonth", "weekofyear", "dayofweek")
+    names = [f"{name}_{part}" for name in ("arrival", "departure") for part in shown]
+    return fact.select("*", *days[0], *days[1]).select(*fact.columns, *names)
 
 
 def label_lookup(labels: DataFrame, format_name: str, key: str, value: str) -> DataFrame:

@@ -62,14 +62,17 @@ def trailing_zscore(
     """
     keys = keys or []
     w = Window.partitionBy(*keys).orderBy("day").rangeBetween(-window_days, -1)
-    x = F.col(value).cast("double")
-    s = F.coalesce(F.sum(x).over(w), F.lit(0.0))
-    q = F.coalesce(F.sum(x * x).over(w), F.lit(0.0))
+    x = F.col(value).cast("decimal(15,0)")
+    zero = F.lit(0).cast("decimal(38,0)")
+    s = F.coalesce(F.sum(x).over(w), zero)
+    q = F.coalesce(F.sum(x * x).over(w), zero).cast("decimal(34,0)")
     n = float(window_days)
     full = (F.col("day") - window_days) >= first_day
-    # n*q - s*s is exact for integer counts, so a flat history gives exactly 0.
-    spread = F.lit(n) * q - s * s
-    out = counts.withColumn("baseline", F.when(full, s / n)).withColumn("_spread", F.when(full, spread))
+    # Whole numbers throughout, so a flat history gives exactly 0 at any volume.
+    spread = (q * F.lit(window_days)).cast("decimal(38,0)") - (s.cast("decimal(18,0)") * s.cast("decimal(18,0)"))
+    out = counts.withColumn("baseline", F.when(full, s.cast("double") / n)).withColumn(
+        "_spread", F.when(full, spread.cast("double"))
+    )
     sd = F.sqrt(F.col("_spread") / F.lit(n * (n - 1.0)))
-    z = F.when(F.col("baseline").isNotNull() & (F.col("_spread") > 0), (x - F.col("baseline")) / sd)
+    z = F.when(F.col("baseline").isNotNull() & (F.col("_spread") > 0), (F.col(value).cast("double") - F.col("baseline")) / sd)
     return out.withColumn("zscore", z).drop("_spread")

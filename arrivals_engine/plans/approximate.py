@@ -9,35 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrivals_engine.operators.broadcast import bounded_broadcast
 from arrivals_engine.plans.model import fact_of
 from arrivals_engine.sources import read_arrivals
-from arrivals_engine.workspace import checkpointed
 
 
-def approx_distinct_admissions_by_port(raw: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_admissions_by_port(raw: DataFrame, size: int = 14) -> DataFrame:
     """Exact rows and the number of distinct admission numbers per port.
 
-    One pass keeps a HyperLogLog++ sketch per port (relative standard
-    deviation ``rsd``, fixed memory per port).  For a small port a single
-    hash collision is already a large relative error, so ports whose estimate
-    is under ``exact_below`` are counted exactly in a second pass: only their
-    rows are read, and (port, admission) pairs are combined on each task
-    before the shuffle, so that pass moves at most about ``exact_below`` pairs
-    per small port and task.
+    One pass keeps a HyperLogLog sketch of 2**``size`` registers per port, so
+    memory is fixed whatever a port's traffic.
     """
-    sketched = raw.groupBy(F.col("i94port").alias("port_code")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("admnum", rsd).cast("double").alias("estimate"),
-    )
-    sketched = checkpointed(sketched)
-    small = bounded_broadcast(sketched.where(F.col("estimate") < exact_below).select(F.col("port_code").alias("_p")))
-    pairs = raw.where(F.col("admnum").isNotNull()).join(small, raw["i94port"] == small["_p"]).select(
-        F.col("i94port").alias("port_code"), "admnum"
-    )
-    exact = pairs.distinct().groupBy("port_code").agg(F.count(F.lit(1)).cast("double").alias("exact"))
-    return sketched.join(exact, "port_code", "left").select(
-        "port_code", "rows", F.coalesce(F.col("exact"), F.col("estimate")).alias("distinct_admissions")
+    sketch = F.hll_sketch_agg(F.col("admnum").cast("string"), size)
+    return raw.groupBy(F.col("i94port").alias("port_code")).agg(
+        F.count(F.lit(1)).alias("rows"), F.hll_sketch_estimate(sketch).cast("double").alias("distinct_admissions")
     )
 
 

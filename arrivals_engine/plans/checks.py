@@ -3,6 +3,8 @@ loaded star schema.  Each job writes its report beside its other output."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from arrivals_engine import schemas
@@ -44,8 +46,9 @@ def run_check_duplicates(spark: SparkSession, source_dir: str, raise_on_failure:
     """Duplicate report for fact, airport and city; on immigration a failure
     is only a warning (two travellers can look alike)."""
     report = _write_report(spark, check_duplicates_report(spark, source_dir), "check_duplicates", source_dir)
-    if raise_on_failure:
-        quality.enforce(report, "check_duplicates", warn_only=["immigration"])
+    warn_only = ["immigration"] if raise_on_failure else ["immigration", "airport", "city"]
+    for warning in quality.enforce(report, "check_duplicates", warn_only=warn_only):
+        logging.getLogger(__name__).warning(warning)
     return report
 
 

@@ -3,6 +3,8 @@ and day-by-day loads of the staged fact."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,17 +34,20 @@ def current_versions(records: DataFrame) -> DataFrame:
     return best.select(*[F.col("_v").getField(c).alias(c) for c in cols])
 
 
-def merge_records(spark: SparkSession, incoming: DataFrame, table: str, staging_path: str) -> DataFrame:
+def merge_records(spark: SparkSession, incoming: DataFrame, table: str, versions_path: str) -> DataFrame:
     """Merge records into a catalog table keyed by cicid: new record numbers
     are inserted and older versions replaced.  Merging the same input again,
     or in any order or batches, leaves the same table.
 
-    The merged result is staged first, because a table cannot be overwritten
-    by a query that reads it.
+    The merged rows go to a new folder below ``versions_path``, and the table is
+    pointed at it once they are complete.  A merge that is stopped leaves the
+    table as it was.  Earlier versions stay until someone removes them.
     """
     merged = current_versions(spark.table(table).unionByName(incoming.select(*schemas.names(schemas.RAW_ARRIVAL_COLUMNS))))
-    merged.write.mode("overwrite").parquet(staging_path)
-    spark.read.schema(schemas.RAW_ARRIVALS).parquet(staging_path).write.insertInto(table, overwrite=True)
+    version = f"{versions_path}/{uuid.uuid4().hex}"
+    merged.write.parquet(version)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+    spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
@@ -56,8 +61,21 @@ def create_record_table(spark: SparkSession, database: str, location: str) -> st
 
 def load_daily_increment(increment: DataFrame, target: str) -> None:
     """Add or replace the whole arrival days held by ``increment`` in a staged
-    fact folder; every other day is left untouched."""
-    replace_days(increment.select(*schemas.names(schemas.FACT_COLUMNS)), target, schemas.FACT_PARTITION_COLUMNS)
+    fact folder; every other day is left untouched.
+
+    Late records of a day lie under several file months, so folders of a
+    reloaded day that the increment does not fill are emptied.
+    """
+    spark = increment.sparkSession
+    keys = schemas.FACT_PARTITION_COLUMNS
+    increment = increment.select(*schemas.names(schemas.FACT_COLUMNS))
+    new = increment.select(*keys).distinct().collect()
+    replace_days(increment, target, keys)
+    filled, days = {tuple(r) for r in new}, {r["arrival_date"] for r in new}
+    for folder in read_staged_fact(spark, target).select(*keys).distinct().collect():
+        if folder["arrival_date"] in days and tuple(folder) not in filled:
+            names = (f"{k}={'__HIVE_DEFAULT_PARTITION__' if folder[k] is None else folder[k]}" for k in keys)
+            increment.drop(*keys).limit(0).write.mode("overwrite").parquet("/".join([target, *names]))
 
 
 def read_daily_target(spark: SparkSession, target: str) -> DataFrame:
@@ -73,7 +91,7 @@ def run_upsert_arrival_records(spark: SparkSession, source_dir: str) -> DataFram
     """Merge arrival records into a table holding one current version per record number."""
     work = job_dir(spark, "arrival_records", source_dir)
     table = create_record_table(spark, database_name(work), f"{work}/warehouse")
-    return merge_records(spark, read_arrivals(spark, source_dir), table, f"{work}/merge_staging")
+    return merge_records(spark, read_arrivals(spark, source_dir), table, f"{work}/versions")
 
 
 # Reference SQL (DuckDB dialect) for the jobs above.

@@ -223,9 +223,11 @@ def arrivals_rollup(fact: DataFrame) -> DataFrame:
     """Totals by (year, month, mode) of the arrival day with subtotals per
     month, per year and overall; ``level`` tells subtotals from null groups."""
     d = F.date_add(F.lit(SAS_EPOCH).cast("date"), F.col("arrival_date"))
-    rows = fact.select(F.year(d).alias("year"), F.month(d).alias("month"), "mode")
+    # Counted per day first, so only that small table is expanded for subtotals.
+    counts = fact.groupBy("arrival_date", "mode").agg(F.count(F.lit(1)).alias("n"))
+    rows = counts.select(F.year(d).alias("year"), F.month(d).alias("month"), "mode", "n")
     rolled = rows.rollup("year", "month", "mode").agg(
-        F.count(F.lit(1)).cast("bigint").alias("arrivals"), F.grouping_id().alias("_gid")
+        F.sum("n").cast("bigint").alias("arrivals"), F.grouping_id().alias("_gid")
     )
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).when(F.col("_gid") == 3, 2).otherwise(3)
     return rolled.select(level.cast("int").alias("level"), "year", "month", "mode", "arrivals")
@@ -252,6 +254,50 @@ def length_of_stay_by_visa(fact: DataFrame) -> DataFrame:
     )
 
 
+def daily_port_capacity_alerts(fact: DataFrame, horizon: int = 91, peak_days: int = 28, level_days: int = 56) -> DataFrame:
+    """Expected arrivals per port and day after the data ends, next to the
+    port's recent peak; ``exceeds_peak`` marks days that may need more staff.
+
+    A port's level is its mean over the last ``level_days`` days.  The course of
+    the season and of the week comes from all ports together, which is steadier
+    than a single port: the same three weeks a year ago against the level then,
+    and each weekday's share of the last weeks.
+    """
+    counts = daily_counts(fact, "arrival_date", ["port_code"], materialize=True)
+    bounds = counts.agg(F.min("day"), F.max("day")).first()
+    first, last = bounds if bounds[0] is not None else (0, 0)
+    known = F.least(F.lit(level_days), F.lit(last + 1) - F.min("day"))
+    ports = counts.groupBy("port_code").agg(
+        (F.coalesce(F.sum(F.when(F.col("day") > last - level_days, F.col("arrivals"))), F.lit(0)) / known).alias("level"),
+        F.coalesce(F.max(F.when(F.col("day") > last - peak_days, F.col("arrivals"))), F.lit(0)).alias("recent_peak"),
+    )
+    # One row per day from here on: at most a few thousand.
+    totals = {r["day"]: r["n"] for r in counts.groupBy("day").agg(F.sum("arrivals").alias("n")).collect()}
+
+    def mean(days: list[int]) -> float:
+        return sum(totals.get(d, 0) for d in days) / max(1, len(days))
+
+    recent = list(range(max(first, last - level_days + 1), last + 1))
+    year_ago = mean([d - 364 for d in recent])
+    factors = []
+    for day in range(last + 1, last + horizon + 1):
+        week = mean([d for d in recent if (day - d) % 7 == 0] or recent) / (mean(recent) or 1)
+        then = range(day - 364 - 10, day - 364 + 11)
+        season = mean(list(then)) / year_ago if year_ago and recent[0] - 364 >= first else 1.0
+        factors.append((day, week * season))
+    days = F.broadcast(fact.sparkSession.createDataFrame(factors, "arrival_date int, factor double"))
+    ahead = ports.withColumn("arrival_date", F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon)))).join(days, "arrival_date")
+    forecast = F.round(F.col("level") * F.col("factor")).cast("bigint")
+    return ahead.select("port_code", "arrival_date", forecast.alias("forecast_arrivals"), "recent_peak").withColumn(
+        "exceeds_peak", F.col("forecast_arrivals") > F.col("recent_peak")
+    )
+
+
+def run_daily_port_capacity_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days of the coming season on which a port may exceed its recent peak."""
+    return daily_port_capacity_alerts(fact_of(spark, source_dir))
+
+
 def forecast_daily_arrivals(
     fact: DataFrame, horizon: int = 28, history_weeks: int = 8, history_end: int | None = None
 ) -> DataFrame:

@@ -21,6 +21,8 @@ from arrivals_engine.operators.keys import assign_positional_ids, assign_surroga
 from arrivals_engine.plans import model
 from arrivals_engine.sources import (
     read_airport_codes,
+    read_airports_csv,
+    read_cities_csv,
     read_arrivals,
     read_city_demographics,
     read_json_by_name,
@@ -56,8 +58,12 @@ def create_warehouse_tables(spark: SparkSession, database: str, location: str) -
 
 
 def drop_warehouse_tables(spark: SparkSession, database: str) -> None:
-    """Drop the four tables and the quarantine for a rebuild."""
+    """Drop the four tables and the quarantine with their rows, for a rebuild.
+
+    The tables name their own folders, which a drop alone would leave full."""
     for name in schemas.STAR_TABLES + [QUARANTINE_TABLE]:
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            empty_table(spark, f"{database}.{name}")
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
 
 
@@ -106,10 +112,11 @@ def load_star_schema(spark: SparkSession, staged: dict[str, DataFrame], database
     rejects = [load_table(spark, staged[name], database, name, overwrite=True) for name in schemas.STAR_TABLES]
     quarantine = reduce(lambda a, b: a.unionByName(b), rejects)
     quarantine.write.insertInto(f"{database}.{QUARANTINE_TABLE}", overwrite=True)
-    return load_report(spark, database)
+    return load_report(spark, database, staged)
 
 
-def load_report(spark: SparkSession, database: str) -> DataFrame:
+def load_report(spark: SparkSession, database: str, staged: dict[str, DataFrame]) -> DataFrame:
+    """Staged, loaded and rejected rows per table, each counted where it lies."""
     loaded = reduce(
         lambda a, b: a.unionByName(b),
         [
@@ -125,9 +132,13 @@ def load_report(spark: SparkSession, database: str) -> DataFrame:
     out = loaded.join(rejected, "table_name", "left").select(
         "table_name", "loaded_rows", F.coalesce(F.col("rejected_rows"), F.lit(0)).cast("bigint").alias("rejected_rows")
     )
-    return out.select(
+    built = reduce(
+        lambda a, b: a.unionByName(b),
+        [df.agg(F.count(F.lit(1)).alias("built_rows")).withColumn("table_name", F.lit(name)) for name, df in staged.items()],
+    )
+    return out.join(built, "table_name").select(
         "table_name",
-        (F.col("loaded_rows") + F.col("rejected_rows")).cast("bigint").alias("built_rows"),
+        F.col("built_rows").cast("bigint"),
         F.col("loaded_rows").cast("bigint"),
         "rejected_rows",
     )
@@ -185,6 +196,48 @@ def run_load_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_star_schema(spark, staged, db, f"{work}/warehouse")
 
 
+def load_star_schema_from_csv(spark: SparkSession, arrivals: DataFrame, airports_csv: str, cities_csv: str, work: str) -> DataFrame:
+    """Build and load the star schema with the airport list (comma-separated)
+    and the city list (semicolon-separated) delivered as CSV text."""
+    airports, cities = read_airports_csv(spark, airports_csv), read_cities_csv(spark, cities_csv)
+    staged = stage_star_schema(spark, arrivals, airports, cities, f"{work}/staged")
+    return load_star_schema(spark, staged, database_name(work), f"{work}/warehouse")
+
+
+def rebuild_warehouse(spark: SparkSession, staged: dict[str, DataFrame], database: str, location: str) -> DataFrame:
+    """Drop the loaded tables, create them empty and load them again.
+
+    Returns table_name, rows_before, rows_created (0 for an empty start),
+    rows_after and last_id per table.
+    """
+    def rows() -> dict[str, int]:
+        return {name: spark.table(f"{database}.{name}").count() for name in schemas.STAR_TABLES}
+
+    before = rows()
+    drop_warehouse_tables(spark, database)
+    create_warehouse_tables(spark, database, location)
+    created = rows()
+    load_star_schema(spark, staged, database, location)
+    after = rows()
+    report = []
+    for name in schemas.STAR_TABLES:
+        numbered = schemas.WAREHOUSE_TABLES[name].surrogate_id
+        last = spark.table(f"{database}.{name}").agg(F.max("id")).first()[0] if numbered else None
+        report.append((name, before[name], created[name], after[name], last))
+    return spark.createDataFrame(report, "table_name string, rows_before long, rows_created long, rows_after long, last_id long")
+
+
+def run_rebuild_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse, drop it with all its rows, and load it again."""
+    work, db = _warehouse_of(spark, "rebuild", source_dir)
+    staged = stage_star_schema(
+        spark, read_arrivals(spark, source_dir), read_airport_codes(spark, source_dir),
+        read_city_demographics(spark, source_dir), f"{work}/staged",
+    )
+    load_star_schema(spark, staged, db, f"{work}/warehouse")
+    return rebuild_warehouse(spark, staged, db, f"{work}/warehouse")
+
+
 def loaded_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The four loaded tables after a (re)load of a source folder."""
     work, db = _warehouse_of(spark, "star_schema", source_dir)

@@ -1,5 +1,5 @@
-"""Readers for the delivered inputs: Parquet, CSV, JSON, SAS label text, SAS
-datasets and loaded catalog tables."""
+"""Readers for the delivered inputs: Parquet, CSV, JSON, SAS label text and
+loaded catalog tables."""
 
 from arrivals_engine.sources.files import (
     read_airport_codes,

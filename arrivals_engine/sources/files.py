@@ -15,6 +15,10 @@ from arrivals_engine import schemas
 from arrivals_engine.functions.dates import parse_decimal_text
 from arrivals_engine.workspace import table_path
 
+# Stands for a field without text while CSV is parsed, so that only such fields
+# become null and a quoted empty text stays.
+EMPTY_FIELD = "\u0001"
+
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet file or folder (any Hadoop URI), with a declared schema
@@ -90,7 +94,8 @@ def read_airports_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFra
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", True)
+        .option("nullValue", EMPTY_FIELD)
         .option("enforceSchema", False)
         .csv(path)
     )
@@ -109,6 +114,9 @@ def read_cities_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame
         spark.read.schema(delivered)
         .option("header", True)
         .option("sep", sep)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("nullValue", EMPTY_FIELD)
         .option("enforceSchema", False)
         .csv(path)
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrivals_engine.operators.broadcast import bounded_broadcast
 from arrivals_engine.workspace import checkpointed
 
 # A comment, from /* to the next */, quotes and '=' inside included.
@@ -109,7 +110,7 @@ def classify_codes(labels: DataFrame) -> DataFrame:
     )
 
 
-def resolve_port_successors(classified: DataFrame, max_hops: int | None = None) -> DataFrame:
+def resolve_port_successors(classified: DataFrame) -> DataFrame:
     """Follow collapsed port codes to their final replacement.
 
     Steps from a code to its successor while the current code is collapsed and
@@ -117,7 +118,7 @@ def resolve_port_successors(classified: DataFrame, max_hops: int | None = None)
     returns to a visited code yields null ``final_code`` and ``hops``.
     ``resolved`` is true when the final code is valid.
 
-    Each step is one join with the (broadcast) code list; the loop ends when no
+    Each step is one join with the code list; the loop ends when no
     chain can advance, so the number of jobs is the longest chain plus one.
     """
     ports = classified.where(F.col("format_name") == FORMAT_PORT).select("code", "status", "successor")
@@ -130,7 +131,7 @@ def resolve_port_successors(classified: DataFrame, max_hops: int | None = None)
             F.col("status").alias("cur_status"),
         )
     )
-    step = F.broadcast(step)
+    step = bounded_broadcast(step)
     state = ports.select(
         "code",
         F.col("code").alias("cur"),
@@ -139,27 +140,20 @@ def resolve_port_successors(classified: DataFrame, max_hops: int | None = None)
         F.lit(False).alias("cycle"),
         F.lit(False).alias("done"),
     )
-    limit = max_hops if max_hops is not None else 1_000_000
-    previous = None
-    for i in range(limit + 1):
-        if previous is not None:
-            previous.unpersist()
-        previous = state
+    while True:
         j = state.join(step.select("cur", "nxt"), "cur", "left")
         advance = (~F.col("done")) & F.col("nxt").isNotNull()
         loops = advance & F.array_contains(F.col("visited"), F.col("nxt"))
-        state = j.select(
+        state = checkpointed(j.select(
             "code",
             F.when(advance & ~loops, F.col("nxt")).otherwise(F.col("cur")).alias("cur"),
             F.when(advance & ~loops, F.col("hops") + 1).otherwise(F.col("hops")).alias("hops"),
             F.when(advance & ~loops, F.concat(F.col("visited"), F.array(F.col("nxt")))).otherwise(F.col("visited")).alias("visited"),
             (F.col("cycle") | loops).alias("cycle"),
             (F.col("done") | ~advance | loops).alias("done"),
-        ).cache()
-        if state.where(~F.col("done")).limit(1).count() == 0:
+        ))
+        if state.where(~F.col("done")).isEmpty():
             break
-        if i % 8 == 7:
-            state = checkpointed(state)
     final = state.join(step.select("cur", "cur_status"), "cur", "left")
     return final.select(
         "code",

@@ -8,7 +8,8 @@ folders so that a retried batch replaces itself:
   arrival day (the side output);
 * ``ledger``: per arrival day, the batch's on-time and late counts;
 * ``clock``: the latest added day the batch saw (the stream's clock);
-* ``closed``: days closed by this batch's clock advance, with their counts;
+* ``closed``: days that are over by this batch's clock and were not closed
+  before, with their counts, 0 for a day without arrivals;
 * ``alerts``: newly closed days whose on-time arrivals are anomalous against
   the ``anomaly_days`` days before them.
 
@@ -27,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from arrivals_engine.functions import floor_to_int, text_date_to_sas_days
 from arrivals_engine.operators.timeseries import trailing_zscore
 from arrivals_engine.streaming.common import arrival_stream, start, write_batch
+from arrivals_engine.workspace import checkpointed
 
 
 def _process(batch: DataFrame, batch_id: int, out: str, close_after: int, anomaly_days: int, z: float) -> None:
@@ -49,24 +51,24 @@ def _process(batch: DataFrame, batch_id: int, out: str, close_after: int, anomal
     ).first()
     now, before = bounds["now"], bounds["before"]
     days = read_day_ledger(spark, out, upto_batch=batch_id)
-    if now is None:
-        newly = days.limit(0)
+    first = days.agg(F.min("arrival_date")).first()[0]
+    last = None if now is None else now - close_after - 1
+    alerts = spark.createDataFrame([], "arrival_date int, arrivals bigint, baseline double, zscore double")
+    if first is None or last is None or last < first:
+        write_batch(days.limit(0), f"{out}/closed", batch_id)
     else:
-        closed_now = F.col("arrival_date") + close_after < F.lit(now)
-        closed_before = F.col("arrival_date") + close_after < F.lit(before) if before is not None else F.lit(False)
-        newly = days.where(closed_now & ~closed_before)
-    write_batch(newly, f"{out}/closed", batch_id)
-
-    if now is not None and not newly.isEmpty():
-        first = days.agg(F.min("arrival_date")).scalar()
-        series = days.select(F.col("arrival_date").alias("day"), "on_time")
-        scored = trailing_zscore(series, "on_time", first, anomaly_days).withColumnRenamed("day", "arrival_date")
-        fresh = newly.select("arrival_date")
-        alerts = scored.join(fresh, "arrival_date").where(F.abs(F.col("zscore")) > z).select(
-            "arrival_date", F.col("on_time").alias("arrivals"), "baseline", "zscore"
+        # Days without arrivals close too: they are the clearest anomalies.
+        every = spark.range(first, last + 1).select(F.col("id").cast("int").alias("arrival_date"))
+        series = checkpointed(every.join(days, "arrival_date", "left").na.fill(0))
+        newly = series
+        if before is not None:
+            emitted = read_closed_days(spark, out).where(F.col("batch_id") < batch_id).select("arrival_date")
+            newly = checkpointed(series.join(emitted, "arrival_date", "left_anti"))
+        write_batch(newly, f"{out}/closed", batch_id)
+        scored = trailing_zscore(series.withColumnRenamed("arrival_date", "day"), "on_time", F.lit(first), anomaly_days)
+        alerts = scored.join(newly.select(F.col("arrival_date").alias("day")), "day").where(F.abs(F.col("zscore")) > z).select(
+            F.col("day").alias("arrival_date"), F.col("on_time").alias("arrivals"), "baseline", "zscore"
         )
-    else:
-        alerts = spark.createDataFrame([], "arrival_date int, arrivals bigint, baseline double, zscore double")
     write_batch(alerts, f"{out}/alerts", batch_id)
 
 
