@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from arrivals_engine.plans import enrichment, kpis
+from arrivals_engine.operators.dimensions import choose_airport_per_code
+from arrivals_engine.plans import enrichment, kpis, model
 from tests.test_against_sql import CASES
 from tests.test_functions import plan_text
 
@@ -23,16 +24,14 @@ def test_no_cross_joins_or_python(spark, small_dir, name):
 def test_kpi_scan_reads_only_used_columns(spark, small_dir):
     plan = plan_text(kpis.run_arrivals_by_airport(spark, small_dir))
     assert "ReadSchema: struct<i94port:string,i94mode:double>" in plan
-    assert "PushedFilters: [IsNotNull(local_code)]" in plan
+    # The airport side is computed before the join is planned.
+    chosen = plan_text(choose_airport_per_code(model.airport_dim_of(spark, small_dir)))
+    assert "PushedFilters: [IsNotNull(local_code)]" in chosen
 
 
 def test_dimensions_are_broadcast_and_fact_is_not_shuffled(spark, small_dir):
     plan = plan_text(enrichment.run_arrivals_with_airport(spark, small_dir))
     tree = plan.split("\n\n")[0]
     assert "BroadcastHashJoin LeftOuter" in tree
-    # Hash shuffles happen only inside the cached dimension (one airport per
-    # code); the fact flows straight from its scan into the broadcast join.
-    lines = tree.splitlines()
-    cached_from = next(i for i, line in enumerate(lines) if "InMemoryRelation" in line)
-    shuffles = [i for i, line in enumerate(lines) if "Exchange" in line and "BroadcastExchange" not in line]
-    assert shuffles and all(i > cached_from for i in shuffles)
+    # The fact flows straight from its scan into the broadcast join.
+    assert not [line for line in tree.splitlines() if "Exchange" in line and "BroadcastExchange" not in line]
