@@ -5,8 +5,10 @@ document with a smaller id, or further ahead in the same one.  Every byte that a
 repeat covers is removed.
 
 Documents travel in compressed blocks.  Each string belongs to the anchor that
-its own bytes pick, the smallest hash of ``GRAM`` bytes inside it, so equal
-strings share their anchor wherever they stand.
+its own bytes pick, so equal strings share their anchor wherever they stand.  It
+lies at the smallest hash of ``GRAM`` bytes in the string, and is widened by
+``REACH`` bytes to the side that has room for them, so that a common phrase
+alone gives no shared anchor.
 
 1. Anchor hashes are counted.  Text whose anchors occur once is never moved.
 2. Strings with a shared anchor meet in one group, where they are put in suffix
@@ -34,8 +36,9 @@ from pyspark.sql import functions as F
 from arrivals_engine.workspace import checkpointed, table_path
 
 LENGTH = 100  # bytes of a string
-GRAM = 16  # bytes under an anchor
+GRAM = 16  # bytes under the hash that places an anchor
 SPAN = LENGTH - GRAM + 1  # places for an anchor in a string
+REACH = (LENGTH - GRAM) // 2  # bytes that one side of it always has
 SHALLOW = 16  # bytes sorted before tries take over
 BLOCK_BYTES = 2_000_000  # a block is closed when it holds so much text
 GROUP_BYTES = 16_000_000  # text per group of anchors
@@ -45,7 +48,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 POWER = np.uint64(0xD6E8FEB86659FD93)
 
 SEGMENT_SCHEMA = (
-    "part int, block long, repeats binary, docs binary, starts binary, first binary, count binary, content binary, text binary"
+    "part int, block long, repeats binary, docs binary, first binary, count binary, content binary, text binary"
 )
 BLOCK_SCHEMA = "block long, n_bytes long, ids binary, ends binary, body binary"
 
@@ -115,15 +118,23 @@ class Strings:
         inside = np.ones(n, bool)
         for end in ends[:-1]:
             inside[max(0, end - LENGTH + 1) : end] = False
-        new = np.flatnonzero(np.diff(anchor, prepend=-1) | np.diff(inside, prepend=False))
+        to_left = anchor - np.arange(n) > REACH
+        new = np.flatnonzero(np.diff(anchor, prepend=-1) | np.diff(inside, prepend=False) | np.diff(to_left, prepend=False))
         count = np.diff(new, append=n)
         self.first, self.count = new[inside[new]], count[inside[new]]
-        self.anchor = grams[anchor[self.first]]
-        # A segment's hash: its grams times powers, moved to a common exponent.
         power = np.cumprod(np.full(len(grams) + 1, POWER))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams * power[:-1])])
-        last = self.first + self.count - 1 + SPAN
-        self.content = (sums[last] - sums[self.first]) * power[len(grams) - self.first] ^ self.count.astype(np.uint64)
+        # Blocks differ in length; this gives their hashes one exponent.
+        level = np.uint64(pow(int(POWER), (1 << PLACE_BITS) - len(grams), 1 << 64))
+
+        def stretch(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+            """Hash of neighbouring grams: times powers, moved to a common exponent."""
+            return (sums[end] - sums[begin]) * (power[len(grams) - begin] * level)
+
+        begin = anchor[self.first] - REACH * to_left[self.first]
+        self.anchor = stretch(begin, begin + REACH + 1)
+        self.anchor ^= self.anchor >> np.uint64(32)
+        self.content = stretch(self.first, self.first + self.count - 1 + SPAN) ^ self.count.astype(np.uint64)
 
     def earliest(self, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Segments ``some`` split into first copies and later ones."""
@@ -203,13 +214,14 @@ def repeats_in_group(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows[rows["repeats"].str.len() == 0]
     if rows.empty:
         return settled
-    doc, start, first, count = (np.frombuffer(b"".join(rows[c]), np.int64) for c in ("docs", "starts", "first", "count"))
+    doc, first, count = (np.frombuffer(b"".join(rows[c]), np.int64) for c in ("docs", "first", "count"))
     source = np.repeat(np.arange(len(rows)), rows["count"].str.len() // 8)
     content = np.frombuffer(b"".join(rows["content"]), np.uint64)
     size = count + LENGTH - 1
-    words = words_at(np.frombuffer(b"".join(rows["text"]), np.uint8))
-    # Segments ranked by document and start rank their strings as well.
-    by_rank = np.lexsort((start, doc))
+    words = words_at(np.frombuffer(b"".join(map(zstandard.decompress, rows["text"])), np.uint8))
+    # Segments ranked by document and place rank their strings as well.  The
+    # block tells documents with one id apart, in the same way in every group.
+    by_rank = np.lexsort((first, rows["block"].to_numpy()[source], doc))
     rank = np.empty(len(count), np.int64)
     rank[by_rank] = np.arange(len(count))
     # Segments equal as a whole are settled at once; only the first one is sorted.
@@ -244,15 +256,14 @@ def find_repeats(blocks: DataFrame, groups: int) -> DataFrame:
                 here, later = strings.earliest(np.flatnonzero(np.isin(strings.anchor, shared)))
                 repeats = np.stack([strings.first[later], strings.count[later]])
                 part = (strings.anchor[here] % np.uint64(groups)).astype(np.int64)
-                rows = [(row.block % groups, row.block, repeats.tobytes(), *[b""] * 6)] if len(later) else []
+                rows = [(row.block % groups, row.block, repeats.tobytes(), *[b""] * 5)] if len(later) else []
                 order = np.argsort(part, kind="stable")
                 for some in np.split(here[order], np.flatnonzero(np.diff(part[order])) + 1) if len(here) else []:
                     first, count = strings.first[some], strings.count[some]
                     doc = np.searchsorted(strings.ends, first, side="right")
-                    start = first - np.concatenate([[0], strings.ends])[doc]
-                    text = strings.raw[spread(first, count + LENGTH - 1)]
-                    arrays = (ids[doc], start, first, count, strings.content[some], text)
-                    rows.append((int(strings.anchor[some[0]] % np.uint64(groups)), row.block, b"", *(a.tobytes() for a in arrays)))
+                    text = zstandard.compress(strings.raw[spread(first, count + LENGTH - 1)].tobytes(), 1)
+                    arrays = (ids[doc], first, count, strings.content[some])
+                    rows.append((int(strings.anchor[some[0]] % np.uint64(groups)), row.block, b"", *(a.tobytes() for a in arrays), text))
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in SEGMENT_SCHEMA.split(", ")])
 
     found = blocks.mapInPandas(segments, SEGMENT_SCHEMA).groupBy("part").applyInPandas(repeats_in_group, "block long, repeats binary")
