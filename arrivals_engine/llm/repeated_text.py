@@ -172,9 +172,9 @@ def shared_anchors(blocks: DataFrame, groups: int) -> DataFrame:
 
     def repeated(rows: pd.DataFrame) -> pd.DataFrame:
         parts = [np.frombuffer(a, np.uint64) for a in rows["anchors"]]
-        values, n = np.unique(np.concatenate(parts), return_counts=True)
-        values = values[n > 1]
-        shared = [np.unique(p[np.isin(p, values)]) for p in parts]
+        _, at, n = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+        repeats = np.split(n[at] > 1, np.cumsum([len(p) for p in parts])[:-1])
+        shared = [np.unique(p[r]) for p, r in zip(parts, repeats)]
         out = pd.DataFrame({"block": rows["block"], "shared": [s.tobytes() for s in shared]})
         return out[[len(s) > 0 for s in shared]]
 
