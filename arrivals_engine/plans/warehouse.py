@@ -28,7 +28,7 @@ from arrivals_engine.sources import (
     read_json_by_name,
     read_parquet,
 )
-from arrivals_engine.workspace import job_dir
+from arrivals_engine.workspace import job_dir, source_version, table_path
 
 QUARANTINE_TABLE = "load_rejects"
 QUARANTINE_COLUMNS = "table_name STRING, column_name STRING, reason STRING, value STRING, length INT, row_json STRING"
@@ -187,13 +187,28 @@ def _warehouse_of(spark: SparkSession, job: str, source_dir: str) -> tuple[str,
     return work, database_name(work)
 
 
+def _delivery(spark: SparkSession, source_dir: str) -> str:
+    return source_version(spark, [table_path(source_dir, t) for t in ("arrivals", "airport_codes", "city_demographics")])
+
+
+def _note_delivery(spark: SparkSession, database: str, delivery: str) -> None:
+    spark.sql(f"ALTER TABLE {database}.immigration SET TBLPROPERTIES ('delivery' = '{delivery}')")
+
+
 def run_load_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the star schema from a delivery and load it; rows built, loaded and rejected per table."""
     work, db = _warehouse_of(spark, "star_schema", source_dir)
+    delivery = _delivery(spark, source_dir)
+    create_warehouse_tables(spark, db, f"{work}/warehouse")
+    # Named only once all tables are loaded, so a load that stops midway is repeated.
+    _note_delivery(spark, db, "loading")
     staged = stage_star_schema(
         spark, read_arrivals(spark, source_dir), read_airport_codes(spark, source_dir),
         read_city_demographics(spark, source_dir), f"{work}/staged",
     )
-    return load_star_schema(spark, staged, db, f"{work}/warehouse")
+    report = load_star_schema(spark, staged, db, f"{work}/warehouse")
+    _note_delivery(spark, db, delivery)
+    return report
 
 
 def load_star_schema_from_csv(spark: SparkSession, arrivals: DataFrame, airports_csv: str, cities_csv: str, work: str) -> DataFrame:
@@ -239,14 +254,19 @@ def run_rebuild_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def loaded_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The four loaded tables after a (re)load of a source folder."""
-    work, db = _warehouse_of(spark, "star_schema", source_dir)
-    run_load_star_schema(spark, source_dir)
+    """The four loaded tables; they are loaded first if the catalog does not
+    hold the current delivery."""
+    _, db = _warehouse_of(spark, "star_schema", source_dir)
+    loaded = None
+    if spark.catalog.tableExists(f"{db}.immigration"):
+        loaded = spark.sql(f"SHOW TBLPROPERTIES {db}.immigration ('delivery')").first()["value"]
+    if loaded != _delivery(spark, source_dir):
+        run_load_star_schema(spark, source_dir)
     return {name: spark.table(f"{db}.{name}") for name in schemas.STAR_TABLES}
 
 
 def run_read_loaded_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The loaded airport table, read from the catalog after a load."""
+    """The loaded airport table, read from the catalog."""
     return loaded_tables(spark, source_dir)["airport"]
 
 

@@ -11,12 +11,13 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Version of the folder layout below the shared folder; a change of layout or
 # output format takes a new version, so reruns never pick up older outputs.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -46,6 +47,16 @@ def table_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
+def source_version(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of all files below ``paths``.
+
+    It changes with every new delivery; the files themselves are not opened.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    marks = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return str(files.agg(F.sum(marks)).first()[0])
+
+
 def checkpointed(df):
     """``df.checkpoint()`` into the session's shared checkpoint folder.
 

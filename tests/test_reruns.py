@@ -12,7 +12,14 @@ from arrivals_engine.operators.enrich import join_airport, join_calendar, join_s
 from arrivals_engine.operators.timeseries import trailing_zscore
 from arrivals_engine.plans import kpis, timeline, warehouse
 from arrivals_engine.plans.records import create_record_table, load_daily_increment, merge_records, read_daily_target
-from arrivals_engine.streaming import await_caught_up, read_alerts, read_closed_days, stream_daily_cutoff
+from arrivals_engine.streaming import (
+    await_caught_up,
+    read_alerts,
+    read_closed_days,
+    read_first_versions,
+    stream_daily_cutoff,
+    stream_dedup_records,
+)
 
 FACT_ROW = {"year": 2016, "month": 1, "mode": "Air", "port_code": "AAA", "arrival_date": 20454}
 
@@ -98,6 +105,47 @@ def test_dropped_tables_start_empty(spark, tmp_path):
     assert spark.table("drop_test.airport").count() == 0
 
 
+def test_loaded_tables_are_reused_until_a_new_delivery(spark, tmp_path, monkeypatch):
+    source = str(tmp_path / "delivery")
+    records(spark, {"cicid": 1.0, "i94yr": 2016.0, "i94mon": 1.0, "arrdate": 20454.0}).write.parquet(f"{source}/arrivals.parquet")
+    spark.createDataFrame([], schemas.CITY_DEMOGRAPHICS).write.parquet(f"{source}/city_demographics.parquet")
+    airports(spark, {"ident": "K1", "local_code": "AAA"}).write.parquet(f"{source}/airport_codes.parquet")
+    assert warehouse.loaded_tables(spark, source)["airport"].count() == 1
+    with monkeypatch.context() as closed:
+        closed.setattr(warehouse, "load_star_schema", lambda *a: pytest.fail("loaded again"))
+        assert warehouse.loaded_tables(spark, source)["immigration"].count() == 1
+    airports(spark, {"ident": "K2", "local_code": "BBB"}).write.mode("append").parquet(f"{source}/airport_codes.parquet")
+    assert warehouse.loaded_tables(spark, source)["airport"].count() == 2
+
+
+def test_appending_a_table_continues_its_ids(spark, tmp_path):
+    warehouse.create_warehouse_tables(spark, "append_test", str(tmp_path / "wh"))
+    for ident in ("K1", "K2"):
+        staged = str(tmp_path / ident)
+        airports(spark, {"ident": ident, "local_code": "AAA"}, {"ident": f"{ident}B", "local_code": "BBB"}).write.parquet(staged)
+        warehouse.append_staged_table(spark, spark.read.parquet(staged), "append_test", "airport")
+    rows = spark.table("append_test.airport").collect()
+    assert sorted(r["id"] for r in rows) == [1, 2, 3, 4]
+    assert {r["ident"] for r in rows if r["id"] > 2} == {"K2", "K2B"}
+
+
+def test_dedup_stream_writes_a_record_only_when_its_kept_version_changes(spark, tmp_path):
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "target")
+
+    def land_and_run(name, *rows):
+        records(spark, *rows).coalesce(1).write.parquet(f"{landing}/{name}")
+        await_caught_up(stream_dedup_records(spark, landing, target, str(tmp_path / "checkpoint"), state_partitions=2))
+        return spark.read.parquet(target).count()
+
+    first = {"cicid": 1.0, "dtadfile": "20160105", "i94port": "AAA"}
+    assert land_and_run("a", first, first) == 1
+    # A copy, a later version and a new record: only the new one is written.
+    assert land_and_run("b", first, first | {"dtadfile": "20160109"}, {"cicid": 2.0}) == 2
+    assert land_and_run("c", first | {"dtadfile": "20160102"}) == 3
+    kept = {r["cicid"]: r["dtadfile"] for r in read_first_versions(spark, target).collect()}
+    assert kept == {1.0: "20160102", 2.0: None}
+
+
 def test_stream_alerts_on_empty_days_and_closes_late_ones(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     counts = {day: 20 + day % 3 for day in range(45) if day != 40}
