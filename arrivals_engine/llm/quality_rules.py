@@ -3,27 +3,33 @@
 Word pairs are hashed into a fixed number of buckets.  Two multinomials are
 counted over them: one from trusted documents, one from the whole corpus.  A
 document's score is the mean log-likelihood ratio of its word pairs, so long
-and short texts compare alike, and one fixed threshold decides.  Everything
-runs as built-in Spark expressions.
+and short texts compare alike.  Scores spread less in a large corpus than in a
+small one, so the least score to keep comes from those of the trusted documents.
+For that, each of them is scored without the trust in its own words, as a new
+document would be.  Everything runs as built-in Spark expressions.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrivals_engine.workspace import table_path
+from arrivals_engine.workspace import checkpointed, table_path
 
 BUCKETS = 1 << 14
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[^#*$%&|<>]+"
 WINDOW = 3  # words in a repeated passage
 
-# A document is dropped if its words and pairs are on average exp(0.12) times
-# likelier in the raw corpus than in trusted text.
-MIN_SCORE = -0.12
+FOLDS = 8  # parts of the trusted documents; each is scored by the others
+
+# One trusted document in so many may score below the least score to keep, so
+# that a single wrong label does not open the filter.
+STRAYS = 10_000
+SCORE_STEPS = 10_000  # steps per unit of score in which scores are counted
 
 
 def bind(value: Column, body) -> Column:
@@ -85,31 +91,67 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words_of(text), lambda w: F.xxhash64(w))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame) -> Column:
+def fold_of(doc_id: Column) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(FOLDS)).cast("int")
+
+
+def constant(values: np.ndarray) -> Column:
+    return F.split(F.lit(" ".join(map(repr, values.ravel().tolist()))), " ").cast("array<double>")
+
+
+def log_ratios(docs: DataFrame, trusted: DataFrame) -> tuple[Column, Column]:
     """The log-likelihood ratio of every bucket, trusted to raw, as a constant.
 
-    ``trusted`` holds the ``doc_id`` of trusted documents and has to be small
-    enough to broadcast.  Without trusted documents all ratios are 0.
+    The second constant has the ratios once per fold, one after the other, each
+    time without the trusted documents of that fold.  ``trusted`` holds the
+    ``doc_id`` of trusted documents and has to be small enough to broadcast.
+    Without trusted documents all ratios are 0.
     """
-    marked = docs.join(F.broadcast(trusted.select("doc_id", F.lit(1).alias("_trusted"))), "doc_id", "left")
+    marked = docs.join(F.broadcast(trusted.select("doc_id", fold_of(F.col("doc_id")).alias("fold"))), "doc_id", "left")
     counts = (
-        marked.select("_trusted", F.explode(bind(word_hashes(F.col("text")), ngram_buckets)).alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.count("*").alias("raw"), F.count("_trusted").alias("good"))
+        marked.select("fold", F.explode(bind(word_hashes(F.col("text")), ngram_buckets)).alias("bucket"))
+        .groupBy("bucket", "fold")
+        .agg(F.count("*").alias("n"))
     )
-    rows = {r["bucket"]: (r["raw"], r["good"]) for r in counts.collect()}  # at most BUCKETS rows
-    all_raw, all_good = (sum(r[i] for r in rows.values()) for i in (0, 1))
-    ratios = [0.0] * BUCKETS
-    if all_good:
-        shift = math.log(all_good + BUCKETS) - math.log(all_raw + BUCKETS)
-        for bucket in range(BUCKETS):
-            raw, good = rows.get(bucket, (0, 0))
-            ratios[bucket] = math.log((good + 1) / (raw + 1)) - shift
-    return F.split(F.lit(" ".join(map(repr, ratios))), " ").cast("array<double>")
+    raw, good = np.zeros(BUCKETS), np.zeros((FOLDS, BUCKETS))
+    for bucket, fold, n in counts.collect():  # at most BUCKETS * (FOLDS + 1) rows
+        raw[bucket] += n
+        if fold is not None:
+            good[fold, bucket] += n
+    if not good.any():
+        return constant(np.zeros(BUCKETS)), constant(np.zeros(FOLDS * BUCKETS))
+
+    def ratios(some: np.ndarray) -> np.ndarray:
+        shift = np.log(some.sum(-1, keepdims=True) + BUCKETS) - np.log(raw.sum() + BUCKETS)
+        return np.log((some + 1) / (raw + 1)) - shift
+
+    return constant(ratios(good.sum(0))), constant(ratios(good.sum(0) - good).round(5))
 
 
-def apply_quality_rules(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """Add counts, ``score``, ``base_failed`` and ``kept`` to ``docs``.
+def least_score(measured: DataFrame, trusted: DataFrame) -> float:
+    """The score that all trusted documents reach but one in ``STRAYS``.
+
+    ``new_score`` of ``measured`` is the score without a document's own fold.
+    Documents that fail the other rules do not count.  Without trusted documents
+    every score is enough.
+    """
+    steps = (
+        measured.where(~F.col("base_failed"))
+        .join(trusted.select("doc_id"), "doc_id", "left_semi")
+        .groupBy(F.floor(F.col("new_score") * SCORE_STEPS).alias("step"))
+        .agg(F.count("*").alias("n"))
+        .collect()
+    )
+    strays = sum(r["n"] for r in steps) // STRAYS
+    for step, n in sorted(steps):
+        if n > strays:
+            return step / SCORE_STEPS
+        strays -= n
+    return -math.inf
+
+
+def apply_quality_rules(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Replace ``text`` by counts, ``score``, ``base_failed`` and ``kept``.
 
     ``docs`` has ``doc_id`` and ``text``; its other columns stay, except that
     columns named like a result are replaced.  A null text counts as empty, has
@@ -117,16 +159,21 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, min_score: float =
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    ratios = log_ratios(docs.select("doc_id", "text"), trusted)
+    ratios, fold_ratios = log_ratios(docs.select("doc_id", "text"), trusted)
+    start = fold_of(F.col("doc_id")) * BUCKETS
 
-    def mean_ratio(hashes: Column) -> Column:
-        total = F.aggregate(ngram_buckets(hashes), F.lit(0.0), lambda acc, b: acc + F.get(ratios, b))
-        return total / F.greatest(2 * F.size(hashes) - 1, F.lit(1))
+    def mean_ratios(buckets: Column) -> Column:
+        mean = lambda ratio: F.aggregate(buckets, F.lit(0.0), lambda acc, b: acc + ratio(b)) / F.greatest(F.size(buckets), F.lit(1))
+        return F.struct(
+            mean(lambda b: F.get(ratios, b)).alias("score"), mean(lambda b: F.get(fold_ratios, start + b)).alias("new_score")
+        )
 
     measured = bind(
         F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)),
         lambda h: F.struct(
-            F.size(h).cast("long").alias("n_words"), repeated_words(h).alias("n_repeat_words"), mean_ratio(h).alias("score")
+            F.size(h).cast("long").alias("n_words"),
+            repeated_words(h).alias("n_repeat_words"),
+            bind(ngram_buckets(h), mean_ratios).alias("means"),
         ),
     )
     out = docs.withColumns(
@@ -137,9 +184,11 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, min_score: float =
             "n_dup_lines": bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         }
     )
-    out = out.withColumns({c: F.col(f"_m.{c}") for c in ("n_words", "n_repeat_words", "score")}).drop("_m")
+    names = ("n_words", "n_repeat_words", "means.score", "means.new_score")
+    out = out.withColumns({c.split(".")[-1]: F.col(f"_m.{c}") for c in names}).drop("_m", "text")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return out.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= min_score))
+    out = checkpointed(out.withColumn("base_failed", failed))
+    return out.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score(out, trusted))).drop("new_score")
 
 
 def trusted_documents(spark: SparkSession, source_dir: str, most: int = 20_000) -> DataFrame:

@@ -22,8 +22,8 @@ from arrivals_engine.workspace import job_dir, table_path
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    rows = docs.select("doc_id", "text", F.struct("*").alias("_row"))
-    return apply_quality_rules(rows, trusted_documents(spark, source_dir)).where("kept").select("_row.*")
+    verdicts = apply_quality_rules(docs.select("doc_id", "text"), trusted_documents(spark, source_dir))
+    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi")
 
 
 def keep_by_model(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

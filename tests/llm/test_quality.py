@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
 
 from arrivals_engine.llm.licenses import PHRASES, license_spans, scan_licenses
 from arrivals_engine.llm.quality_model import fit_quality_model, score_quality
-from arrivals_engine.llm.quality_rules import apply_quality_rules
+from arrivals_engine.llm.quality_rules import apply_quality_rules, least_score
 from tests.llm.conftest import made_up_text
 
 
@@ -42,6 +43,29 @@ def test_score_favours_text_like_the_trusted(spark):
     assert {r["score"] for r in without} == {0.0}
 
 
+def test_symbols_in_a_rare_language_are_dropped(spark):
+    # Made-up words of two languages; every second bad text is one of the rarer language.
+    def text(seed: int, lang: str, bad: bool) -> str:
+        rng = random.Random(seed)
+        words = [f"{lang}{rng.randrange(60)}" for _ in range(600)]
+        return " ".join(w + rng.choice(["&&&", "%%%", "$$$", "###", "***"]) if bad and rng.random() < 0.13 else w for w in words)
+
+    rows = [(i, text(i, "b" if i % 8 == 0 else "a", False), 1) for i in range(2000)]
+    rows += [(5000 + i, text(5000 + i, "b" if i % 2 else "a", True), 0) for i in range(16)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int").repartition(4)
+    trusted = docs.where("quality = 1 and doc_id % 3 > 0").select("doc_id")
+    judged = apply_quality_rules(docs, trusted).where("not base_failed").collect()
+    assert not [r["doc_id"] for r in judged if r["quality"] == 0 and r["kept"]]
+    assert sum(r["kept"] for r in judged if r["quality"] == 1) >= 1990
+
+
+def test_one_wrong_label_does_not_open_the_filter(spark):
+    measured = spark.range(20_001).selectExpr("id as doc_id", "if(id = 0, -1.2, 0.01 + id % 7 / 1000) as new_score", "false as base_failed")
+    assert least_score(measured, measured) == pytest.approx(0.01, abs=1e-4)
+    assert least_score(measured.where("doc_id < 9000"), measured) == pytest.approx(-1.2, abs=1e-4)
+    assert least_score(measured, measured.where("false")) == float("-inf")
+
+
 def test_classifier_on_held_out_documents(spark, docs):
     good = [(i, made_up_text(i, 60 + i % 50), 1) for i in range(300)]
     bad = [(1000 + i, made_up_text(i, 60).upper().replace(" ", "!! "), 0) for i in range(150)]
