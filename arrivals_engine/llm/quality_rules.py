@@ -104,10 +104,12 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> tuple[Column, Column]:
 
     The second constant has the ratios once per fold, one after the other, each
     time without the trusted documents of that fold.  ``trusted`` holds the
-    ``doc_id`` of trusted documents and has to be small enough to broadcast.
+    ``doc_id`` of trusted documents, each once; there may be any number.
     Without trusted documents all ratios are 0.
     """
-    marked = docs.join(F.broadcast(trusted.select("doc_id", fold_of(F.col("doc_id")).alias("fold"))), "doc_id", "left")
+    # A hash join, because a merge join would sort the texts.
+    folds = trusted.select("doc_id", fold_of(F.col("doc_id")).alias("fold")).hint("shuffle_hash")
+    marked = docs.join(folds, "doc_id", "left")
     counts = (
         marked.select("fold", F.explode(bind(word_hashes(F.col("text")), ngram_buckets)).alias("bucket"))
         .groupBy("bucket", "fold")
@@ -191,10 +193,10 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return out.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score(out, trusted))).drop("new_score")
 
 
-def trusted_documents(spark: SparkSession, source_dir: str, most: int = 20_000) -> DataFrame:
-    """At most ``most`` documents that people marked as good, picked by hash."""
+def trusted_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents that people marked as good."""
     labels = spark.read.parquet(table_path(source_dir, "labels"))
-    return labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return labels.where("quality = 1").select("doc_id").distinct()
 
 
 def run_quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:

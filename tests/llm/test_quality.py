@@ -9,7 +9,7 @@ import pytest
 
 from arrivals_engine.llm.licenses import PHRASES, license_spans, scan_licenses
 from arrivals_engine.llm.quality_model import fit_quality_model, score_quality
-from arrivals_engine.llm.quality_rules import apply_quality_rules, least_score
+from arrivals_engine.llm.quality_rules import apply_quality_rules, least_score, trusted_documents
 from tests.llm.conftest import made_up_text
 
 
@@ -59,6 +59,11 @@ def test_symbols_in_a_rare_language_are_dropped(spark):
     assert sum(r["kept"] for r in judged if r["quality"] == 1) >= 1990
 
 
+def test_all_good_labels_are_trusted(spark, tmp_path):
+    spark.range(30_000).selectExpr("id as doc_id", "cast(id % 6 > 0 as int) as quality").write.parquet(f"{tmp_path}/labels.parquet")
+    assert trusted_documents(spark, str(tmp_path)).count() == 25_000
+
+
 def test_one_wrong_label_does_not_open_the_filter(spark):
     measured = spark.range(20_001).selectExpr("id as doc_id", "if(id = 0, -1.2, 0.01 + id % 7 / 1000) as new_score", "false as base_failed")
     assert least_score(measured, measured) == pytest.approx(0.01, abs=1e-4)
