@@ -28,7 +28,9 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 def keep_by_model(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that the trained classifier takes for bad ones."""
-    model = fit_quality_model(docs, spark.read.parquet(table_path(source_dir, "labels")))
+    # Earlier stages leave hardly any bad examples, so training reads all documents.
+    delivered = spark.read.parquet(table_path(source_dir, "documents"))
+    model = fit_quality_model(delivered, spark.read.parquet(table_path(source_dir, "labels")))
     return docs.where(quality_score("text", model) >= 0.5)
 
 

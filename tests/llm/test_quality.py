@@ -10,6 +10,7 @@ import pytest
 from arrivals_engine.llm.licenses import PHRASES, license_spans, scan_licenses
 from arrivals_engine.llm.quality_model import fit_quality_model, score_quality
 from arrivals_engine.llm.quality_rules import apply_quality_rules, least_score, trusted_documents
+from corpus_pipeline import keep_by_model
 from tests.llm.conftest import made_up_text
 
 
@@ -83,6 +84,17 @@ def test_classifier_on_held_out_documents(spark, docs):
     assert len(odd) == docs.count() and all(0 <= r["score"] <= 1 for r in odd)
 
 
+def test_classifier_learns_from_documents_that_rules_dropped(spark, tmp_path):
+    # Made-up texts; the stage receives no labelled bad document.
+    good = [(i, made_up_text(i, 60 + i % 50)) for i in range(300)]
+    bad = [(1000 + i, made_up_text(i, 60).upper().replace(" ", "!! ")) for i in range(170)]
+    docs = spark.createDataFrame(good + bad, "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.where("doc_id < 1150").selectExpr("doc_id", "cast(doc_id < 1000 as int) as quality").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = [r["doc_id"] for r in keep_by_model(spark, docs.where("doc_id < 300 or doc_id >= 1150"), str(tmp_path)).collect()]
+    assert sum(i < 1000 for i in kept) >= 285 and sum(i >= 1000 for i in kept) <= 1
+
+
 def test_without_labels_there_is_no_model(docs):
     labels = docs.selectExpr("doc_id", "1 as quality").where("false")
     assert fit_quality_model(docs, labels) is None
