@@ -4,8 +4,8 @@ Every run of three words in a document is hashed and joined to the same runs in
 known licence phrases and notices.  A hit votes for the diagonal "place in the
 document minus place in the template".  A phrase that stands word for word has
 all its votes on one diagonal.  For notices, neighbouring diagonals are merged,
-so a few added or missing words do no harm, and a merged span counts if it holds
-enough of the notice at about its own length.  Only hits leave the scan, and
+so a few added or missing words do no harm, except where the notice starts anew.
+A merged span counts if it holds enough of the notice at about its own length.  Only hits leave the scan, and
 everything runs as built-in Spark expressions.
 """
 
@@ -98,7 +98,11 @@ def license_spans(docs: DataFrame) -> DataFrame:
         F.count("*").alias("votes"), F.min("place").alias("first"), (F.max("place") + RUN - 1).alias("last")
     )
     in_order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.when(F.col("phrase"), 0).otherwise(DRIFT)
+    before = lambda c: F.lag(c).over(in_order)
+    far = F.col("diagonal") - before("diagonal") > F.when(F.col("phrase"), 0).otherwise(DRIFT)
+    # Further on in the text, but not in the template: the next copy of a notice.
+    anew = (F.col("first") >= before("first")) & (F.col("first") - F.col("diagonal") <= before(F.col("first") - F.col("diagonal")))
+    apart = far | anew
     spans = (
         diagonals.withColumn("_new", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("_span", F.sum("_new").over(in_order))

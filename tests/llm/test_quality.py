@@ -120,3 +120,10 @@ def test_notice_with_added_words(spark, extra, found):
     spans = license_spans(docs).collect()
     assert len(spans) == found
     assert all(s["label"] == "apache-2" and s["first_word"] == 2 for s in spans)
+
+
+@pytest.mark.parametrize("added", ["", "really "])
+def test_short_notice_repeated_without_a_gap(spark, added):
+    notice = f"Licensed under a Creative {added}Commons Attribution ShareAlike License. "
+    spans = license_spans(spark.createDataFrame([(1, notice * 10)], "doc_id long, text string")).collect()
+    assert [s["label"] for s in spans] == ["cc-by-sa"] * 10
