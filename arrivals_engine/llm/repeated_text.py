@@ -12,9 +12,8 @@ alone gives no shared anchor.
 
 1. Anchor hashes are counted.  Text whose anchors occur once is never moved.
 2. Strings with a shared anchor meet in one group, where they are put in suffix
-   order by deep-shallow sorting: a multikey sort on the first bytes, and then,
-   for suffixes with a long common prefix, blind tries that branch only where
-   suffixes differ.  Of equal strings the earliest stays.
+   order by a column sort, 8 bytes at a time.  Past the first bytes it goes on
+   only for groups of suffixes that still differ.  Of equal strings the earliest stays.
 3. The repeats found are cut from their blocks.
 
 Repeats of whole segments, runs of strings with one anchor, are settled first:
@@ -39,7 +38,7 @@ LENGTH = 100  # bytes of a string
 GRAM = 16  # bytes under the hash that places an anchor
 SPAN = LENGTH - GRAM + 1  # places for an anchor in a string
 REACH = (LENGTH - GRAM) // 2  # bytes that one side of it always has
-SHALLOW = 16  # bytes sorted before tries take over
+SHALLOW = 16  # bytes sorted before equal groups are passed over
 BLOCK_BYTES = 2_000_000  # a block is closed when it holds so much text
 GROUP_BYTES = 16_000_000  # text per group of anchors
 PLACE_BITS = 28  # for a place in a block
@@ -197,7 +196,7 @@ def equal_suffixes(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, n
         if depth < SHALLOW:
             at = np.arange(len(order))
         else:
-            # An edge of the blind trie: groups that agree here are passed over.
+            # Groups that agree here are passed over.
             branches = np.zeros(int(group[-1]) + 1, bool)
             branches[group[differs]] = True
             at = np.flatnonzero(branches[group])
