@@ -17,7 +17,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["arrivals", "arrival_text", "airport_codes", "city_demographics", "label_files"]
+TABLES = ["arrivals", "arrival_text", "airport_codes", "city_demographics", "label_files", "port_airports"]
 
 
 def data_root() -> str:

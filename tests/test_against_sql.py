@@ -6,7 +6,20 @@ from __future__ import annotations
 
 import pytest
 
-from arrivals_engine.plans import breakdowns, checks, codes, enrichment, kpis, model, records, timeline, warehouse
+from arrivals_engine.plans import (
+    breakdowns,
+    checks,
+    codes,
+    daily_fact,
+    enrichment,
+    history,
+    kpis,
+    model,
+    reconcile,
+    records,
+    timeline,
+    warehouse,
+)
 from arrivals_engine.sources import labels
 from tests.conftest import assert_same_rows, duck_for
 
@@ -77,6 +90,10 @@ CASES = {
     "quarantine_rejected_rows": (warehouse.run_quarantine_rejected_rows, warehouse.QUARANTINE_REJECTED_ROWS_SQL),
     "load_star_schema": (warehouse.run_load_star_schema, warehouse.LOAD_STAR_SCHEMA_SQL),
     "read_arrivals_csv": (records.run_read_arrivals_csv, records.READ_ARRIVALS_CSV_SQL),
+    "read_loaded_day": (daily_fact.run_read_loaded_day, daily_fact.LATEST_DAY_SQL),
+    "arrival_record_history": (history.run_arrival_record_history, history.RECORD_HISTORY_SQL),
+    "arrivals_as_reported": (history.run_arrivals_as_reported, history.ARRIVALS_AS_REPORTED_SQL),
+    "check_port_airports": (reconcile.run_check_port_airports, reconcile.CHECK_PORT_AIRPORTS_SQL),
     "upsert_arrival_records": (records.run_upsert_arrival_records, records.UPSERT_ARRIVAL_RECORDS_SQL),
 }
 
