@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from arrivals_engine.llm import archive_audit, topk
@@ -14,7 +15,8 @@ from arrivals_engine.llm.tool_calls import link_tool_calls
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "SHARD_ROWS", 40)
     monkeypatch.setattr(topk, "QUERY_ROWS", 7)
-    monkeypatch.setattr(topk, "STEP_ROWS", 16)
+    monkeypatch.setattr(topk, "FIRST_STEP", 8)
+    monkeypatch.setattr(topk, "LAST_STEP", 16)
     rng = random.Random(5)
     # Coarse values make many ties; some vectors cannot take part.
     rows = [(i, [rng.choice([-1.5, -0.5, 0.0, 0.25, 1.0]) for _ in range(6)]) for i in range(150)]
@@ -33,6 +35,20 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert topk.top_k(vectors.where("false"), F.col("vec_id") == 0).collect() == []
 
 
+def test_few_pairs_are_probed():
+    # Made-up vectors around common centres, as embeddings of related texts are.
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(12_000, 64)) + 1.5 * rng.normal(size=(150, 64))[rng.integers(0, 150, 12_000)]
+    x = np.floor(64 * x / np.sqrt((x * x).sum(1))[:, None])
+    ids = np.arange(len(x))
+    queries, shard = (ids[::20], x[::20]), (ids, x)
+    found, probed = topk.search_shard(queries, shard, 20, topk.least_scores(queries, 20))
+    assert probed < 0.1 * len(x) * len(x[::20])
+    scores = x[::20] @ x.T
+    scores[np.arange(0, len(x), 20)[:, None] == ids] = -np.inf
+    assert found["score"].tolist() == (-np.sort(-scores, axis=1)[:, :20]).astype(int).ravel().tolist()
+
+
 def test_audit_finds_damaged_records(spark, monkeypatch):
     monkeypatch.setattr(archive_audit, "RANGE_BITS", 8)
     monkeypatch.setattr(archive_audit, "FAN_BITS", 2)
