@@ -11,9 +11,10 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Iterable, Iterator
+from array import array
+from collections import Counter
+from collections.abc import Iterator
 from functools import cache
-from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -25,12 +26,10 @@ from pyspark.sql import functions as F
 from arrivals_engine.llm.tokens import SPLIT_PATTERN
 from arrivals_engine.workspace import table_path
 
-MIX = np.uint64(0xD6E8FEB86659FD93)
-
 # Pieces that a task remembers; it starts anew when there are more.
 PIECES_KEPT = 500_000
 
-# Documents encoded together, and characters of a long text handled at once.
+# Documents per output batch, and characters of a long text handled at once.
 BATCH_DOCS = 256
 PART_CHARS = 1_000_000
 
@@ -44,44 +43,44 @@ def ranks_path(folder: str | None = None) -> str:
 
 
 class MinimalPerfectHash:
-    """Gives ``n`` distinct 64-bit keys the numbers 0 to n - 1, one each.
+    """Gives ``n`` distinct byte strings the numbers 0 to n - 1, one each.
 
-    Keys alone in their place of a table are settled there; the others go on to
-    the next, smaller table.  A key that is not among the ``n`` gets any number
-    or -1, so callers compare what they find.
+    Strings alone in their place of a table are settled there; the others go on
+    to the next, smaller table.  A string that is not among the ``n`` gets any
+    number or -1, so callers compare what they find.
     """
 
-    def __init__(self, keys: np.ndarray):
-        self.tables: list[np.ndarray] = []
+    def __init__(self, strings: list[bytes]):
+        self.tables: list[list[int]] = []
         settled = 0
-        while len(keys):
-            place = self._places(keys, len(self.tables), 2 * len(keys))
-            alone = np.bincount(place, minlength=2 * len(keys)) == 1
-            table = np.where(alone, settled + np.cumsum(alone) - 1, -1)
+        while strings:
+            size, level = 2 * len(strings), len(self.tables)
+            places = [xxhash.xxh3_64_intdigest(s, level) % size for s in strings]
+            alone = {place for place, n in Counter(places).items() if n == 1}
+            table = [-1] * size
+            for number, place in enumerate(alone, settled):
+                table[place] = number
             self.tables.append(table)
-            settled += int(alone.sum())
-            keys = keys[~alone[place]]
-
-    @staticmethod
-    def _places(keys: np.ndarray, level: int, size: int) -> np.ndarray:
-        mixed = (keys ^ np.uint64(level)) * MIX
-        mixed = (mixed ^ mixed >> np.uint64(32)) * MIX
-        return ((mixed >> np.uint64(16)) % np.uint64(size)).astype(np.int64)
+            settled += len(alone)
+            strings = [s for s, place in zip(strings, places) if place not in alone]
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        found = np.full(len(keys), -1)
+    def find(self, string: bytes) -> int:
         for level, table in enumerate(self.tables):
-            open_ = np.flatnonzero(found < 0)
-            if not len(open_):
-                break
-            found[open_] = table[self._places(keys[open_], level, len(table))]
-        return found
+            number = table[xxhash.xxh3_64_intdigest(string, level) % len(table)]
+            if number >= 0:
+                return number
+        return -1
+
 
+class RankedBpe(dict):
+    """Encodes text with the ranks of a vocabulary; a token's id is its rank.
 
-class RankedBpe:
-    """Encodes text with the ranks of a vocabulary; a token's id is its rank."""
+    As a mapping it leads from a piece of text to its ids, and encodes a piece
+    when it is first asked for.
+    """
 
     def __init__(self, path: str, pattern: str = SPLIT_PATTERN):
+        super().__init__()
         with open(path, "rb") as f:
             self.token_of = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, f)}
         self.pattern = regex.compile(pattern)
@@ -94,51 +93,41 @@ class RankedBpe:
             for k in range(1, len(token))
             if token[:k] in ids and token[k:] in ids
         }
-        tokens = list(ids)
-        self.seed = next(s for s in count() if len(np.unique(self._digests(tokens, s))) == len(tokens))
-        digests = self._digests(tokens, self.seed)
-        self.hash = MinimalPerfectHash(digests)
-        self.slots = [(b"", -1)] * len(tokens)
-        for token, slot in zip(tokens, self.hash.find(digests).tolist()):
-            self.slots[slot] = token, ids[token]
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    @staticmethod
-    def _digests(pieces: list[bytes], seed: int) -> np.ndarray:
-        return np.array([xxhash.xxh3_64_intdigest(p, seed) for p in pieces], np.uint64)
-
-    def _merge(self, piece: bytes) -> tuple[int, ...]:
+        self.hash = MinimalPerfectHash(list(ids))
+        self.slots = sorted(ids.items(), key=lambda entry: self.hash.find(entry[0]))
+
+    def __missing__(self, text: str) -> bytes:
+        piece = text.encode()
+        token, i = self.slots[self.hash.find(piece)]
+        ids = self[text] = array("i", [i] if token == piece else self._merge(piece)).tobytes()
+        return ids
+
+    def _merge(self, piece: bytes) -> list[int]:
         """Merge linked bytes, lowest rank first and from left to right."""
-        ids, n = [self.byte_ids[b] for b in piece], len(piece)
+        ids, n, rank_of = [self.byte_ids[b] for b in piece], len(piece), self.merged.get
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        merged = self.merged
-        heap = [(rank, i) for i, pair in enumerate(zip(ids, ids[1:])) if (rank := merged.get(pair)) is not None]
+        # What each place and the one after it would merge to; None where nothing.
+        ranks = [*map(rank_of, zip(ids, ids[1:])), None]
+        heap = [(rank, i) for i, rank in enumerate(ranks) if rank is not None]
         heapq.heapify(heap)
         while heap:
             rank, i = heapq.heappop(heap)
-            j = after[i]
-            if j >= n or merged.get((ids[i], ids[j])) != rank:
+            if ranks[i] != rank:
                 continue  # one of the two has been merged since
-            ids[i], ids[j] = rank, -1
-            after[i] = j = after[j]
+            gone = after[i]
+            ids[i], ids[gone], ranks[gone], ranks[i] = rank, -1, None, None
+            after[i] = j = after[gone]
             if j < n:
                 before[j] = i
-                if (rank := merged.get((ids[i], ids[j]))) is not None:
-                    heapq.heappush(heap, (rank, i))
+                ranks[i] = found = rank_of((rank, ids[j]))
+                if found is not None:
+                    heapq.heappush(heap, (found, i))
             h = before[i]
-            if h >= 0 and (rank := merged.get((ids[h], ids[i]))) is not None:
-                heapq.heappush(heap, (rank, h))
-        return tuple(i for i in ids if i >= 0)
-
-    def _learn(self, pieces: Iterable[str]) -> None:
-        """Encode pieces that are not known yet."""
-        texts = list(pieces)
-        if not texts:
-            return
-        raw = [t.encode() for t in texts]
-        for text, piece, slot in zip(texts, raw, self.hash.find(self._digests(raw, self.seed)).tolist()):
-            token, i = self.slots[slot]
-            self.known[text] = (i,) if token == piece else self._merge(piece)
+            if h >= 0:
+                ranks[h] = found = rank_of((ids[h], rank))
+                if found is not None:
+                    heapq.heappush(heap, (found, h))
+        return [i for i in ids if i >= 0]
 
     def _parts(self, text: str) -> Iterator[str]:
         """A long text in parts that are cut where a piece starts anyway."""
@@ -148,24 +137,12 @@ class RankedBpe:
             at = cut.start()
         yield text[at:]
 
-    def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of every text, as 32-bit integers."""
-        if len(self.known) > PIECES_KEPT:
-            self.known.clear()
-        short = [self.pattern.findall(t) if len(t) <= PART_CHARS else None for t in texts]
-        self._learn(set(chain.from_iterable(p for p in short if p)) - self.known.keys())
-        return [self._ids(p) if p is not None else self._encode_long(t) for p, t in zip(short, texts)]
-
-    def _ids(self, pieces: list[str]) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, pieces)), np.int32)
-
-    def _encode_long(self, text: str) -> np.ndarray:
-        ids = []
-        for part in self._parts(text):
-            pieces = self.pattern.findall(part)
-            self._learn(set(pieces) - self.known.keys())
-            ids.append(self._ids(pieces))
-        return np.concatenate(ids)
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text, as 32-bit integers."""
+        if len(self) > PIECES_KEPT:
+            self.clear()
+        parts = (b"".join(map(self.__getitem__, self.pattern.findall(part))) for part in self._parts(text))
+        return np.frombuffer(b"".join(parts), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.token_of.__getitem__, ids.tolist()))
@@ -190,7 +167,7 @@ def encode_by_ranks(docs: DataFrame, ranks: str) -> DataFrame:
         for batch in batches:
             for i in range(0, len(batch), BATCH_DOCS):
                 part = batch.iloc[i : i + BATCH_DOCS]
-                ids = bpe.encode_batch(part["text"].tolist())
+                ids = [bpe.encode(text) for text in part["text"]]
                 yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": ids, "decoded": [bpe.decode(x) for x in ids]})
 
     texts = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

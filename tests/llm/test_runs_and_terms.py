@@ -96,21 +96,21 @@ def test_every_character_is_split_as_in_the_library(library):
     points = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
     for i in range(0, len(points), 40_000):
         text = "".join(f"a{c} {c}1" for c in points[i : i + 40_000])
-        assert bpe.encode_batch([text])[0].tolist() == library.encode_ordinary(text)
+        assert bpe.encode(text).tolist() == library.encode_ordinary(text)
 
 
 def test_long_texts_are_cut_where_pieces_start(texts, library, monkeypatch):
     monkeypatch.setattr(byte_encoding, "PART_CHARS", 50)
     bpe = RankedBpe(ranks_path())
     for text in filter(None, texts.values()):
-        assert bpe.encode_batch([text])[0].tolist() == library.encode_ordinary(text)
+        assert bpe.encode(text).tolist() == library.encode_ordinary(text)
 
 
 @pytest.mark.parametrize("text", [" " * 2_000_000, "\n" * 500_000 + "end", "x" * 300_000], ids=["blanks", "lines", "letters"])
 def test_long_runs_of_one_character(text, vocabulary):
     # The vocabulary file of the other library holds the same tokens.
     bpe = RankedBpe(ranks_path())
-    ids = bpe.encode_batch([text])[0]
+    ids = bpe.encode(text)
     assert bpe.decode(ids) == text.encode()
     assert ids.tolist() == Tokenizer.from_file(vocabulary).encode(text, add_special_tokens=False).ids
 
