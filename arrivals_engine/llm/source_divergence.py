@@ -28,8 +28,8 @@ TERM_BYTES = bytes(b | 32 if chr(b).isalpha() and b < 128 else b if b > 127 else
 MIN_DOCUMENTS = 3  # of a language that hold a term
 TOP_TERMS = 200
 PARTS = 1_000_000_000  # a share of 1 in whole parts
-COUNTS_HELD = 500_000  # counts that a task holds before it hands them on
-BLOCK_CELLS = 2_000_000  # terms times sources compared at once
+COUNTS_HELD = 1_000_000  # counts that a task holds before it hands them on
+BLOCK_CELLS = 250_000  # terms times sources compared at once
 
 COUNT_SCHEMA = "lang string, source string, digest long, term string, n long, documents long"
 
@@ -183,9 +183,9 @@ def source_divergence(
     terms = counts.where("n > 0")
     names = _written(terms.groupBy("digest").agg(F.min("term").alias("least"), F.max("term").alias("greatest")))
     key = ["lang", "digest", "own"]
-    # Dealt by language and term only, so that sums per source and per language share one shuffle.
+    # Dealt by language and digest only, so that sums per source and per language share one shuffle.
     summed = (
-        split_shared_digests(terms, names).repartition(*key)
+        split_shared_digests(terms, names).repartition("lang", "digest")
         .groupBy(*key, "source").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
     )
     whole = Window.partitionBy(*key)
