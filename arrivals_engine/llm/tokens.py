@@ -8,14 +8,21 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import regex
 import tiktoken
 
 # The split rule of byte-level BPE vocabularies of this family.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Blanks in a row that are encoded by themselves: the split rule looks back over
+# a run of them, which its matcher cannot do for several hundred thousand.
+LONG_RUN = 50_000
+BLANKS = r"\s+"
+
 
 def vocabulary_path(folder: str | None = None) -> str:
     """The byte-level vocabulary in ``folder`` (default: ``TOKENIZER_DIR``)."""
@@ -48,10 +55,26 @@ class ByteBpe:
         self._bpe = tiktoken.Encoding(
             os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special
         )
+        self._blanks = tiktoken.Encoding("blanks", pat_str=BLANKS, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
         """Ids as little-endian unsigned 32-bit integers."""
-        return self._bpe.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
+        parts, at = [], 0
+        for start, end in self._long_runs(text):
+            parts += [self._bpe.encode_to_numpy(text[at:start], allowed_special="all"), self._blanks.encode_to_numpy(text[start:end])]
+            at = end
+        parts.append(self._bpe.encode_to_numpy(text[at:], allowed_special="all"))
+        return np.concatenate(parts).astype("<u4", copy=False)
+
+    def _long_runs(self, text: str) -> Iterator[tuple[int, int]]:
+        """Where long runs of blanks lie.  The last blank belongs to what follows,
+        unless nothing or a special token does."""
+        if len(text) < LONG_RUN:
+            return
+        for run in regex.finditer(BLANKS, text):
+            start, end = run.span()
+            if end - start >= LONG_RUN:
+                yield start, end if end == len(text) or text.startswith(tuple(self.special), end) else end - 1
 
     def decode(self, ids: np.ndarray) -> str:
         return self._bpe.decode_bytes(ids.tolist()).decode("utf-8", errors="replace")

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from arrivals_engine.llm.encoding import chunks_of, encode_documents
 from arrivals_engine.llm.packing import fullest_combination, pack_pieces, packing_plan, token_pieces
+from arrivals_engine.llm.tokens import load_bpe
 
 
 def expected_ids(vocabulary: str, text: str | None) -> np.ndarray:
@@ -25,6 +26,17 @@ def test_ids_and_text_equal_the_library(docs, texts, vocabulary):
         assert got[doc_id]["decoded"] == (text or "")
 
 
+@pytest.mark.parametrize("run", [" " * 2_000_000, "\n" * 2_000_000, " \t\n\u00a0" * 500_000], ids=["blanks", "lines", "mixed"])
+def test_long_runs_of_blanks(spark, run, vocabulary):
+    texts = {1: run, 2: f"a{run}b  c", 3: f"{run}<|endoftext|>{run[1:]} \n.", 4: "short"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r["doc_id"]: r["ids"] for r in encode_documents(docs, vocabulary).collect()}
+    for doc_id, text in texts.items():
+        want = expected_ids(vocabulary, text)
+        assert bytes(got[doc_id]) == want.tobytes() == load_bpe(vocabulary).encode(text).tobytes(), doc_id
+    assert token_pieces(docs.where("doc_id = 2"), vocabulary).agg({"length": "sum"}).first()[0] == 1 + len(expected_ids(vocabulary, texts[2]))
+
+
 def test_shared_passage_gives_shared_chunks(texts):
     first, second = (set(chunks_of((x * 3 + texts[13]).encode())) for x in ("short ", "another start "))
     assert len(first & second) >= len(first) - 2
