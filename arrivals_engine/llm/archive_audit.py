@@ -23,14 +23,16 @@ def record_hashes(records: DataFrame) -> DataFrame:
 
     ``records`` has ``archive``, ``offset``, ``record_id`` and ``content``.  A
     record without content is hashed as empty.  Rows without a place are left
-    out; copies of a record at one place count as one.
+    out.  Equal copies of a record at one place count as one; if records there
+    differ, the digest covers all of them, so a damaged copy beside a good one shows.
     """
     content = F.coalesce(F.col("content").cast("binary"), F.lit(b""))
     digest = F.sha2(F.concat(F.encode(F.concat_ws(" ", "offset", F.octet_length(content)), "UTF-8"), content), 256)
     return (
         records.where("archive is not null and offset is not null")
         .groupBy("archive", "offset")
-        .agg(F.min("record_id").alias("record_id"), F.min(digest).alias("digest"))
+        .agg(F.min("record_id").alias("record_id"), F.array_sort(F.collect_set(digest)).alias("digests"))
+        .select("archive", "offset", "record_id", F.when(F.size("digests") == 1, F.col("digests")[0]).otherwise(F.sha2(F.concat_ws(",", "digests"), 256)).alias("digest"))
     )
 
 
