@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arrivals_engine.operators.broadcast import bounded_broadcast
 from arrivals_engine.workspace import checkpointed
 
 KEY = ["conv_id", "call_id"]
@@ -42,19 +43,41 @@ def call_steps(calls: DataFrame) -> DataFrame:
     return done
 
 
-def arguments_valid(arguments: Column, parameters: Column) -> Column:
+def type_pattern(declared: Column) -> Column:
+    """A regular expression for the types, as ``schema_of_variant`` names them,
+    that fit a declared one: any number is a ``DOUBLE``, and an empty list fits
+    every list of plain values or of objects without lists."""
+    pattern = F.regexp_replace(declared, r"([\\\\^$.|?*+()\[\]{}])", r"\\\\$1")
+    for found, put in (
+        (r"\bDOUBLE\b", r"(?:DOUBLE|FLOAT|BIGINT|DECIMAL\\([0-9]+,[0-9]+\\))"),
+        (r"ARRAY<(\(\?:[^<>]*|[^<>(]*|OBJECT<[^<>]*>)>", r"ARRAY<(?:$1|VOID)>"),
+    ):
+        pattern = F.regexp_replace(pattern, found, put)
+    return F.concat(F.lit("^"), pattern, F.lit("$"))
+
+
+def arguments_valid(arguments: Column, parameters: Column, limited: bool = False) -> Column:
     """Whether a JSON object has all required parameters in the right types, and
     no others.
 
-    ``parameters`` is an array of ``name``, ``type`` (as ``schema_of_variant``
-    names it) and ``required``; null for an unknown tool, which makes any
-    arguments invalid.
+    ``parameters`` is an array of ``name``, ``type`` and ``required``; null for an
+    unknown tool, which makes any arguments invalid.  Types are ``STRING``,
+    ``BIGINT``, ``DOUBLE`` (any number), ``BOOLEAN``, ``ARRAY<...>`` and
+    ``OBJECT<name: type, ...>`` with names in alphabetical order.  If ``limited``,
+    parameters also have ``allowed``: null, or the texts of all values allowed.
+    An object that names a key twice is invalid.
     """
-    given = F.from_json(arguments, "map<string,variant>")
-    types = F.transform_values(given, lambda k, v: F.schema_of_variant(v))
-    fits = F.forall(parameters, lambda p: F.coalesce(F.element_at(types, p["name"]) == p["type"], ~p["required"]))
+    given = F.when(F.try_parse_json(arguments).isNotNull(), F.from_json(arguments, "map<string,variant>"))
+
+    def fits(p: Column) -> Column:
+        value = F.element_at(given, p["name"])
+        right = F.rlike(F.schema_of_variant(value), type_pattern(p["type"]))
+        if limited:
+            right = right & (p["allowed"].isNull() | F.array_contains(p["allowed"], F.try_variant_get(value, "$", "string")))
+        return F.coalesce(F.when(F.map_contains_key(given, p["name"]), F.coalesce(right, F.lit(False))), ~p["required"])
+
     known = F.size(F.array_except(F.map_keys(given), F.transform(parameters, lambda p: p["name"]))) == 0
-    return F.coalesce(fits & known, F.lit(False))
+    return F.coalesce(F.forall(parameters, fits) & known, F.lit(False))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
@@ -62,7 +85,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
 
     ``calls`` has ``conv_id``, ``call_id``, ``turn``, ``tool``, ``arguments``
     (JSON) and ``needs``; ``results`` has ``conv_id``, ``call_id``, ``turn`` and
-    ``content``; ``tools`` has ``tool`` and ``parameters`` and is small.  Of
+    ``content``; ``tools`` has ``tool`` and
+    ``parameters`` (see ``arguments_valid``).  Of
     repeated calls or results the one with the smallest turn counts.  Order a
     conversation by ``step``, ``turn`` and ``call_id``.
 
@@ -75,8 +99,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     )
     calls = checkpointed(first(calls, "tool", "arguments", "needs"))
     results = first(results, "content").withColumnRenamed("turn", "result_turn").withColumn("has_result", F.lit(True))
-    valid = arguments_valid(F.col("arguments"), F.col("parameters"))
-    checked = calls.join(F.broadcast(tools), "tool", "left").withColumn("valid", valid).drop("parameters", "needs")
+    limited = "allowed" in tools.schema["parameters"].dataType.elementType.names
+    valid = arguments_valid(F.col("arguments"), F.col("parameters"), limited)
+    checked = calls.join(bounded_broadcast(tools), "tool", "left").withColumn("valid", valid).drop("parameters", "needs")
     linked = checked.join(call_steps(calls), KEY, "left").join(results, KEY, "full")
     status = (
         F.when(F.col("valid").isNull(), "no_call")

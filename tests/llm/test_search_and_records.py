@@ -65,6 +65,33 @@ def test_audit_finds_damaged_records(spark, monkeypatch):
     assert archive_audit.audit_replica(original.where("false"), original.where("false")).collect() == []
 
 
+def test_damaged_copy_beside_a_good_record_is_found(spark):
+    columns = "archive long, offset long, record_id long, content string"
+    # Deliberately damaged copies at places that also hold the good record.
+    rows = [(1, 50 * i, i, f"record {i}") for i in range(40)]
+    damaged = spark.createDataFrame(rows + [(1, 50 * i, i, f"recold {i}") for i in range(0, 40, 4)], columns)
+    found = {(r["record_id"], r["status"]) for r in archive_audit.audit_replica(spark.createDataFrame(rows, columns), damaged).collect()}
+    assert found == {(i, "changed") for i in range(0, 40, 4)}
+
+
+def test_argument_types(spark):
+    # Made-up arguments of a made-up tool.
+    kinds = [("n", "DOUBLE", False, None), ("tags", "ARRAY<STRING>", False, None), ("xs", "ARRAY<DOUBLE>", False, None), ("unit", "STRING", False, ["km", "mi"]),
+             ("at", "OBJECT<city: STRING, zip: BIGINT>", False, None), ("legs", "ARRAY<OBJECT<km: DOUBLE>>", False, None), ("a+b", "BOOLEAN", False, None)]
+    tools = spark.createDataFrame([("t", kinds)], "tool string, parameters array<struct<name string, type string, required boolean, allowed array<string>>>")
+    good = ['{"n": 1.5}', '{"n": 22.75}', '{"n": 3}', '{"n": 1e300}', '{"tags": []}', '{"tags": ["x"]}', '{"xs": [1, 2.5]}', '{"xs": []}', '{"unit": "km"}',
+            '{"at": {"zip": 7, "city": "Oslo"}}', '{"legs": [{"km": 2.25}]}', '{"legs": []}', '{"a+b": true}', "{}"]
+    bad = ['{"n": "1.5"}', '{"tags": [1]}', '{"tags": "x"}', '{"xs": ["1"]}', '{"unit": "m"}', '{"at": {"city": "Oslo"}}', '{"at": {"zip": "7", "city": "Oslo"}}',
+           '{"legs": [{"km": "2"}]}', '{"n": 1, "n": 2}', '{"n": null}', '{"other": 1}', "[1]", "{", None]
+    calls = spark.createDataFrame([(1, str(i), i, "t", a, []) for i, a in enumerate(good + bad)],
+                                  "conv_id long, call_id string, turn long, tool string, arguments string, needs array<string>")
+    results = calls.select("conv_id", "call_id", "turn", "tool").withColumnRenamed("tool", "content")
+    got = {int(r["call_id"]): r["status"] for r in link_tool_calls(calls, results, tools).collect()}
+    assert {a: got[i] for i, a in enumerate(good + bad)} == dict.fromkeys(good, "linked") | dict.fromkeys(bad, "invalid")
+    none = link_tool_calls(calls.where("false"), results.where("false"), tools.where("false"))
+    assert none.collect() == []
+
+
 def test_tool_calls(spark):
     # Made-up calls of a made-up tool.
     ok = '{ "place": "Oslo", "days": 3 }'
