@@ -26,8 +26,10 @@ WINDOW = 3  # words in a repeated passage
 
 FOLDS = 8  # parts of the trusted documents; each is scored by the others
 
-# One trusted document in so many may score below the least score to keep, so
-# that a single wrong label does not open the filter.
+POSITION_BITS = 24  # hold a word's place beside a hash; longer texts keep both apart
+
+# One trusted document, and one more in so many, may score below the least score
+# to keep, so that a single wrong label does not open the filter.
 STRAYS = 10_000
 SCORE_STEPS = 10_000  # steps per unit of score in which scores are counted
 
@@ -45,22 +47,38 @@ def words_of(text: Column) -> Column:
 def repeated_words(hashes: Column) -> Column:
     """How many words lie in a ``WINDOW``-word passage that occurs twice or more.
 
-    Passages are sorted by hash with their position in the low bits, so equal
-    ones become neighbours, and neighbours are compared word by word.
+    Passages are sorted by hash, so equal ones become neighbours, and neighbours
+    are compared word by word.  The place of a passage stands in the low bits of
+    its hash, or beside it in a text with more words than those can number.
     """
-    low = F.lit((1 << 24) - 1)
+    low = F.lit((1 << POSITION_BITS) - 1)
+    packed = _repeated_words(
+        hashes,
+        lambda h, i: h.bitwiseAND(F.lit(~((1 << POSITION_BITS) - 1))).bitwiseOR(i.cast("long")),
+        lambda x: x.bitwiseAND(low),
+        lambda x, y: F.shiftright(x.bitwiseXOR(y), POSITION_BITS) == 0,
+    )
+    apart = _repeated_words(
+        hashes,
+        lambda h, i: F.struct(h.alias("hash"), i.cast("long").alias("at")),
+        lambda x: x["at"],
+        lambda x, y: x["hash"] == y["hash"],
+    )
+    return F.when(F.size(hashes) <= 1 << POSITION_BITS, packed).otherwise(apart)
+
 
+def _repeated_words(hashes: Column, key, place, alike) -> Column:
     def same(keys: Column, x: Column, i: Column) -> Column:
         y = F.get(keys, i)
-        at, other = x.bitwiseAND(low).cast("int"), y.bitwiseAND(low).cast("int")
-        equal = F.shiftright(x.bitwiseXOR(y), 24) == 0
+        at, other = place(x).cast("int"), place(y).cast("int")
+        equal = alike(x, y)
         for k in range(WINDOW):
             equal = equal & (F.get(hashes, at + k) == F.get(hashes, other + k))
         return F.coalesce(equal, F.lit(False))
 
     def count(keys: Column) -> Column:
         repeats = F.filter(keys, lambda x, i: same(keys, x, i - 1) | same(keys, x, i + 1))
-        places = F.array_sort(F.transform(repeats, lambda x: x.bitwiseAND(low)))
+        places = F.array_sort(F.transform(repeats, place))
         start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end"))
         return F.aggregate(
             places,
@@ -71,9 +89,7 @@ def repeated_words(hashes: Column) -> Column:
 
     passages = F.transform(
         F.slice(hashes, 1, F.greatest(F.size(hashes) - (WINDOW - 1), F.lit(0))),
-        lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2))
-        .bitwiseAND(F.lit(~((1 << 24) - 1)))
-        .bitwiseOR(i.cast("long")),
+        lambda h, i: key(F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)), i),
     )
     return bind(F.sort_array(passages), count)
 
@@ -131,7 +147,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> tuple[Column, Column]:
 
 
 def least_score(measured: DataFrame, trusted: DataFrame) -> float:
-    """The score that all trusted documents reach but one in ``STRAYS``.
+    """The score that all trusted documents reach but one, and one more in ``STRAYS``.
 
     ``new_score`` of ``measured`` is the score without a document's own fold.
     Documents that fail the other rules do not count.  Without trusted documents
@@ -144,7 +160,7 @@ def least_score(measured: DataFrame, trusted: DataFrame) -> float:
         .agg(F.count("*").alias("n"))
         .collect()
     )
-    strays = sum(r["n"] for r in steps) // STRAYS
+    strays = 1 + sum(r["n"] for r in steps) // STRAYS
     for step, n in sorted(steps):
         if n > strays:
             return step / SCORE_STEPS

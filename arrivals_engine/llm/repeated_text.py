@@ -41,7 +41,7 @@ REACH = (LENGTH - GRAM) // 2  # bytes that one side of it always has
 SHALLOW = 16  # bytes sorted before equal groups are passed over
 BLOCK_BYTES = 2_000_000  # a block is closed when it holds so much text
 GROUP_BYTES = 16_000_000  # text per group of anchors
-PLACE_BITS = 28  # for a place in a block
+PLACE_BITS = 32  # for a place in a block; no text is longer than 2**31 bytes
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 POWER = np.uint64(0xD6E8FEB86659FD93)

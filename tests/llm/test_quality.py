@@ -6,7 +6,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from arrivals_engine.llm import quality_rules
 from arrivals_engine.llm.licenses import PHRASES, license_spans, scan_licenses
 from arrivals_engine.llm.quality_model import fit_quality_model, score_quality
 from arrivals_engine.llm.quality_rules import apply_quality_rules, least_score, trusted_documents
@@ -35,6 +37,12 @@ def test_rule_counts_equal_brute_force(spark, docs, texts):
     assert got[8]["kept"] and got[8]["lang"] == "en" and not got[10]["kept"]
 
 
+def test_repeats_in_texts_too_long_for_packed_places(spark, docs, texts, monkeypatch):
+    monkeypatch.setattr(quality_rules, "POSITION_BITS", 4)
+    counted = docs.select("doc_id", quality_rules.bind(quality_rules.word_hashes(F.col("text")), quality_rules.repeated_words).alias("n")).collect()
+    assert {r["doc_id"]: r["n"] for r in counted} == {i: rule_counts(t)[4] for i, t in texts.items()}
+
+
 def test_score_favours_text_like_the_trusted(spark):
     rows = [(i, made_up_text(i, 80)) for i in range(20)] + [(100 + i, " | ".join(f"x{i}{k}" for k in range(80))) for i in range(20)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
@@ -68,7 +76,7 @@ def test_all_good_labels_are_trusted(spark, tmp_path):
 def test_one_wrong_label_does_not_open_the_filter(spark):
     measured = spark.range(20_001).selectExpr("id as doc_id", "if(id = 0, -1.2, 0.01 + id % 7 / 1000) as new_score", "false as base_failed")
     assert least_score(measured, measured) == pytest.approx(0.01, abs=1e-4)
-    assert least_score(measured.where("doc_id < 9000"), measured) == pytest.approx(-1.2, abs=1e-4)
+    assert least_score(measured.where("doc_id < 500"), measured) == pytest.approx(0.01, abs=1e-4)
     assert least_score(measured, measured.where("false")) == float("-inf")
 
 
