@@ -60,24 +60,29 @@ def arguments_valid(arguments: Column, parameters: Column, limited: bool = False
     """Whether a JSON object has all required parameters in the right types, and
     no others.
 
-    ``parameters`` is an array of ``name``, ``type`` and ``required``; null for an
-    unknown tool, which makes any arguments invalid.  Types are ``STRING``,
-    ``BIGINT``, ``DOUBLE`` (any number), ``BOOLEAN``, ``ARRAY<...>`` and
-    ``OBJECT<name: type, ...>`` with names in alphabetical order.  If ``limited``,
-    parameters also have ``allowed``: null, or the texts of all values allowed.
+    ``parameters`` is an array of ``name``, ``type`` (as a pattern, see
+    ``type_pattern``) and ``required``; null for an unknown tool, which makes any
+    arguments invalid.  Types are ``STRING``, ``BIGINT``, ``DOUBLE`` (any number),
+    ``BOOLEAN``, ``ARRAY<...>`` and ``OBJECT<name: type, ...>`` with names in
+    alphabetical order.  If ``limited``, parameters also have ``allowed``: null, or
+    the texts of all values allowed.
     An object that names a key twice is invalid.
     """
     given = F.when(F.try_parse_json(arguments).isNotNull(), F.from_json(arguments, "map<string,variant>"))
 
-    def fits(p: Column) -> Column:
-        value = F.element_at(given, p["name"])
-        right = F.rlike(F.schema_of_variant(value), type_pattern(p["type"]))
-        if limited:
-            right = right & (p["allowed"].isNull() | F.array_contains(p["allowed"], F.try_variant_get(value, "$", "string")))
-        return F.coalesce(F.when(F.map_contains_key(given, p["name"]), F.coalesce(right, F.lit(False))), ~p["required"])
+    def all_fit(given: Column) -> Column:
+        def fits(p: Column) -> Column:
+            value = F.element_at(given, p["name"])
+            right = F.rlike(F.schema_of_variant(value), p["type"])
+            if limited:
+                right = right & (p["allowed"].isNull() | F.array_contains(p["allowed"], F.try_variant_get(value, "$", "string")))
+            return F.coalesce(F.when(F.map_contains_key(given, p["name"]), F.coalesce(right, F.lit(False))), ~p["required"])
 
-    known = F.size(F.array_except(F.map_keys(given), F.transform(parameters, lambda p: p["name"]))) == 0
-    return F.coalesce(F.forall(parameters, fits) & known, F.lit(False))
+        known = F.size(F.array_except(F.map_keys(given), F.transform(parameters, lambda p: p["name"]))) == 0
+        return F.forall(parameters, fits) & known
+
+    # Bound as a variable, so that the arguments are parsed once and not per parameter.
+    return F.coalesce(F.transform(F.array(given), all_fit)[0], F.lit(False))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
@@ -86,7 +91,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     ``calls`` has ``conv_id``, ``call_id``, ``turn``, ``tool``, ``arguments``
     (JSON) and ``needs``; ``results`` has ``conv_id``, ``call_id``, ``turn`` and
     ``content``; ``tools`` has ``tool`` and
-    ``parameters`` (see ``arguments_valid``).  Of
+    ``parameters`` (``name``, ``type``, ``required`` and maybe ``allowed``).  Of
     repeated calls or results the one with the smallest turn counts.  Order a
     conversation by ``step``, ``turn`` and ``call_id``.
 
@@ -100,6 +105,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     calls = checkpointed(first(calls, "tool", "arguments", "needs"))
     results = first(results, "content").withColumnRenamed("turn", "result_turn").withColumn("has_result", F.lit(True))
     limited = "allowed" in tools.schema["parameters"].dataType.elementType.names
+    with_pattern = F.transform("parameters", lambda p: p.withField("type", type_pattern(p["type"])))
+    tools = tools.select("tool", with_pattern.alias("parameters"))
     valid = arguments_valid(F.col("arguments"), F.col("parameters"), limited)
     checked = calls.join(bounded_broadcast(tools), "tool", "left").withColumn("valid", valid).drop("parameters", "needs")
     linked = checked.join(call_steps(calls), KEY, "left").join(results, KEY, "full")
