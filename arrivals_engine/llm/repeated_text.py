@@ -12,8 +12,8 @@ alone gives no shared anchor.
 
 1. Anchor hashes are counted.  Text whose anchors occur once is never moved.
 2. Strings with a shared anchor meet in one group, where they are put in suffix
-   order by a column sort, 8 bytes at a time.  Past the first bytes it goes on
-   only for groups of suffixes that still differ.  Of equal strings the earliest stays.
+   order: a multikey quicksort goes to a shallow depth, and blind tries order the
+   groups that agree so far.  Of equal strings the earliest stays.
 3. The repeats found are cut from their blocks.
 
 Repeats of whole segments, runs of strings with one anchor, are settled first:
@@ -38,13 +38,15 @@ LENGTH = 100  # bytes of a string
 GRAM = 16  # bytes under the hash that places an anchor
 SPAN = LENGTH - GRAM + 1  # places for an anchor in a string
 REACH = (LENGTH - GRAM) // 2  # bytes that one side of it always has
-SHALLOW = 16  # bytes sorted before equal groups are passed over
+SHALLOW = 16  # bytes sorted by quicksort; tries order the rest
+PIVOTS = 16_000  # of its first pass; the groups they make are numbered in 16 bits
 BLOCK_BYTES = 2_000_000  # a block is closed when it holds so much text
 GROUP_BYTES = 16_000_000  # text per group of anchors
 PLACE_BITS = 32  # for a place in a block; no text is longer than 2**31 bytes
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 POWER = np.uint64(0xD6E8FEB86659FD93)
+BYTE_VALUES = np.uint64(1) << np.arange(8, 64, 8, dtype=np.uint64)  # of the second-lowest byte of a word, the third, ...
 
 SEGMENT_SCHEMA = (
     "part int, block long, repeats binary, docs binary, first binary, count binary, content binary, text binary"
@@ -181,30 +183,103 @@ def shared_anchors(blocks: DataFrame, groups: int) -> DataFrame:
     return found.groupBy("block").agg(F.collect_list("shared").alias("shared"))
 
 
+def quicksorted(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the strings at ``starts`` by their first ``SHALLOW`` bytes, and
+    where groups that agree in them begin.
+
+    A multikey quicksort with 8 bytes as one character.  All groups are split in
+    the same pass, each into strings below, at and above its pivot; those at the
+    pivot go on with the next character.  The first pass has many pivots.
+    """
+    keys = words[starts]
+    pivots = np.unique(keys[:: len(keys) // PIVOTS + 1])
+    above = np.searchsorted(pivots, keys, side="right")
+    at_pivot = (above > 0) & (pivots[above - 1] == keys)
+    side = (2 * above - at_pivot).astype(np.uint16)
+    order = np.argsort(side, kind="stable")
+    keys = keys[order]
+    size = np.bincount(side)
+    begin, depth = np.cumsum(size) - size, 8 * (np.arange(len(size)) % 2)
+    heads = np.zeros(len(order), bool)
+    while True:
+        heads[begin[size > 0]] = True
+        open_groups = (size > 1) & (depth < SHALLOW)
+        begin, size, depth = begin[open_groups], size[open_groups], depth[open_groups]
+        if not len(begin):
+            return order, heads
+        at = spread(begin, size)
+        new_character = np.repeat(depth > 0, size)
+        key = keys[at]
+        key[new_character] = words[starts[order[at[new_character]]] + np.repeat(depth, size)[new_character]]
+        first = np.cumsum(size) - size
+        pivot = np.repeat(key[first + size // 2], size)
+        sides = [key < pivot, key == pivot, key > pivot]
+        sizes = np.stack([np.add.reduceat(s, first, dtype=np.int64) for s in sides], axis=1)
+        firsts = first[:, None] + np.cumsum(sizes, axis=1) - sizes
+        source = np.empty(len(at), np.int64)
+        for i, strings in enumerate(sides):
+            source[spread(firsts[:, i], sizes[:, i])] = np.flatnonzero(strings)
+        order[at], keys[at] = order[at[source]], key[source]
+        begin, size = (begin[:, None] + firsts - first[:, None]).ravel(), sizes.ravel()
+        depth = (depth[:, None] + [0, 8, 0]).ravel()
+
+
+def leave_path(words: np.ndarray, starts: np.ndarray, path: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each string leaves the one at ``path``, with which it agrees for
+    ``depth`` bytes: the number of equal bytes, and its edge there.
+
+    Edges are numbered in suffix order; a string equal to its path has ``LENGTH << 8``.
+    """
+    same, edge = np.full(len(starts), LENGTH), np.full(len(starts), LENGTH << 8)
+    at = np.arange(len(starts))
+    depth = np.minimum(depth, LENGTH - 8)
+    while len(at):
+        mine, other = words[starts[at] + depth], words[path[at] + depth]
+        out = mine != other
+        # The highest byte that differs is the first one in the text.
+        low = np.searchsorted(BYTE_VALUES, mine[out] ^ other[out], side="right")
+        same[at[out]] = depth[out] + 7 - low
+        byte = (mine[out] >> (8 * low).astype(np.uint64) & np.uint64(255)).astype(np.int64)
+        node = np.where(mine[out] < other[out], same[at[out]], 2 * LENGTH - same[at[out]])
+        edge[at[out]] = node << 8 | byte
+        on = ~out & (depth < LENGTH - 8)
+        at, depth = at[on], np.minimum(depth[on] + 8, LENGTH - 8)
+    return same, edge
+
+
 def equal_suffixes(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Suffix order of the strings at ``starts``, and the group of each in it.
 
     Strings of one group are equal over ``LENGTH`` bytes.  ``words`` comes from
-    ``words_at``.
+    ``words_at``.  After a quicksort to a shallow depth, each group that is left
+    is put in order by a blind trie, whose nodes hold only a depth and whose
+    edges a single byte.  The tries of all groups grow together, one path each at
+    a time: a group's middle string is the path, the others leave it at its
+    nodes, and those that leave by the same edge form a group below it.
     """
-    order = np.argsort(words[starts], kind="stable")
-    key = words[starts[order]]
-    group = np.cumsum(np.diff(key, prepend=key[:1]) != 0)
-    for depth in [*range(8, LENGTH - 8, 8), LENGTH - 8]:
-        key = words[starts[order] + depth]
-        differs = (np.diff(key, prepend=key[:1]) != 0) & (np.diff(group, prepend=-1) == 0)
-        if depth < SHALLOW:
-            at = np.arange(len(order))
-        else:
-            # Groups that agree here are passed over.
-            branches = np.zeros(int(group[-1]) + 1, bool)
-            branches[group[differs]] = True
-            at = np.flatnonzero(branches[group])
-        if len(at):
-            order[at] = order[at[np.lexsort((key[at], group[at]))]]
-            key = words[starts[order] + depth]
-            group = np.cumsum((np.diff(group, prepend=0) != 0) | (np.diff(key, prepend=key[:1]) != 0))
-    return order, group
+    order, heads = quicksorted(words, starts)
+    begin = np.flatnonzero(heads)
+    size = np.diff(begin, append=len(order))
+    begin, size = begin[size > 1], size[size > 1]
+    depth = np.full(len(begin), SHALLOW)
+    while len(begin):
+        at, group = spread(begin, size), np.repeat(np.arange(len(begin)), size)
+        path = starts[order[begin + size // 2]]
+        same, edge = leave_path(words, starts[order[at]], path[group], depth[group])
+        # A group without another edge than its path's end is a leaf.
+        branches = np.zeros(len(begin), bool)
+        branches[group[same < LENGTH]] = True
+        left = branches[group]
+        at, group, same, edge = at[left], group[left], same[left], edge[left]
+        by_edge = np.argsort(group << 16 | edge, kind="stable")
+        order[at] = order[at[by_edge]]
+        group, same, edge = group[by_edge], same[by_edge], edge[by_edge]
+        first = np.flatnonzero((np.diff(group, prepend=-1) != 0) | (np.diff(edge, prepend=-1) != 0))
+        heads[at[first]] = True
+        size = np.diff(first, append=len(at))
+        more = (size > 1) & (same[first] < LENGTH - 1)
+        begin, size, depth = at[first[more]], size[more], same[first[more]] + 1
+    return order, np.cumsum(heads) - 1
 
 
 def repeats_in_group(rows: pd.DataFrame) -> pd.DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from arrivals_engine.llm import near_duplicates, repeated_text
@@ -62,6 +63,22 @@ def test_repeats_equal_brute_force(docs, texts, monkeypatch, block_bytes):
     assert got == want
 
 
+@pytest.mark.parametrize("pivots", [2, 16_000])
+@pytest.mark.parametrize("letters", [1, 2, 26])
+@pytest.mark.parametrize("period", [7, 130, 1500])
+def test_suffixes_are_in_order(monkeypatch, letters, period, pivots):
+    """Also where most suffixes agree far beyond the depth of the quicksort."""
+    monkeypatch.setattr(repeated_text, "PIVOTS", pivots)
+    rng = np.random.default_rng(period)
+    raw = np.resize(rng.integers(97, 97 + letters, period), 1500).astype(np.uint8)
+    raw[rng.integers(0, len(raw), 4)] = [0, 96, 200, 255]
+    starts = rng.permutation(len(raw) - repeated_text.LENGTH + 1)
+    order, group = repeated_text.equal_suffixes(repeated_text.words_at(raw), starts)
+    got = [raw[s : s + repeated_text.LENGTH].tobytes() for s in starts[order]]
+    assert got == sorted(got) and sorted(order) == list(range(len(starts)))
+    assert np.array_equal(np.diff(group) == 1, [a != b for a, b in zip(got, got[1:])])
+
+
 def test_no_documents(docs):
     none = docs.where("false")
     assert near_duplicates.near_duplicate_groups(none).collect() == []
