@@ -8,7 +8,7 @@ the columns used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrivals_engine import schemas
@@ -33,16 +33,9 @@ from arrivals_engine.sources import (
 from arrivals_engine.workspace import job_dir
 
 
-def build_immigration_fact(
-    raw: DataFrame,
-    mode_labels: dict[float, str] = MODE_LABELS,
-    visa_labels: dict[float, str] = VISA_LABELS,
-) -> DataFrame:
-    """Raw arrival records to fact rows: typed, decoded, one row per record.
-
-    No filter and no deduplication: repeated and corrected records stay.
-    """
-    return raw.select(
+def fact_columns(mode_labels: dict[float, str] = MODE_LABELS, visa_labels: dict[float, str] = VISA_LABELS) -> list[Column]:
+    """The columns of a fact row, from those of a raw arrival record."""
+    return [
         truncate_to_int("i94yr").alias("year"),
         truncate_to_int("i94mon").alias("month"),
         truncate_to_int("i94bir").alias("age"),
@@ -56,7 +49,19 @@ def build_immigration_fact(
         floor_to_int("arrdate").alias("arrival_date"),
         floor_to_int("depdate").alias("departure_date"),
         F.col("i94addr").alias("address_code"),
-    )
+    ]
+
+
+def build_immigration_fact(
+    raw: DataFrame,
+    mode_labels: dict[float, str] = MODE_LABELS,
+    visa_labels: dict[float, str] = VISA_LABELS,
+) -> DataFrame:
+    """Raw arrival records to fact rows: typed, decoded, one row per record.
+
+    No filter and no deduplication: repeated and corrected records stay.
+    """
+    return raw.select(*fact_columns(mode_labels, visa_labels))
 
 
 def union_date_keys(fact: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from arrivals_engine import schemas
-from arrivals_engine.plans import daily_fact, daily_kpis, history, kpis, reconcile, records, travellers
-from arrivals_engine.plans.model import airport_dim_of, build_immigration_fact
+from arrivals_engine.plans import corrections, daily_fact, daily_kpis, history, kpis, reconcile, records, travellers
+from arrivals_engine.plans.model import airport_dim_of, build_immigration_fact, fact_columns
 from arrivals_engine.sources import read_airport_codes, read_arrivals
 from tests.conftest import normalized
 
@@ -56,6 +56,47 @@ def test_late_version_splits_an_interval_in_its_range_only(spark, arrivals, tmp_
     }
 
 
+def corrected(spark, table):
+    rows = spark.table(table).select(*corrections.RESULT_COLUMNS).collect()
+    assert len({r["id"] for r in rows}) == len(rows) and all(r["id"] for r in rows)
+    return {r["cicid"]: r["id"] for r in rows}, normalized([r[1:] for r in rows])
+
+
+def test_corrections_leave_one_current_row_per_record(spark, arrivals, tmp_path):
+    table = corrections.create_corrected_table(spark, "corrections_all", f"{tmp_path}/all")
+    apply = lambda df: corrections.apply_corrections(spark, df, table, f"{tmp_path}/all_versions")
+    dealt = F.pmod(F.xxhash64(*arrivals.columns, F.lit(3)), F.lit(2))
+    apply(arrivals.where(dealt == 1))
+    early, _ = corrected(spark, table)
+    apply(arrivals.where(dealt == 0))
+    ids, rows = corrected(spark, table)
+    current = records.current_versions(arrivals)
+    assert rows == normalized(current.select("cicid", *fact_columns()).collect())
+    assert early.items() <= ids.items()
+    assert apply(arrivals) == []
+
+
+def test_correction_moves_a_record_and_survives_a_stop(spark, arrivals, tmp_path, monkeypatch):
+    table = corrections.create_corrected_table(spark, "corrections_few", f"{tmp_path}/few")
+    apply = lambda df: corrections.apply_corrections(spark, df, table, f"{tmp_path}/few_versions")
+    template = arrivals.limit(1).drop("cicid", "dtadfile", "arrdate")
+    rows = lambda *given: template.join(
+        spark.createDataFrame(given, "cicid double, dtadfile string, arrdate double"), how="cross"
+    ).select(*arrivals.columns)
+    days = lambda: {r["cicid"]: r["arrival_date"] for r in spark.table(table).collect()}
+    assert apply(rows((1.0, "20160101", 20454.0), (2.0, "20160101", 20455.0), (3.0, None, None))) == [corrections.NO_DAY, 20454, 20455]
+    ids, _ = corrected(spark, table)
+    # Record 1 leaves its day empty; an older version of record 2 changes nothing.
+    move = rows((1.0, "20160105", 20456.0), (2.0, "20151231", 20457.0))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(corrections, "_switch_days", lambda *_: None)
+        assert apply(move) == [20454, 20456]
+    assert days() == {1.0: 20454, 2.0: 20455, 3.0: None}
+    assert apply(move) == []
+    assert days() == {1.0: 20456, 2.0: 20455, 3.0: None}
+    assert corrected(spark, table)[0] == ids
+
+
 def test_a_day_is_read_alone(spark, arrivals, tmp_path):
     fact = build_immigration_fact(arrivals)
     daily_fact.load_all_days(fact, "by_day", f"{tmp_path}/by_day")
