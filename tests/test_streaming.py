@@ -112,3 +112,12 @@ def test_nightly_refresh_takes_new_files_only(spark, small_dir, split_months):
     assert full["immigration"][0] == raw.count()
     assert again == full
     assert set(full) == {"immigration", "calendar", "airport", "city"}
+
+
+def test_record_numbers_seen_are_kept_on_disk(spark, small_dir, split_months, tmp_path):
+    _land(spark, small_dir, f"{tmp_path}/landing", split_months[0][:1])
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    await_caught_up(stream_dedup_records(spark, f"{tmp_path}/landing", f"{tmp_path}/t", f"{tmp_path}/c"))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "c" / "offsets" / "0").read_text()
+    assert spark.conf.get(key, None) == before
