@@ -2,9 +2,9 @@
 
 Each check returns a report DataFrame; ``enforce`` raises when a report has
 failures.  Counting is done with aggregations that combine on each task
-before the shuffle (groupBy over all columns for duplicates, per-key counts
-before anti joins), so a key or a group of copies holding a third of all rows
-costs one row per task.
+before the shuffle (groupBy over a digest of all columns for duplicates,
+per-key counts before anti joins), so a key or a group of copies holding a
+third of all rows costs one row per task.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from arrivals_engine.operators.broadcast import bounded_broadcast
 
@@ -40,6 +41,19 @@ def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def row_contents(df: DataFrame) -> list[Column]:
+    """Columns that are equal for two rows just when all columns of ``df`` are
+    (nulls equal, NaN equal): 128 bits of hash in place of the whole row.
+
+    Nested columns are kept as they are.
+    """
+    nested = [f.name for f in df.schema if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType))]
+    # A null leaves a hash as it was, so it is hashed too whether a value is null.
+    parts = [x for c in df.columns if c not in nested for x in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))]
+    hashes = [F.xxhash64(F.lit(0), *parts).alias("_h0"), F.xxhash64(F.lit(1), *reversed(parts)).alias("_h1")]
+    return hashes + [F.col(f"`{c}`") for c in nested]
+
+
 def count_distinct_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """table_name, distinct_rows over all columns (nulls equal, NaN equal)."""
     return _union(
@@ -54,7 +68,7 @@ def check_duplicates(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows repeating another row in every column, per table."""
     parts = []
     for name, df in tables.items():
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        per_row = df.groupBy(*row_contents(df)).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(
             per_row.agg(F.sum("_n").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows")).select(
                 F.lit(name).alias("table_name"),
