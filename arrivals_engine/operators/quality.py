@@ -58,7 +58,7 @@ def count_distinct_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """table_name, distinct_rows over all columns (nulls equal, NaN equal)."""
     return _union(
         [
-            df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows")).select(F.lit(name).alias("table_name"), "distinct_rows")
+            df.select(*row_contents(df)).distinct().agg(F.count(F.lit(1)).alias("distinct_rows")).select(F.lit(name).alias("table_name"), "distinct_rows")
             for name, df in tables.items()
         ]
     )

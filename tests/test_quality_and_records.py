@@ -174,3 +174,20 @@ def test_arrival_csv_export(spark, tmp_path):
     a, b = rows
     assert a.i94port == " AAA" and a.arrdate == 20545.0 and a.depdate != a.depdate and a.admnum == 40000000001.0
     assert b.i94cit is None and b.arrdate == 20546.0 and b.i94mode is None and b.dtaddto == "D/S"
+
+
+def shuffles(df) -> list[str]:
+    """What the physical plan does before each shuffle, from the result down."""
+    return df._jdf.queryExecution().executedPlan().toString().split("Exchange ")
+
+
+def test_distinct_rows_are_counted_by_digest(spark):
+    nan = float("nan")
+    rows = [(None, "a", 0.0), ("a", None, 0.0), ("a", None, -0.0), ("a", "a", nan), ("a", "a", nan), ("a", "a", None), (None, None, None)]
+    df = spark.createDataFrame(rows, "u string, v string, x double")
+    assert quality.count_distinct_rows({"t": df}).first().distinct_rows == df.distinct().count() == 5
+    report = quality.check_duplicates({"t": df}).first()
+    assert (report.total_rows, report.distinct_rows) == (7, 5)
+    # Whole rows stay where they are.
+    for result in (quality.count_distinct_rows({"t": df}), quality.check_duplicates({"t": df})):
+        assert not any(part.startswith("hashpartitioning(u") for part in shuffles(result))
