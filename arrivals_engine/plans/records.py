@@ -24,13 +24,13 @@ def current_versions(records: DataFrame) -> DataFrame:
     (unreadable days count as earliest); ties go to the row greatest over all
     columns in table order (nulls lowest, NaN highest, text by code point).
 
-    A ``max`` over one struct is a partial aggregation, so exact repeats and
-    hot record numbers collapse on each task before the shuffle, and the
-    choice does not depend on input order or batching.
+    The choice does not depend on input order or batching.  A ``max`` over a
+    struct sorts its input.  Few record numbers repeat, so rows are dealt out
+    by record number first and sorted once, in partitions that fit in memory.
     """
     cols = records.columns
     key = F.struct(text_date_to_sas_days("dtadfile").alias("_added"), *[F.col(f"`{c}`") for c in cols])
-    best = records.groupBy("cicid").agg(F.max(key).alias("_v"))
+    best = records.repartition("cicid").groupBy("cicid").agg(F.max(key).alias("_v"))
     return best.select(*[F.col("_v").getField(c).alias(c) for c in cols])
 
 

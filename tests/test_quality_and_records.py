@@ -191,3 +191,8 @@ def test_distinct_rows_are_counted_by_digest(spark):
     # Whole rows stay where they are.
     for result in (quality.count_distinct_rows({"t": df}), quality.check_duplicates({"t": df})):
         assert not any(part.startswith("hashpartitioning(u") for part in shuffles(result))
+
+
+def test_current_versions_sort_rows_only_after_dealing_them_out(spark, small_dir):
+    parts = shuffles(current_versions(read_arrivals(spark, small_dir)))
+    assert len(parts) == 2 and "Sort" not in parts[-1]
