@@ -35,10 +35,15 @@ def record_versions(arrivals: DataFrame) -> DataFrame:
     Of several rows on one day the greatest over all columns counts.  A version
     is current from its added day until the next version's; unreadable days
     come first.  The order and number of deliveries make no difference.
+
+    The rows are dealt out by ranges of record numbers, the only shuffle: it
+    serves the choice and the numbering, and keeps each range in few tasks.
+    Whole numbers are dealt out, as Spark shuffles again by a double.
     """
+    number = F.floor("cicid").alias("_number")
     added = text_date_to_sas_days("dtadfile").alias("valid_from")
-    best = arrivals.groupBy("cicid", added).agg(F.max(F.struct(*RAW_COLUMNS)).alias("_row"))
-    in_order = Window.partitionBy("cicid").orderBy(F.asc_nulls_first("valid_from"))
+    best = arrivals.select("*", number).repartitionByRange("_number").groupBy("_number", "cicid", added).agg(F.max(F.struct(*RAW_COLUMNS)).alias("_row"))
+    in_order = Window.partitionBy("_number", "cicid").orderBy(F.asc_nulls_first("valid_from"))
     return best.select(
         *[F.col("_row")[c].alias(c) for c in RAW_COLUMNS],
         F.row_number().over(in_order).alias("version"),
@@ -75,7 +80,7 @@ def extend_history(spark: SparkSession, delivery: DataFrame, table: str, version
     kept = spark.table(table).where(F.col(RANGE).isin(touched)).select(*RAW_COLUMNS)
     merged = record_versions(kept.unionByName(delivery.select(*RAW_COLUMNS))).withColumn(RANGE, in_range)
     folder = f"{versions_path}/{uuid.uuid4().hex}"
-    merged.hint("rebalance", RANGE).write.partitionBy(RANGE).parquet(folder)
+    merged.write.partitionBy(RANGE).parquet(folder)
     for r in touched:
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({RANGE} = {r})")
         spark.sql(f"ALTER TABLE {table} PARTITION ({RANGE} = {r}) SET LOCATION '{folder}/{RANGE}={r}'")

@@ -173,3 +173,8 @@ def test_traveller_counts_come_from_summaries(spark, tmp_path):
                     exact[key] |= set() if traveller is None else {traveller}
     assert set(got) == set(exact)
     assert all(abs(got[k] - len(v)) <= 0.05 * len(v) for k, v in exact.items())
+
+
+def test_history_shuffles_its_records_once(arrivals):
+    plan = history.record_versions(arrivals)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
