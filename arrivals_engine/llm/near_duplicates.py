@@ -4,7 +4,8 @@
    count as one from here on.
 2. Two sets that are similar enough must share some of their smallest hashes.
    Sets that do are gathered in clusters, by way of their rarest shared hashes,
-   so a passage that many documents quote brings none of them together.
+   so a passage that many documents quote brings none of them together.  Large
+   clusters are split again by all hashes of their sets.
 3. Within a cluster a signature tree finds the links.  Each node holds the
    OR-combined bitmaps and the range of sizes of the sets below it.  Two nodes
    are compared top-down, and left alone when the largest possible overlap of
@@ -87,27 +88,59 @@ def candidate_clusters(sets: DataFrame) -> DataFrame:
     """``set_id`` and ``cluster`` of all sets that may have a similar partner.
 
     Similar sets have at least ``sure_overlap`` of their smallest hashes in
-    common, those of the smaller set.  So each set can leave out that many, less
-    one, of its most frequent hashes, and similar sets still share one.
+    common, those of the smaller set.
     """
-    shared = (
-        sets.select("set_id", "n_shingles", F.explode("smallest").alias("hash"))
-        .withColumn("sets", F.count("*").over(Window.partitionBy("hash")))
-        .where("sets > 1")
-    )
     smaller = F.floor((F.col("n_shingles") * PERCENT + 99) / 100)
-    left_out = F.greatest(F.lit(1), F.ceil(smaller / 16)) - 1
+    least = F.greatest(F.lit(1), F.ceil(smaller / 16))
+    return _joined_by_rare_hashes(sets.select("set_id", least.alias("least"), F.explode("smallest").alias("hash")))
+
+
+def _joined_by_rare_hashes(hashes: DataFrame) -> DataFrame:
+    """``set_id`` and ``cluster`` of sets that share enough of their ``hash`` rows.
+
+    A set has ``least`` hashes or more in common with any similar one.  So it can
+    leave out that many, less one, of its most frequent hashes, and similar sets
+    still share one.
+    """
+    shared = hashes.withColumn("sets", F.count("*").over(Window.partitionBy("hash"))).where("sets > 1")
+    kept = F.greatest(F.size("hashes") - F.col("least") + 1, F.lit(0)).cast("int")
     rarest = (
-        shared.groupBy("set_id", "n_shingles")
+        shared.groupBy("set_id", "least")
         .agg(F.sort_array(F.collect_list(F.struct("sets", "hash"))).alias("hashes"))
-        .select("set_id", F.explode(F.slice("hashes", 1, F.greatest(F.size("hashes") - left_out, F.lit(0)).cast("int"))).alias("x"))
+        .select("set_id", F.explode(F.slice("hashes", 1, kept)).alias("x"))
         .select("set_id", F.col("x.hash").alias("hash"))
     )
-    least = F.min("set_id").over(Window.partitionBy("hash"))
-    edges = rarest.select(F.col("set_id").alias("u"), least.alias("v")).where("u <> v").distinct()
+    first = F.min("set_id").over(Window.partitionBy("hash"))
+    edges = rarest.select(F.col("set_id").alias("u"), first.alias("v")).where("u <> v").distinct()
     return connected_components(edges).withColumnsRenamed({"node": "set_id", "component": "cluster"})
 
 
+def split_large_clusters(clusters: DataFrame, docs: DataFrame) -> DataFrame:
+    """``clusters`` with those too large for one task split by all their hashes.
+
+    Similar sets have ``PERCENT`` of all their hashes in common, so texts made up
+    of passages that many others quote stay apart unless they quote the same ones.
+    ``clusters`` has ``set_id``, ``cluster`` and ``doc_id`` (whose text it is).
+    """
+    clusters = checkpointed(clusters)
+    large = clusters.groupBy("cluster").count().where(F.col("count") > BLOCK_SETS).select("cluster")
+    members = clusters.join(large, "cluster", "left_semi")
+    if members.isEmpty():
+        return clusters
+
+    def all_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            hashes = [shingle_hashes(text).view(np.int64) for text in batch["text"]]
+            yield pd.DataFrame({"set_id": batch["set_id"], "hashes": hashes})
+
+    texts = members.join(docs.select("doc_id", "text"), "doc_id").select("set_id", "text").dropDuplicates(["set_id"])
+    sets = texts.mapInPandas(all_hashes, "set_id long, hashes array<long>")
+    least = F.ceil(F.size("hashes") * PERCENT / 100)
+    split = _joined_by_rare_hashes(sets.select("set_id", least.alias("least"), F.explode("hashes").alias("hash")))
+    small = clusters.join(large, "cluster", "left_anti")
+    return small.unionByName(members.drop("cluster").join(split, "set_id"))
+
+
 class SignatureTree:
     """Sets under nodes with OR-combined bitmaps; level 0 holds the sets."""
 
@@ -243,7 +276,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.first("n_shingles").alias("n_shingles"), F.first("smallest").alias("smallest"), F.min("doc_id").alias("doc_id")
     )
     owners = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    clusters = candidate_clusters(distinct).join(owners, "set_id")
+    clusters = split_large_clusters(candidate_clusters(distinct).join(owners, "set_id"), docs)
     families = checkpointed(_families(clusters, docs))
     first = owners.join(families, owners["set_id"] == families["node"]).groupBy("component").agg(F.min("doc_id").alias("component_id"))
     owned = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pytest
 
@@ -45,6 +47,28 @@ def test_large_cluster_is_split_without_losing_links(spark, monkeypatch):
     assert got == expected_groups(texts)
 
 
+def test_texts_with_shared_passages_are_compared_once(spark, monkeypatch):
+    """Texts that quote passages of one pool are similar only if little else differs."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 10)
+    compared = []
+    links_in_blocks = near_duplicates.links_in_blocks
+
+    def counted(members):
+        compared.append(members.count())
+        return links_in_blocks(members)
+
+    monkeypatch.setattr(near_duplicates, "links_in_blocks", counted)
+    pool = [made_up_text(200 + i, 50) for i in range(8)]
+    texts = {}
+    for i, quoted in enumerate(itertools.combinations(pool, 3)):
+        texts[i] = " ".join([made_up_text(300 + i, 80), *quoted])
+    texts |= {100 + i: texts[i] + " one more word" for i in range(5)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert got == expected_groups(texts)
+    assert sum(compared) <= len(texts)
+
+
 @pytest.mark.parametrize("block_bytes", [2_000_000, 3000])
 def test_repeats_equal_brute_force(docs, texts, monkeypatch, block_bytes):
     monkeypatch.setattr(repeated_text, "BLOCK_BYTES", block_bytes)
