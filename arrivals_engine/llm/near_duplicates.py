@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from arrivals_engine.llm.components import connected_components, star_members
+from arrivals_engine.operators.broadcast import bounded_broadcast
 from arrivals_engine.workspace import checkpointed, table_path
 
 SHINGLE = 5  # words
@@ -38,6 +39,7 @@ BLOCK_SETS = 1500  # sets that one task compares at a time
 LANDMARKS = 64  # sets that all parts of a large cluster have in common
 LEAF_SETS = 32
 FAN_OUT = 4
+BROADCAST_SETS = 2_000_000  # sets whose texts are looked up without a shuffle of all texts
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -85,18 +87,21 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
 
 def candidate_clusters(sets: DataFrame) -> DataFrame:
-    """``set_id`` and ``cluster`` of all sets that may have a similar partner.
+    """``doc_id`` and ``cluster`` of all sets that may have a similar partner.
 
     Similar sets have at least ``sure_overlap`` of their smallest hashes in
     common, those of the smaller set.
     """
     smaller = F.floor((F.col("n_shingles") * PERCENT + 99) / 100)
     least = F.greatest(F.lit(1), F.ceil(smaller / 16))
-    return _joined_by_rare_hashes(sets.select("set_id", least.alias("least"), F.explode("smallest").alias("hash")))
+    return _joined_by_rare_hashes(sets.select("doc_id", least.alias("least"), F.explode("smallest").alias("hash")))
 
 
 def _joined_by_rare_hashes(hashes: DataFrame) -> DataFrame:
-    """``set_id`` and ``cluster`` of sets that share enough of their ``hash`` rows.
+    """``doc_id`` and ``cluster`` of sets that share enough of their ``hash`` rows.
+
+    Sets go by their first document here: such numbers are mostly small, and
+    take half the space of a hash where one stands beside every shingle.
 
     A set has ``least`` hashes or more in common with any similar one.  So it can
     leave out that many, less one, of its most frequent hashes, and similar sets
@@ -105,14 +110,22 @@ def _joined_by_rare_hashes(hashes: DataFrame) -> DataFrame:
     shared = hashes.withColumn("sets", F.count("*").over(Window.partitionBy("hash"))).where("sets > 1")
     kept = F.greatest(F.size("hashes") - F.col("least") + 1, F.lit(0)).cast("int")
     rarest = (
-        shared.groupBy("set_id", "least")
+        shared.groupBy("doc_id", "least")
         .agg(F.sort_array(F.collect_list(F.struct("sets", "hash"))).alias("hashes"))
-        .select("set_id", F.explode(F.slice("hashes", 1, kept)).alias("x"))
-        .select("set_id", F.col("x.hash").alias("hash"))
+        .select("doc_id", F.explode(F.slice("hashes", 1, kept)).alias("x"))
+        .select("doc_id", F.col("x.hash").alias("hash"))
     )
-    first = F.min("set_id").over(Window.partitionBy("hash"))
-    edges = rarest.select(F.col("set_id").alias("u"), first.alias("v")).where("u <> v").distinct()
-    return connected_components(edges).withColumnsRenamed({"node": "set_id", "component": "cluster"})
+    first = F.min("doc_id").over(Window.partitionBy("hash"))
+    edges = rarest.select(F.col("doc_id").alias("u"), first.alias("v")).where("u <> v").distinct()
+    return connected_components(edges).withColumnsRenamed({"node": "doc_id", "component": "cluster"})
+
+
+def with_texts(sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """``sets`` with the ``text`` of their ``doc_id``.
+
+    Few documents have a possible partner, so only their texts are moved.
+    """
+    return docs.select("doc_id", "text").join(bounded_broadcast(sets, BROADCAST_SETS), "doc_id")
 
 
 def split_large_clusters(clusters: DataFrame, docs: DataFrame) -> DataFrame:
@@ -131,14 +144,13 @@ def split_large_clusters(clusters: DataFrame, docs: DataFrame) -> DataFrame:
     def all_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             hashes = [shingle_hashes(text).view(np.int64) for text in batch["text"]]
-            yield pd.DataFrame({"set_id": batch["set_id"], "hashes": hashes})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "hashes": hashes})
 
-    texts = members.join(docs.select("doc_id", "text"), "doc_id").select("set_id", "text").dropDuplicates(["set_id"])
-    sets = texts.mapInPandas(all_hashes, "set_id long, hashes array<long>")
+    sets = with_texts(members.select("doc_id"), docs).dropDuplicates(["doc_id"]).mapInPandas(all_hashes, "doc_id long, hashes array<long>")
     least = F.ceil(F.size("hashes") * PERCENT / 100)
-    split = _joined_by_rare_hashes(sets.select("set_id", least.alias("least"), F.explode("hashes").alias("hash")))
+    split = _joined_by_rare_hashes(sets.select("doc_id", least.alias("least"), F.explode("hashes").alias("hash")))
     small = clusters.join(large, "cluster", "left_anti")
-    return small.unionByName(members.drop("cluster").join(split, "set_id"))
+    return small.unionByName(members.drop("cluster").join(split, "doc_id"))
 
 
 class SignatureTree:
@@ -237,7 +249,7 @@ def _families(clusters: DataFrame, docs: DataFrame) -> DataFrame:
     """
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"))
     members = clusters.join(sizes, "cluster").withColumn("parts", F.ceil(F.col("size") / BLOCK_SETS).cast("int"))
-    members = checkpointed(members.join(docs.select("doc_id", "text"), "doc_id"))
+    members = checkpointed(with_texts(members, docs))
     blocks = max(1, members.where("parts = 1").count() // BLOCK_SETS)
     whole = members.where("parts = 1").withColumn("block", F.pmod(F.xxhash64("cluster"), F.lit(blocks)))
     links = links_in_blocks(whole)
@@ -276,7 +288,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.first("n_shingles").alias("n_shingles"), F.first("smallest").alias("smallest"), F.min("doc_id").alias("doc_id")
     )
     owners = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    clusters = split_large_clusters(candidate_clusters(distinct).join(owners, "set_id"), docs)
+    clusters = split_large_clusters(candidate_clusters(distinct).join(owners, "doc_id"), docs)
     families = checkpointed(_families(clusters, docs))
     first = owners.join(families, owners["set_id"] == families["node"]).groupBy("component").agg(F.min("doc_id").alias("component_id"))
     owned = (

@@ -107,3 +107,10 @@ def test_no_documents(docs):
     none = docs.where("false")
     assert near_duplicates.near_duplicate_groups(none).collect() == []
     assert repeated_text.remove_repeats(none).collect() == []
+
+
+def test_texts_without_a_partner_are_not_shuffled(spark):
+    docs = spark.createDataFrame([(i, made_up_text(i, 40)) for i in range(20)], "doc_id long, text string")
+    some = near_duplicates.with_texts(spark.createDataFrame([(3,), (7,)], "doc_id long"), docs)
+    assert "Exchange hashpartitioning" not in some._jdf.queryExecution().executedPlan().toString()
+    assert {r["doc_id"]: r["text"] for r in some.collect()} == {i: made_up_text(i, 40) for i in (3, 7)}
