@@ -16,10 +16,12 @@ def ingest_new_files(
     """Turn each newly landed file into fact rows once and append them.
 
     The file sink's own commit log makes every batch land exactly once; late
-    rows fall into their own day's partition.  The target must be a folder of
-    its own (batch jobs writing there would be hidden by the commit log).
+    rows fall into their own day's partition.  Each batch brings the rows of a
+    day together first, so a day gets one file, not one from every task.  The
+    target must be a folder of its own (batch jobs writing there would be
+    hidden by the commit log).
     """
-    fact = build_immigration_fact(arrival_stream(spark, landing, max_files_per_trigger))
+    fact = build_immigration_fact(arrival_stream(spark, landing, max_files_per_trigger)).hint("rebalance", *schemas.FACT_PARTITION_COLUMNS)
     writer = fact.writeStream.format("parquet").option("path", target).partitionBy(*schemas.FACT_PARTITION_COLUMNS).outputMode("append")
     return start(writer, checkpoint, trigger_once)
 

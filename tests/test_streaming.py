@@ -63,6 +63,13 @@ def test_ingest_survives_restart(spark, small_dir, split_months):
     assert_same_rows(read_ingested(spark, f"{work}/t"), want)
 
 
+def test_ingest_writes_each_day_of_a_batch_once(spark, small_dir, tmp_path):
+    read_arrivals(spark, small_dir).repartition(8).write.parquet(f"{tmp_path}/landing")
+    await_caught_up(ingest_new_files(spark, f"{tmp_path}/landing", f"{tmp_path}/t", f"{tmp_path}/c", max_files_per_trigger=None))
+    files = [f.parent for f in (tmp_path / "t").rglob("part-*.parquet")]
+    assert len(files) == len(set(files))
+
+
 def test_port_counts_survive_restart(spark, small_dir, split_months):
     work = _land_in_two_waves(
         spark, small_dir, split_months, lambda landing, w: stream_daily_port_counts(spark, landing, f"{w}/t", f"{w}/c")
