@@ -14,6 +14,9 @@ ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Opening a file costs more than filling it, so small batches are spread over the cores too.
+MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
 
 def arrival_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Raw arrival files landing below ``landing`` (any depth) as a stream.
@@ -38,14 +41,15 @@ def start(
     spark: SparkSession | None = None,
     state_partitions: int | None = None,
     state_on_disk: bool = False,
+    many_files: bool = False,
 ) -> StreamingQuery:
     """Start a query with its checkpoint.
 
     ``state_partitions`` sets how many partitions the query's state is split
     into; ``state_on_disk`` keeps it in RocksDB, for state that grows with the
     records, instead of in memory.  Both apply only when the query first starts
-    (they are then kept in the checkpoint); the session's own settings are
-    restored at once.
+    (they are then kept in the checkpoint).  ``many_files`` is for batches that
+    write to many folders.  The session's own settings are restored at once.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
@@ -54,6 +58,8 @@ def start(
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     if state_on_disk:
         settings |= ROCKSDB_STATE
+    if many_files:
+        settings |= MANY_FILES
     if spark is None or not settings:
         return writer.start()
     previous = {key: spark.conf.get(key, None) for key in settings}

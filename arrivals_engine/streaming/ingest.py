@@ -23,7 +23,7 @@ def ingest_new_files(
     """
     fact = build_immigration_fact(arrival_stream(spark, landing, max_files_per_trigger)).hint("rebalance", *schemas.FACT_PARTITION_COLUMNS)
     writer = fact.writeStream.format("parquet").option("path", target).partitionBy(*schemas.FACT_PARTITION_COLUMNS).outputMode("append")
-    return start(writer, checkpoint, trigger_once)
+    return start(writer, checkpoint, trigger_once, spark, many_files=True)
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
