@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from arrivals_engine import schemas
 from arrivals_engine.functions import floor_to_int, text_date_to_sas_days
 from arrivals_engine.functions.dates import date_to_sas_days, sas_days_to_date
+from arrivals_engine.operators.partitions import partitions_to_sort
 from arrivals_engine.plans import records
 from arrivals_engine.plans.warehouse import database_name
 from arrivals_engine.sources import read_arrivals
@@ -38,11 +39,12 @@ def record_versions(arrivals: DataFrame) -> DataFrame:
 
     The rows are dealt out by ranges of record numbers, the only shuffle: it
     serves the choice and the numbering, and keeps each range in few tasks.
-    Whole numbers are dealt out, as Spark shuffles again by a double.
+    Whole numbers are dealt out, as Spark shuffles again by a double.  Whole rows
+    are sorted several times, so their partitions must fit in memory.
     """
     number = F.floor("cicid").alias("_number")
     added = text_date_to_sas_days("dtadfile").alias("valid_from")
-    best = arrivals.select("*", number).repartitionByRange("_number").groupBy("_number", "cicid", added).agg(F.max(F.struct(*RAW_COLUMNS)).alias("_row"))
+    best = arrivals.select("*", number).repartitionByRange(partitions_to_sort(arrivals), "_number").groupBy("_number", "cicid", added).agg(F.max(F.struct(*RAW_COLUMNS)).alias("_row"))
     in_order = Window.partitionBy("_number", "cicid").orderBy(F.asc_nulls_first("valid_from"))
     return best.select(
         *[F.col("_row")[c].alias(c) for c in RAW_COLUMNS],

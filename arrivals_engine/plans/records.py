@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from arrivals_engine import schemas
 from arrivals_engine.functions import text_date_to_sas_days
+from arrivals_engine.operators.partitions import partitions_to_sort
 from arrivals_engine.plans.model import read_staged_fact
 from arrivals_engine.plans.warehouse import database_name
 from arrivals_engine.sinks.files import replace_days
@@ -30,7 +31,7 @@ def current_versions(records: DataFrame) -> DataFrame:
     """
     cols = records.columns
     key = F.struct(text_date_to_sas_days("dtadfile").alias("_added"), *[F.col(f"`{c}`") for c in cols])
-    best = records.repartition("cicid").groupBy("cicid").agg(F.max(key).alias("_v"))
+    best = records.repartition(partitions_to_sort(records), "cicid").groupBy("cicid").agg(F.max(key).alias("_v"))
     return best.select(*[F.col("_v").getField(c).alias(c) for c in cols])
 
 
