@@ -36,14 +36,15 @@ def _process(batch: DataFrame, batch_id: int, out: str, close_after: int, anomal
     rows = batch.select(
         "*", floor_to_int("arrdate").alias("event_day"), text_date_to_sas_days("dtadfile").alias("added_day")
     ).where(F.col("event_day").isNotNull() & F.col("added_day").isNotNull())
-    rows = rows.withColumn("late", (F.col("added_day") - F.col("event_day")) > close_after).persist()
-    write_batch(rows.where("late").drop("late"), f"{out}/late_rows", batch_id)
-    ledger = rows.groupBy(F.col("event_day").alias("arrival_date")).agg(
-        F.count(F.when(~F.col("late"), 1)).alias("on_time"), F.count(F.when(F.col("late"), 1)).alias("late")
-    )
-    write_batch(ledger, f"{out}/ledger", batch_id)
-    write_batch(rows.agg(F.max("added_day").alias("clock")), f"{out}/clock", batch_id)
-    rows.unpersist()
+    late = (F.col("added_day") - F.col("event_day")) > close_after
+    write_batch(rows.where(late), f"{out}/late_rows", batch_id)
+    # Counting reads two columns again, which is cheaper than keeping whole records.
+    counted = rows.groupBy(F.col("event_day").alias("arrival_date")).agg(
+        F.count(F.when(~late, 1)).alias("on_time"), F.count(F.when(late, 1)).alias("late"), F.max("added_day").alias("clock")
+    ).coalesce(1).persist()
+    write_batch(counted.drop("clock"), f"{out}/ledger", batch_id)
+    write_batch(counted.agg(F.max("clock").alias("clock")), f"{out}/clock", batch_id)
+    counted.unpersist()
 
     clocks = spark.read.parquet(f"{out}/clock").where(F.col("batch_id") <= batch_id)
     bounds = clocks.agg(
