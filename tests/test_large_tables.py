@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from arrivals_engine import schemas
+from arrivals_engine.operators.conform import conform
 from arrivals_engine.operators.partitions import partitions_to_sort
 from arrivals_engine.plans.records import current_versions
 from arrivals_engine.streaming import daily
@@ -39,3 +40,13 @@ def test_daily_cutoff_keeps_no_whole_records_in_memory(spark, monkeypatch):
     assert not [c for c in kept if "cicid" in c]
     assert sorted(tuple(r) for r in daily.read_day_ledger(spark, out).collect()) == [(20454, 1, 1), (20500, 1, 0)]
     assert [r["cicid"] for r in daily.read_late_rows(spark, out).collect()] == [2.0]
+
+
+def test_only_columns_that_can_misfit_are_checked(spark):
+    table = schemas.WAREHOUSE_TABLES["immigration"]
+    row = {"port_code": "x" * 5000, "year": 2016}
+    rows = [tuple(r.get(n) for n in schemas.names(schemas.FACT_COLUMNS)) for r in (row, {"port_code": "NYC", "year": 2016})]
+    good, rejected = conform(spark.createDataFrame(rows, schemas.FACT), table)
+    assert [r["port_code"] for r in good.collect()] == ["NYC"]
+    assert [(r["column_name"], r["reason"], r["length"]) for r in rejected.collect()] == [("port_code", "too_long", 5000)]
+    assert "too_long" not in good._jdf.queryExecution().optimizedPlan().toString()
