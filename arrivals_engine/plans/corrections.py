@@ -69,7 +69,9 @@ def apply_corrections(spark: SparkSession, delivery: DataFrame, table: str, vers
     """
     finish_pending(spark, table)
     current = spark.table(table)
-    sent = current_versions(delivery.select(*RAW_COLUMNS)).withColumn("_sent", F.struct(text_date_to_sas_days("dtadfile").alias("added"), *RAW_COLUMNS))
+    # Records are moved once, as delivered; their columns are taken from that again afterwards.
+    delivered = F.struct(text_date_to_sas_days("dtadfile").alias("added"), *RAW_COLUMNS).alias("_sent")
+    sent = current_versions(delivery.select(*RAW_COLUMNS)).select("cicid", delivered)
     stored = current.select("id", F.col(DAY).alias("_old_day"), F.col("cicid").alias("_cicid"), "delivered")
     newer = F.col("id").isNull() | (F.col("_sent") > F.col("delivered"))
     changed = checkpointed(sent.join(stored, F.col("cicid").eqNullSafe(F.col("_cicid")), "left").where(newer).drop("_cicid", "delivered"))
@@ -78,6 +80,7 @@ def apply_corrections(spark: SparkSession, delivery: DataFrame, table: str, vers
     rows = (
         changed.where("id is not null")
         .unionByName(added)
+        .select("id", "_sent", "_sent.*")
         .select("id", "cicid", *fact_columns(), F.col("_sent").alias("delivered"))
         .withColumn(DAY, F.coalesce("arrival_date", F.lit(NO_DAY)))
     )
